@@ -1,0 +1,24 @@
+"""Merging a micro-batch of keyed rows into a versioned target table."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from tessera.sources import TableStore
+
+
+def merge_keyed(store: TableStore, target: str, batch: DataFrame, keys: list[str]) -> None:
+    """Replace the batch's keys in ``target`` (NULL keys compare equal).
+
+    Writes a new version; the version being read is never overwritten.
+    """
+    if not store.exists(target):
+        store.write(batch, target)
+        return
+    current = store.read(target)
+    b = batch.select(*[batch[k].alias(f"_k_{k}") for k in keys]).distinct()
+    cond = reduce(lambda x, y: x & y, [current[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
+    kept = current.join(b, cond, "left_anti")
+    store.write(kept.unionByName(batch.select(*current.columns)), target)
