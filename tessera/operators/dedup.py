@@ -26,6 +26,7 @@ def occurrence_flags(
     ts: str,
     tiebreak: str,
     null_key_repeats: bool = False,
+    copy_key: str | None = None,
 ) -> DataFrame:
     """Add ``is_first``, ``is_latest`` and ``is_repeat`` flags per ``key``.
 
@@ -34,6 +35,10 @@ def occurrence_flags(
     row (NULL keys never repeat unless ``null_key_repeats``). Computed with
     one grouped aggregate joined back on the key, so a hot key is reduced
     map-side instead of being sorted in one task as a window would be.
+
+    With ``copy_key`` (a column that only exact copies share), only one row
+    of a set of copies can be first or latest; the copies are numbered by a
+    window over ``copy_key``, whose groups are as small as the copy sets.
     """
     order = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i"))
     stats = df.groupBy(F.col(key).alias("_occ_key")).agg(
@@ -46,9 +51,14 @@ def occurrence_flags(
     if not null_key_repeats:
         repeat = repeat & F.col(key).isNotNull()
     mine = F.struct(F.col(ts).alias("t"), F.col(tiebreak).alias("i"))
+    one_copy = F.lit(True)
+    if copy_key:
+        w = Window.partitionBy(copy_key, ts).orderBy(tiebreak)
+        joined = joined.withColumn("_occ_copy", F.row_number().over(w))
+        one_copy = F.col("_occ_copy") == 1
     return (
-        joined.withColumn("is_first", mine == F.col("_occ_first"))
-        .withColumn("is_latest", mine == F.col("_occ_last"))
+        joined.withColumn("is_first", (mine == F.col("_occ_first")) & one_copy)
+        .withColumn("is_latest", (mine == F.col("_occ_last")) & one_copy)
         .withColumn("is_repeat", F.coalesce(repeat, F.lit(False)))
-        .drop("_occ_key", "_occ_n", "_occ_first", "_occ_last")
+        .drop("_occ_key", "_occ_n", "_occ_first", "_occ_last", "_occ_copy")
     )

@@ -179,12 +179,16 @@ class Models:
         return assessment.assessment_takers(self.stage_form_submissions(), self.revenue_ledger(), self.rules)
 
     @_memo
-    def submission_clusters(self):
+    def clustered_submissions(self):
         return assessment.submission_clusters(self.stage_form_submissions(), self.rules)
 
+    @_memo
+    def submission_clusters(self):
+        return self.clustered_submissions().select(*assessment.CLUSTER_COLUMNS)
+
     @_memo
     def assessment_conversion(self):
-        return assessment.assessment_conversion(self.submission_clusters(), self.revenue_ledger(), self.rules)
+        return assessment.assessment_conversion(self.clustered_submissions(), self.revenue_ledger(), self.rules)
 
     @_memo
     def assessment_funnel_summary(self):

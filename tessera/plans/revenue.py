@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_RULES, Rules
 from tessera.functions import year_month
+from tessera.plans.staging import (
+    STAGE_LIST_MEMBERS_CTE,
+    STAGE_PAID_CHARGES_CTE,
+    STAGE_SHOP_ORDER_LINES_CTE,
+    STAGE_VIDEO_DAILY_CTE,
+    with_ctes,
+)
 
 LEDGER_COLUMNS = (
     "transaction_id",
@@ -103,3 +110,49 @@ def buyers_not_on_list(transactions: DataFrame, members: DataFrame) -> DataFrame
         F.sum("amount").alias("revenue"),
         F.min("created_at").alias("first_purchase_at"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+
+REVENUE_LEDGER_CTE = """
+SELECT c.charge_id AS transaction_id, c.email, c.amount, c.currency, c.created_at, c.payment_method_type,
+       l.product_name,
+       CASE WHEN c.wc_order_id IS NOT NULL THEN 'woocommerce'
+            WHEN lower(c.vendor) = 'learnworlds' OR c.invoice IS NOT NULL THEN 'learnworlds'
+            ELSE 'unknown' END AS platform
+FROM stg_charges c LEFT JOIN stg_lines l ON c.wc_order_id = CAST(l.order_id AS VARCHAR)
+UNION ALL
+SELECT strftime(date, '%Y-%m-%d'), NULL, sum(estimated_revenue), 'usd', CAST(date AS TIMESTAMP), NULL, NULL, 'youtube'
+FROM stg_video_daily WHERE estimated_revenue > 0 GROUP BY date
+UNION ALL
+SELECT CAST(order_id AS VARCHAR), email, order_total, currency, created_at, payment_method, product_name, 'woocommerce'
+FROM stg_lines WHERE payment_method IN ('ppcp-gateway', 'woocommerce_payments')
+"""
+
+LEDGER_CTES = {
+    "stg_charges": STAGE_PAID_CHARGES_CTE,
+    "stg_lines": STAGE_SHOP_ORDER_LINES_CTE,
+    "stg_video_daily": STAGE_VIDEO_DAILY_CTE,
+    "ledger": REVENUE_LEDGER_CTE,
+}
+
+REVENUE_BY_TRANSACTION_CTE = """
+SELECT transaction_id, platform, max(amount) AS amount, max(email) AS email, max(currency) AS currency,
+       max(created_at) AS created_at, max(payment_method_type) AS payment_method_type, count(*) AS line_count,
+       min(product_name) AS product_name
+FROM ledger GROUP BY transaction_id, platform
+"""
+
+REVENUE_LEDGER_SQL = with_ctes(LEDGER_CTES, "SELECT * FROM ledger")
+REVENUE_BY_TRANSACTION_SQL = with_ctes(LEDGER_CTES, REVENUE_BY_TRANSACTION_CTE)
+MONTHLY_REVENUE_BY_PLATFORM_SQL = with_ctes(
+    {**LEDGER_CTES, "txn": REVENUE_BY_TRANSACTION_CTE},
+    "SELECT strftime(created_at, '%Y-%m') AS year_month, platform, currency, sum(amount) AS revenue, "
+    "count(*) AS transactions FROM txn GROUP BY ALL",
+)
+BUYERS_NOT_ON_LIST_SQL = with_ctes(
+    {**LEDGER_CTES, "txn": REVENUE_BY_TRANSACTION_CTE, "members": STAGE_LIST_MEMBERS_CTE},
+    "SELECT email, currency, count(*) AS transactions, sum(amount) AS revenue, min(created_at) AS first_purchase_at "
+    "FROM txn WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM members WHERE email IS NOT NULL) "
+    "GROUP BY email, currency",
+)

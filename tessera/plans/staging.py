@@ -294,3 +294,133 @@ def stage_channel_daily(channel_rows: DataFrame) -> DataFrame:
         z("comments").cast("long").alias("comments"),
         z("shares").cast("long").alias("shares"),
     )
+
+
+# Reference SQL (DuckDB) for the staging tables, as named CTE bodies that
+# the mart SQL reuses. Each reads the raw tables registered under their names.
+WS_CHARS = "(' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
+
+
+def _norm_sql(expr: str) -> str:
+    return f"lower(trim({expr}, {WS_CHARS}))"
+
+
+def _clarity_sql(letter: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract(answers___157__answer, 'clarity_{letter}=([0-9.]*)', 1), '') AS DOUBLE) AS clarity_{letter}"
+
+
+STAGE_FORM_SUBMISSIONS_CTE = f"""
+SELECT id AS submission_id, created_at AS submitted_at, {_norm_sql('answers___65__answer')} AS email,
+       answers___64__answer__first AS first_name, answers___64__answer__last AS last_name,
+       answers___101__answer AS personality_type, answers___157__answer AS results_url,
+       answers___158__answer AS checkout_url, {_clarity_sql('e')}, {_clarity_sql('s')}, {_clarity_sql('t')},
+       {_clarity_sql('j')}, form AS submission_source
+FROM form_submissions
+"""
+
+STAGE_PAID_CHARGES_CTE = f"""
+SELECT id AS charge_id, payment_intent AS payment_intent_id, payment_method AS payment_method_id,
+       customer.id AS customer_id, {_norm_sql('customer.email')} AS email,
+       amount / 100.0::DOUBLE AS amount, amount_captured / 100.0::DOUBLE AS amount_captured,
+       amount_refunded / 100.0::DOUBLE AS amount_refunded, currency, status, paid, refunded, disputed, captured,
+       make_timestamp(created * 1000000) AS created_at, description,
+       payment_method_details.type AS payment_method_type, payment_method_details.card.brand AS card_brand,
+       payment_method_details.card.country AS card_country, payment_method_details.card.last4 AS card_last4,
+       metadata.order_id AS wc_order_id, metadata.vendor AS vendor, invoice
+FROM payment_charges
+WHERE paid AND refunded = false
+"""
+
+STAGE_SHOP_ORDER_LINES_CTE = f"""
+SELECT id AS order_id, {_norm_sql('billing.email')} AS email, status AS order_status,
+       TRY_CAST(total AS DOUBLE) AS order_total, lower(replace(currency_symbol, '$', 'usd')) AS currency,
+       payment_method, payment_method_title, date_created AS created_at, date_paid AS paid_at,
+       transaction_id AS stripe_charge_id, li.name AS product_name, li.product_id AS product_id,
+       li.quantity AS quantity, TRY_CAST(li.total AS DOUBLE) AS line_total
+FROM (
+  SELECT *, unnest(CASE WHEN line_items IS NULL OR len(line_items) = 0 THEN [NULL] ELSE line_items END) AS li
+  FROM shop_orders WHERE status IN ('completed', 'processing')
+)
+"""
+
+STAGE_VIDEO_DAILY_CTE = """
+SELECT video_id, CAST(date AS DATE) AS date, coalesce(views, 0) AS views,
+       coalesce(estimated_minutes_watched, 0) / 60.0::DOUBLE AS watch_hours,
+       coalesce(estimated_revenue, 0)::DOUBLE AS estimated_revenue, coalesce(subscribers_gained, 0) AS subscribers_gained,
+       coalesce(likes, 0) AS likes, coalesce(comments, 0) AS comments, coalesce(shares, 0) AS shares,
+       coalesce(average_view_duration, 0)::DOUBLE AS average_view_duration_seconds,
+       coalesce(average_view_percentage, 0)::DOUBLE AS average_view_percentage
+FROM video_daily_metrics
+QUALIFY row_number() OVER (PARTITION BY video_id, date ORDER BY _dlt_load_id DESC, _dlt_id DESC) = 1
+"""
+
+STAGE_VIDEO_METADATA_CTE = """
+SELECT video_id, title, TRY_CAST(publish_date AS DATE) AS publish_date, duration_iso, tags
+FROM video_metadata
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY TRY_CAST(publish_date AS DATE) ASC NULLS LAST, _dlt_id) = 1
+"""
+
+STAGE_LIST_MEMBERS_CTE = f"""
+SELECT id AS member_id, {_norm_sql('email_address')} AS email, status, source AS signup_source,
+       timestamp_signup AS subscribed_at, timestamp_opt AS opted_in_at, last_changed AS last_changed_at,
+       merge_fields__fname AS first_name, merge_fields__ptype AS personality_type, merge_fields__pdaurl AS pda_url,
+       stats__avg_open_rate AS avg_open_rate, stats__avg_click_rate AS avg_click_rate
+FROM list_members
+QUALIFY row_number() OVER (
+  PARTITION BY {_norm_sql('email_address')} ORDER BY last_changed DESC NULLS LAST, _dlt_load_id DESC, _dlt_id DESC) = 1
+"""
+
+STAGE_PAGE_VIEWS_CTE = """
+SELECT strptime(event_date, '%Y%m%d')::DATE AS date,
+       list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page_location,
+       list_filter(event_params, lambda p: p.key = 'medium')[1].value.string_value AS medium,
+       list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value AS source
+FROM web_events WHERE event_name = 'page_view'
+"""
+
+STAGE_BLOG_POSTS_CTE = """
+SELECT id AS post_id, slug, title__rendered AS title, date AS published_at, modified AS modified_at, status, link AS url
+FROM blog_posts WHERE status = 'publish'
+"""
+
+STAGE_EMAIL_ACTIVITY_CTE = f"""
+SELECT {_norm_sql('email_address')} AS email, campaign_id, a.action AS action, a.timestamp AS actioned_at, a.url AS url
+FROM (SELECT *, unnest(activity) AS a FROM email_activity)
+"""
+
+STAGE_EMAIL_CAMPAIGNS_CTE = """
+SELECT id AS campaign_id, status, emails_sent, send_time AS sent_at, settings__title AS title,
+       settings__subject_line AS subject_line, report_summary__opens AS opens,
+       report_summary__unique_opens AS unique_opens, report_summary__clicks AS clicks,
+       report_summary__subscriber_clicks AS subscriber_clicks, report_summary__open_rate__v_double AS open_rate,
+       report_summary__click_rate__v_double AS click_rate
+FROM email_campaigns WHERE status = 'sent'
+"""
+
+STAGE_PODCAST_EPISODES_CTE = """
+SELECT id AS episode_id, name AS title, description, release_date, duration_ms / 60000.0::DOUBLE AS duration_minutes,
+       CASE show_id WHEN '4kQm9ZpXw2LrT7vBn3sHcY' THEN 'evening_depths' WHEN '7aJd2NqVf8GtK1xPzR5wEo' THEN 'inner_workroom' END
+         AS podcast,
+       external_urls.spotify AS spotify_url
+FROM podcast_episodes WHERE show_id IN ('4kQm9ZpXw2LrT7vBn3sHcY', '7aJd2NqVf8GtK1xPzR5wEo')
+"""
+
+
+def with_ctes(ctes: dict[str, str], final: str) -> str:
+    """``WITH name AS (body), ... final``."""
+    body = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+    return f"WITH {body}\n{final}"
+
+
+STAGE_FORM_SUBMISSIONS_SQL = STAGE_FORM_SUBMISSIONS_CTE
+STAGE_PAID_CHARGES_SQL = STAGE_PAID_CHARGES_CTE
+STAGE_SHOP_ORDER_LINES_SQL = STAGE_SHOP_ORDER_LINES_CTE
+STAGE_VIDEO_DAILY_SQL = STAGE_VIDEO_DAILY_CTE
+STAGE_VIDEO_METADATA_SQL = STAGE_VIDEO_METADATA_CTE
+STAGE_LIST_MEMBERS_SQL = STAGE_LIST_MEMBERS_CTE
+STAGE_PAGE_VIEWS_SQL = STAGE_PAGE_VIEWS_CTE
+STAGE_BLOG_POSTS_SQL = STAGE_BLOG_POSTS_CTE
+STAGE_EMAIL_ACTIVITY_SQL = STAGE_EMAIL_ACTIVITY_CTE
+STAGE_EMAIL_CAMPAIGNS_SQL = STAGE_EMAIL_CAMPAIGNS_CTE
+STAGE_PODCAST_EPISODES_SQL = STAGE_PODCAST_EPISODES_CTE
+STAGE_VIDEO_PLAYLISTS_SQL = "SELECT video_id, playlist_id, playlist_title FROM video_playlists"
