@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 
 def first_match_after(
     left: DataFrame,
@@ -49,6 +51,8 @@ def first_match_after(
     w = Window.partitionBy(*part).orderBy(F.col(t).desc(), F.col(side).asc())
     right_time = F.when(F.col(side) == 1, F.col(t))
     line = line.withColumn("_af_local", F.min(right_time).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Read twice below (bucket minimums and the final join): compute once.
+    line = materialize(line)
 
     stats = line.groupBy(*part).agg(F.min(right_time).alias("_af_bucket_min"))
     later = Window.partitionBy(*keys).orderBy(b).rowsBetween(1, Window.unboundedFollowing)

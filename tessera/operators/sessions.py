@@ -6,8 +6,9 @@ Here rows are windowed per ``(key, bucket)`` where the bucket is a coarse
 function of time (a day, say). Each bucket reports its first and last time
 and how many sessions start inside it; a small window over the buckets of a
 key carries the previous bucket's last time and the running session count;
-a join back on ``(key, bucket)`` (no reshuffle of the rows, which are
-already partitioned that way) gives every row its session number.
+a join back on ``(key, bucket)`` gives every row its session number. The
+windowed rows are checkpointed once because both the bucket summary and
+the join read them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import materialize
+
 ContinueRule = Callable[[Column, Column], Column]
 
 
@@ -46,6 +49,9 @@ def sessionize(
     starts_here = F.col(prev).isNotNull() & ~continues(F.col(prev), F.col(ts))
     rows = rows.withColumn(inner, starts_here.cast("int"))
     rows = rows.withColumn(run, F.sum(inner).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # The windowed rows feed both the bucket summary and the final join;
+    # computing them once keeps the input from being read and sorted twice.
+    rows = materialize(rows)
 
     stats = rows.groupBy(*part).agg(
         F.min(ts).alias("_ss_first"),

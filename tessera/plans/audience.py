@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import normalize_email
+from tessera.plans.staging import (
+    STAGE_EMAIL_ACTIVITY_CTE,
+    STAGE_EMAIL_CAMPAIGNS_CTE,
+    STAGE_FORM_SUBMISSIONS_CTE,
+    STAGE_LIST_MEMBERS_CTE,
+    STAGE_PAID_CHARGES_CTE,
+    STAGE_SHOP_ORDER_LINES_CTE,
+    WS_CHARS,
+    with_ctes,
+)
 
 
 def customer_profile(members: DataFrame, submissions: DataFrame, order_lines: DataFrame, charges: DataFrame) -> DataFrame:
@@ -144,3 +154,69 @@ def campaign_engagement(activity: DataFrame, campaigns: DataFrame) -> DataFrame:
         "unique_clickers",
         F.when(F.col("unique_openers") > 0, F.col("unique_clickers") / F.col("unique_openers")).alias("click_to_open"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables.
+CUSTOMER_PROFILE_SQL = with_ctes(
+    {
+        "members": STAGE_LIST_MEMBERS_CTE,
+        "stg_form": STAGE_FORM_SUBMISSIONS_CTE,
+        "stg_lines": STAGE_SHOP_ORDER_LINES_CTE,
+        "stg_charges": STAGE_PAID_CHARGES_CTE,
+        "subs": """SELECT email, CAST(min(submitted_at) AS DATE) AS first_submission_date, count(*) AS submission_count
+                   FROM stg_form WHERE email IS NOT NULL GROUP BY email""",
+        "latest": """SELECT email, first_name, clarity_e, clarity_s, clarity_t, clarity_j FROM stg_form
+                     WHERE email IS NOT NULL
+                     QUALIFY row_number() OVER (PARTITION BY email ORDER BY submitted_at DESC, submission_id DESC) = 1""",
+        "shop": """SELECT email, sum(line_total) AS total_wc_spend, CAST(min(created_at) AS DATE) AS first_purchase_date,
+                          count(DISTINCT order_id) AS purchase_count FROM stg_lines WHERE email IS NOT NULL GROUP BY email""",
+        "paid": "SELECT email, sum(amount) AS total_stripe_spend FROM stg_charges WHERE email IS NOT NULL GROUP BY email",
+    },
+    """SELECT m.email, m.personality_type, m.pda_url, m.status AS mailchimp_status, m.signup_source, m.subscribed_at,
+              m.opted_in_at, m.avg_open_rate, m.avg_click_rate, s.first_submission_date, s.submission_count,
+              l.first_name, l.clarity_e AS latest_clarity_e, l.clarity_s AS latest_clarity_s,
+              l.clarity_t AS latest_clarity_t, l.clarity_j AS latest_clarity_j, sh.total_wc_spend,
+              sh.first_purchase_date, sh.purchase_count, p.total_stripe_spend
+       FROM members m LEFT JOIN subs s ON m.email = s.email LEFT JOIN latest l ON m.email = l.email
+       LEFT JOIN shop sh ON m.email = sh.email LEFT JOIN paid p ON m.email = p.email""",
+)
+
+
+def _norm(expr: str) -> str:
+    return f"lower(trim({expr}, {WS_CHARS}))"
+
+
+UNIFIED_IDENTITY_SQL = f"""
+WITH e AS (
+  SELECT {_norm('email_address')} AS email, 'list' AS src FROM list_members
+  UNION ALL SELECT {_norm('answers___65__answer')}, 'forms' FROM form_submissions
+  UNION ALL SELECT {_norm('billing.email')}, 'shop' FROM shop_orders
+  UNION ALL SELECT {_norm('customer.email')}, 'payments' FROM payment_charges
+  UNION ALL SELECT {_norm('email_address')}, 'activity' FROM email_activity)
+SELECT email, bool_or(src = 'list') AS in_list, bool_or(src = 'forms') AS in_forms, bool_or(src = 'shop') AS in_shop,
+       bool_or(src = 'payments') AS in_payments, bool_or(src = 'activity') AS in_activity,
+       CAST(count(DISTINCT src) AS INTEGER) AS sources
+FROM e WHERE email IS NOT NULL AND email <> '' GROUP BY email
+"""
+
+CAMPAIGN_DIM_SQL = with_ctes(
+    {"c": STAGE_EMAIL_CAMPAIGNS_CTE},
+    "SELECT campaign_id, title, subject_line, sent_at, emails_sent, open_rate, click_rate FROM c",
+)
+CAMPAIGN_RATES_WITH_FALLBACK_SQL = """
+SELECT id AS campaign_id, coalesce(report_summary__open_rate__v_double, report_summary__open_rate::DOUBLE) AS open_rate,
+       coalesce(report_summary__click_rate__v_double, report_summary__click_rate::DOUBLE) AS click_rate
+FROM email_campaigns WHERE status = 'sent'
+"""
+CAMPAIGN_ENGAGEMENT_SQL = with_ctes(
+    {"a": STAGE_EMAIL_ACTIVITY_CTE, "c": STAGE_EMAIL_CAMPAIGNS_CTE},
+    """SELECT a.campaign_id, any_value(c.emails_sent) AS emails_sent,
+              count(*) FILTER (WHERE action = 'open') AS opens, count(*) FILTER (WHERE action = 'click') AS clicks,
+              count(*) FILTER (WHERE action = 'bounce') AS bounces,
+              count(DISTINCT email) FILTER (WHERE action = 'open') AS unique_openers,
+              count(DISTINCT email) FILTER (WHERE action = 'click') AS unique_clickers,
+              CASE WHEN count(DISTINCT email) FILTER (WHERE action = 'open') > 0
+                   THEN count(DISTINCT email) FILTER (WHERE action = 'click')
+                        / count(DISTINCT email) FILTER (WHERE action = 'open') END AS click_to_open
+       FROM a JOIN c USING (campaign_id) GROUP BY a.campaign_id""",
+)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import joined_pair, year_month
 from tessera.operators import match_slug_contains, match_slug_segment
+from tessera.plans.video import VIDEO_DIM_CTES
+from tessera.plans.staging import STAGE_BLOG_POSTS_CTE, STAGE_PAGE_VIEWS_CTE, STAGE_PODCAST_EPISODES_CTE, with_ctes
 
 
 def blog_post_dim(posts: DataFrame) -> DataFrame:
@@ -78,3 +80,38 @@ def content_output_by_month(calendar: DataFrame) -> DataFrame:
     return dated.groupBy(year_month("published_at").alias("year_month"), "content_type").agg(
         F.count(F.lit(1)).alias("items")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables: every view against every post.
+TRAFFIC_CTES = {"stg_views": STAGE_PAGE_VIEWS_CTE, "posts": STAGE_BLOG_POSTS_CTE}
+
+BLOG_POST_DIM_SQL = with_ctes(TRAFFIC_CTES, "SELECT * EXCLUDE (status) FROM posts")
+BLOG_POST_TRAFFIC_SQL = with_ctes(
+    TRAFFIC_CTES,
+    "SELECT v.date, p.post_id, p.slug, v.source || ' / ' || v.medium AS source_medium, count(*) AS sessions "
+    "FROM stg_views v JOIN posts p ON regexp_matches(v.page_location, '/' || p.slug) GROUP BY ALL",
+)
+BLOG_POST_TRAFFIC_EXACT_SLUG_SQL = with_ctes(
+    TRAFFIC_CTES,
+    "SELECT v.date, p.post_id, p.slug, v.source || ' / ' || v.medium AS source_medium, count(*) AS sessions "
+    "FROM stg_views v JOIN posts p ON list_contains(string_split(regexp_extract(v.page_location, "
+    "'^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1), '/'), p.slug) GROUP BY ALL",
+)
+CONTENT_CALENDAR_CTES = {
+    **VIDEO_DIM_CTES,
+    "posts": STAGE_BLOG_POSTS_CTE,
+    "episodes": STAGE_PODCAST_EPISODES_CTE,
+    "calendar": """
+      SELECT video_id AS content_id, title, publish_date AS published_at, 'youtube_video' AS content_type,
+             'YouTube' AS platform, NULL::VARCHAR AS podcast FROM video_dim WHERE publish_date IS NOT NULL
+      UNION ALL
+      SELECT CAST(post_id AS VARCHAR), title, CAST(published_at AS DATE), 'blog_post', 'WordPress', NULL FROM posts
+      UNION ALL
+      SELECT episode_id, title, TRY_CAST(release_date AS DATE), 'podcast_episode', 'Spotify', podcast FROM episodes""",
+}
+CONTENT_CALENDAR_SQL = with_ctes(CONTENT_CALENDAR_CTES, "SELECT * FROM calendar")
+CONTENT_OUTPUT_BY_MONTH_SQL = with_ctes(
+    CONTENT_CALENDAR_CTES,
+    "SELECT strftime(published_at, '%Y-%m') AS year_month, content_type, count(*) AS items FROM calendar "
+    "WHERE published_at IS NOT NULL GROUP BY ALL",
+)

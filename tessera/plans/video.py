@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.config import DEFAULT_RULES, Rules
 from tessera.functions import quarter_since, year_month, year_month_sort
 from tessera.operators import percentile_bands
+from tessera.plans.staging import STAGE_VIDEO_DAILY_CTE, STAGE_VIDEO_METADATA_CTE, with_ctes
 
 
 def video_dim(metadata: DataFrame, playlists: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -268,3 +269,68 @@ CHANNEL_COLUMNS = (
 def channel_daily(channel: DataFrame) -> DataFrame:
     """Channel-level daily metrics fact: all columns of the staged channel table."""
     return channel.select(*CHANNEL_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the raw tables. Quarters are found by joining
+# each day to the explicit 3-month ranges since publication (month arithmetic
+# clamps to month end), which checks the closed form used above.
+VIDEO_DIM_CTES = {
+    "stg_meta": STAGE_VIDEO_METADATA_CTE,
+    "stg_video_daily": STAGE_VIDEO_DAILY_CTE,
+    "video_dim": """
+      SELECT m.video_id, m.title, m.publish_date, m.duration_iso, m.tags,
+             CASE WHEN e.video_id IS NOT NULL THEN 'exercise' ELSE 'other' END AS content_type,
+             c.category AS exercise_category
+      FROM stg_meta m
+      LEFT JOIN (SELECT DISTINCT video_id FROM video_playlists
+                 WHERE playlist_title = 'Guided Exercises' AND video_id <> 'JN6_DzrYWTB') e USING (video_id)
+      LEFT JOIN (SELECT video_id, min(playlist_title) AS category FROM video_playlists
+                 WHERE playlist_title <> 'Guided Exercises' AND video_id <> 'JN6_DzrYWTB' GROUP BY video_id) c
+        USING (video_id)""",
+    "facts": """
+      SELECT d.date, d.video_id, v.title, v.content_type, v.exercise_category, d.watch_hours, d.views,
+             d.estimated_revenue, d.subscribers_gained, d.likes, d.comments, d.shares
+      FROM stg_video_daily d LEFT JOIN video_dim v USING (video_id)""",
+    "perf": """
+      SELECT d.video_id, q.q AS quarter_number, v.publish_date,
+             round(sum(d.watch_hours), 2) AS total_watch_hours, round(sum(d.estimated_revenue), 2) AS total_revenue,
+             sum(d.views) AS total_views, sum(d.subscribers_gained) AS total_subscribers_gained,
+             min(d.date) AS quarter_start_date, max(d.date) AS quarter_end_date,
+             (v.publish_date + to_months(3 * q.q)) <= DATE '2025-12-31' AS is_complete_quarter
+      FROM stg_video_daily d
+      JOIN video_dim v USING (video_id)
+      JOIN (SELECT range AS q FROM range(1, 21)) q
+        ON d.date >= v.publish_date + to_months(3 * (q.q - 1)) AND d.date < v.publish_date + to_months(3 * q.q)
+      WHERE v.publish_date IS NOT NULL
+      GROUP BY d.video_id, q.q, v.publish_date""",
+}
+
+VIDEO_DIM_SQL = with_ctes(VIDEO_DIM_CTES, "SELECT * FROM video_dim")
+VIDEO_DAILY_FACTS_SQL = with_ctes(VIDEO_DIM_CTES, "SELECT * FROM facts")
+VIDEO_CALENDAR_SQL = with_ctes(VIDEO_DIM_CTES, "SELECT * EXCLUDE (title) FROM facts")
+ORPHAN_VIDEO_DAYS_SQL = with_ctes(
+    VIDEO_DIM_CTES, "SELECT * FROM facts WHERE video_id NOT IN (SELECT video_id FROM video_dim)"
+)
+MONTHLY_WATCH_HOURS_BY_TYPE_SQL = with_ctes(
+    VIDEO_DIM_CTES,
+    "SELECT strftime(date, '%Y-%m') AS year_month, CAST(year(date) * 100 + month(date) AS INTEGER) AS year_month_sort, "
+    "content_type, sum(watch_hours) AS watch_hours FROM facts WHERE content_type IS NOT NULL GROUP BY ALL",
+)
+VIDEO_QUARTERLY_PERFORMANCE_SQL = with_ctes(VIDEO_DIM_CTES, "SELECT * FROM perf")
+EXERCISE_DECAY_CURVE_SQL = with_ctes(
+    {
+        **VIDEO_DIM_CTES,
+        "cum": """
+          SELECT p.video_id, p.quarter_number,
+                 sum(p.total_watch_hours) OVER (PARTITION BY p.video_id ORDER BY p.quarter_number
+                                                ROWS UNBOUNDED PRECEDING) AS cumulative_wh
+          FROM perf p JOIN video_dim v USING (video_id)
+          WHERE v.content_type = 'exercise' AND p.is_complete_quarter
+            AND v.exercise_category IN ('Core Method', 'Inner Dialogue', 'Dream Work', 'Symbol Study',
+                                        'Emotion Practice', 'Mythic Figures')""",
+    },
+    "SELECT CAST(quarter_number AS INTEGER) AS quarter_number, count(*) AS n_videos, "
+    "quantile_cont(cumulative_wh, 0.25) AS p25_cumulative_wh, quantile_cont(cumulative_wh, 0.5) AS p50_cumulative_wh, "
+    "quantile_cont(cumulative_wh, 0.75) AS p75_cumulative_wh FROM cum GROUP BY quarter_number "
+    "HAVING count(*) >= 10 ORDER BY quarter_number",
+)

@@ -44,3 +44,18 @@ def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("user_pseudo_id", rsd).alias("visitors"),
         F.count(F.when(F.col("event_name") == "page_view", 1)).alias("page_views"),
     )
+
+
+# Reference SQL (DuckDB) over the raw tables: one window per visitor.
+WEB_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM web_events WHERE user_pseudo_id IS NOT NULL),
+g AS (SELECT *, event_timestamp - lag(event_timestamp) OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp) AS gap
+      FROM d),
+n AS (SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800000000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp ROWS UNBOUNDED PRECEDING) AS session_number
+      FROM g)
+SELECT user_pseudo_id, CAST(session_number AS INTEGER) AS session_number,
+       make_timestamp(min(event_timestamp)) AS session_start, make_timestamp(max(event_timestamp)) AS session_end,
+       count(*) AS events, count(*) FILTER (WHERE event_name = 'page_view') AS page_views
+FROM n GROUP BY user_pseudo_id, session_number
+"""

@@ -48,3 +48,13 @@ def local_session(app: str = "tessera", cores: int = 8, shuffle_partitions: int
         .config("spark.driver.memory", "8g")
     )
     return builder.getOrCreate()
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, for a result read more than once.
+
+    Uses a reliable checkpoint in the shared checkpoint folder, so the data
+    survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
