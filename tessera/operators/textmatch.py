@@ -50,10 +50,12 @@ def match_slug_contains(urls: DataFrame, url: str, posts: DataFrame, slug: str)
     ).distinct()
     plain_pairs = prefixes.join(plain_posts, prefixes["_cand"] == plain_posts[slug], "inner").drop("_cand")
 
-    regex_pairs = distinct_urls.join(
-        regex_posts, F.expr(f"_u RLIKE concat('/', `{slug}`)"), "inner"
-    )
-    pairs = plain_pairs.unionByName(regex_pairs)
+    pairs = plain_pairs
+    # The regex join runs only when some slug really is a pattern; posts are
+    # a dimension, so asking whether one exists reads one row at most.
+    if regex_posts.limit(1).count() > 0:
+        regex_pairs = distinct_urls.join(regex_posts, F.expr(f"_u RLIKE concat('/', `{slug}`)"), "inner")
+        pairs = pairs.unionByName(regex_pairs)
     return urls.join(pairs, urls[url] == pairs["_u"], "inner").drop("_u")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import joined_pair, year_month
 from tessera.operators import match_slug_contains, match_slug_segment
+from tessera.session import materialize
 from tessera.plans.video import VIDEO_DIM_CTES
 from tessera.plans.staging import STAGE_BLOG_POSTS_CTE, STAGE_PAGE_VIEWS_CTE, STAGE_PODCAST_EPISODES_CTE, with_ctes
 
@@ -23,6 +24,9 @@ def _traffic(page_views: DataFrame, dim: DataFrame, matcher) -> DataFrame:
     grouped = page_views.where(F.col("page_location").isNotNull()).groupBy(
         "date", "page_location", joined_pair("source", "medium").alias("source_medium")
     ).agg(F.count(F.lit(1)).alias("_views"))
+    # The URL groups feed both the match and the join back to their counts:
+    # compute them once, so the event table is scanned once.
+    grouped = materialize(grouped)
     matched = matcher(grouped, "page_location", dim.select("post_id", "slug"), "slug")
     return matched.groupBy("date", "post_id", "slug", "source_medium").agg(F.sum("_views").alias("sessions"))
 

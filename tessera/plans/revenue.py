@@ -38,7 +38,14 @@ def revenue_ledger(charges: DataFrame, order_lines: DataFrame, video_daily: Data
     lines = order_lines.select(
         F.col("order_id").cast("string").alias("_order_key"), F.col("product_name").alias("_line_product")
     )
-    card = charges.join(lines, charges["wc_order_id"] == lines["_order_key"], "left")
+    # Charges without an order id can match no line; keeping them out of the
+    # join stops their NULL keys from all landing on one reducer.
+    with_order = charges.where(F.col("wc_order_id").isNotNull())
+    without_order = charges.where(F.col("wc_order_id").isNull()).withColumn(
+        "_line_product", F.lit(None).cast("string")
+    )
+    card = with_order.join(lines, with_order["wc_order_id"] == lines["_order_key"], "left").drop("_order_key")
+    card = card.unionByName(without_order)
     platform = (
         F.when(F.col("wc_order_id").isNotNull(), F.lit("woocommerce"))
         .when((F.lower(F.col("vendor")) == "learnworlds") | F.col("invoice").isNotNull(), F.lit("learnworlds"))
