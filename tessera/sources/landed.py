@@ -114,3 +114,51 @@ def read_report_rows(spark: SparkSession, path: str) -> DataFrame:
     """Report rows of every landed report page, one ``array<string>`` per row."""
     schema = StructType([StructField("rows", ArrayType(ArrayType(StringType())))])
     return spark.read.schema(schema).json(path).select(F.explode("rows").alias("row"))
+
+
+def shape_video_metadata(items: DataFrame) -> DataFrame:
+    """Video metadata rows from video API items.
+
+    ``items`` holds ``id``, ``snippet`` (``title``, ``publishedAt``,
+    ``channelTitle``, ``description``, ``tags`` array) and
+    ``contentDetails.duration``. The publish date is the first 10
+    characters of the publish time; the description is cut to 500
+    characters and NULL when empty; tags are joined by commas, ``''`` when
+    absent.
+    """
+    desc = F.substring(F.col("snippet.description"), 1, 500)
+    return items.select(
+        F.col("id").alias("video_id"),
+        F.col("snippet.title").alias("title"),
+        F.substring(F.col("snippet.publishedAt"), 1, 10).alias("publish_date"),
+        F.col("snippet.channelTitle").alias("channel_title"),
+        F.nullif(desc, F.lit("")).alias("description"),
+        F.col("contentDetails.duration").alias("duration_iso"),
+        F.coalesce(F.array_join(F.col("snippet.tags"), ","), F.lit("")).alias("tags"),
+    )
+
+
+def conform_types(df: DataFrame, declared: dict[str, str], sibling_suffix: str = "__v_") -> DataFrame:
+    """Fit text columns to declared types; values that do not fit go to a typed sibling.
+
+    For each ``column -> type`` in ``declared``, the column (read as text) is
+    cast to ``type``. A value that does not cast is kept in
+    ``<column>__v_double`` when it reads as a double, else in
+    ``<column>__v_text``, so drifting sources lose nothing. Absent declared
+    columns become typed NULLs.
+    """
+    out = df
+    for name, kind in declared.items():
+        if name not in df.columns:
+            out = out.withColumn(name, F.lit(None).cast(kind))
+            continue
+        text = F.col(name).cast("string")
+        typed = text.try_cast(kind)
+        misfit = text.isNotNull() & typed.isNull()
+        as_double = text.try_cast("double")
+        out = (
+            out.withColumn(f"{name}{sibling_suffix}double", F.when(misfit & as_double.isNotNull(), as_double))
+            .withColumn(f"{name}{sibling_suffix}text", F.when(misfit & as_double.isNull(), text))
+            .withColumn(name, typed)
+        )
+    return out

@@ -287,3 +287,28 @@ def test_no_python_udf_or_cartesian_in_plans(spark, sf001):
         assert "CartesianProduct" not in plan
         if name != "blog_post_traffic":
             assert "NestedLoopJoin" not in plan
+
+
+def test_shape_video_metadata(spark):
+    from tessera.sources.landed import shape_video_metadata
+
+    items = spark.createDataFrame(
+        [("v1", ("T", "2024-03-05T10:00:00Z", "Chan", "", ["a", "b"]), ("PT1M",)),
+         ("v2", ("U", "2023-01-01T00:00:00Z", "Chan", "x" * 600, None), ("PT2M",))],
+        "id string, snippet struct<title:string,publishedAt:string,channelTitle:string,description:string,tags:array<string>>, "
+        "contentDetails struct<duration:string>",
+    )
+    rows = {r["video_id"]: r for r in shape_video_metadata(items).collect()}
+    assert rows["v1"]["publish_date"] == "2024-03-05" and rows["v1"]["description"] is None and rows["v1"]["tags"] == "a,b"
+    assert len(rows["v2"]["description"]) == 500 and rows["v2"]["tags"] == ""
+
+
+def test_conform_types_keeps_misfits(spark):
+    from tessera.sources.landed import conform_types
+
+    df = spark.createDataFrame([("12",), ("0.5",), ("n/a",), (None,)], "open_rate string")
+    out = conform_types(df, {"open_rate": "bigint", "clicks": "bigint"}).collect()
+    assert [r["open_rate"] for r in out] == [12, None, None, None]
+    assert [r["open_rate__v_double"] for r in out] == [None, 0.5, None, None]
+    assert [r["open_rate__v_text"] for r in out] == [None, None, "n/a", None]
+    assert all(r["clicks"] is None for r in out)
