@@ -35,14 +35,17 @@ def masked_revenue(ledger: DataFrame, factor: float, salt: str = "") -> DataFram
     return ledger.withColumns({"email": pseudonymize_email("email", salt), "amount": scale_money("amount", f)})
 
 
-def masked_customers(profile: DataFrame, factor: float, salt: str = "") -> DataFrame:
-    """Customer profile with pseudonymised email and scaled spend columns."""
+def masked_customers(profile: DataFrame, factor: float, salt: str = "", drop_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Customer profile with pseudonymised email and scaled spend columns.
+
+    First names and result URLs stay unless listed in ``drop_columns``.
+    """
     f = _require(factor)
     cols = {"email": pseudonymize_email("email", salt)}
     for c in ("total_wc_spend", "total_stripe_spend"):
         if c in profile.columns:
             cols[c] = scale_money(c, f)
-    return profile.withColumns(cols)
+    return profile.withColumns(cols).drop(*drop_columns)
 
 
 def masked_takers(takers: DataFrame, salt: str = "") -> DataFrame:

@@ -39,6 +39,14 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def shards(self, pattern: str) -> DataFrame:
+        """All shards matching ``<root>/<pattern>`` as one table.
+
+        Daily export shards may gain columns over time, so their schemas are
+        merged; a column missing from older shards reads as NULL.
+        """
+        return self.spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{pattern}")
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return self.table(name)

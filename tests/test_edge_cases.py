@@ -312,3 +312,17 @@ def test_conform_types_keeps_misfits(spark):
     assert [r["open_rate__v_double"] for r in out] == [None, 0.5, None, None]
     assert [r["open_rate__v_text"] for r in out] == [None, None, "n/a", None]
     assert all(r["clicks"] is None for r in out)
+
+
+def test_event_shards_merge_schemas(spark, tmp_path):
+    from tessera.sources import RawTables
+
+    root = str(tmp_path)
+    spark.createDataFrame([("20240101", "page_view")], "event_date string, event_name string").write.parquet(
+        f"{root}/events_20240101"
+    )
+    spark.createDataFrame([("20240102", "click", "u1")], "event_date string, event_name string, user_pseudo_id string").write.parquet(
+        f"{root}/events_20240102"
+    )
+    rows = sorted(RawTables(spark, root).shards("events_*").collect(), key=lambda r: r["event_date"])
+    assert [r["user_pseudo_id"] for r in rows] == [None, "u1"]
