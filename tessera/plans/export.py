@@ -7,6 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import pseudonymize_email, scale_money
+from tessera.plans.assessment import ASSESSMENT_TAKERS_SQL
+from tessera.plans.audience import CUSTOMER_PROFILE_SQL
+from tessera.plans.revenue import REVENUE_LEDGER_SQL
 
 TAKER_EXPORT_COLUMNS = (
     "submission_id",
@@ -93,3 +96,27 @@ def export_all(
         except Exception as exc:
             report.append((name, masked, "failed", None, f"{type(exc).__name__}: {exc}"[:500]))
     return spark.createDataFrame(report, "table_name string, masked boolean, status string, rows bigint, error string")
+
+
+# Reference SQL (DuckDB) for the masked marts, at the test factor 0.73.
+def _mask_sql(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN NULL ELSE 'user_' || left(md5({col}), 10) || '@example.com' END"
+
+
+def _scale_sql(col: str, factor: float = 0.73) -> str:
+    return f"round_even({col} * {factor}::DOUBLE * 100.0::DOUBLE, 0) / 100.0::DOUBLE"
+
+
+MASKED_REVENUE_EXPORT_SQL = (
+    f"SELECT * REPLACE ({_mask_sql('email')} AS email, {_scale_sql('amount')} AS amount) "
+    f"FROM ({REVENUE_LEDGER_SQL})"
+)
+MASKED_CUSTOMER_EXPORT_SQL = (
+    f"SELECT * REPLACE ({_mask_sql('email')} AS email, {_scale_sql('total_wc_spend')} AS total_wc_spend, "
+    f"{_scale_sql('total_stripe_spend')} AS total_stripe_spend) FROM ({CUSTOMER_PROFILE_SQL})"
+)
+MASKED_TAKERS_EXPORT_SQL = (
+    f"SELECT submission_id, submitted_at, {_mask_sql('email')} AS email, personality_type, is_test, is_repeat_taker, "
+    f"is_first_submission, is_latest_submission, first_purchase_at, hours_to_first_purchase, conversion_window "
+    f"FROM ({ASSESSMENT_TAKERS_SQL})"
+)

@@ -64,3 +64,20 @@ def freshness_report(spark: SparkSession, raw: RawTables, tables: Sequence[str]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _freshness_sql(name: str) -> str:
+    if name == "web_events":
+        return (
+            "SELECT 'web_events' AS table_name, make_timestamp(max(event_timestamp)) AS last_loaded_at, "
+            "CAST(NULL AS BIGINT) AS loads, CASE WHEN count(*) = 0 THEN 'no rows' ELSE 'ok' END AS state FROM web_events"
+        )
+    return (
+        f"SELECT '{name}', CASE WHEN count(*) > 0 THEN make_timestamp(CAST(CAST(max(_dlt_load_id) AS DECIMAL(24, 6)) "
+        f"* 1000000 AS BIGINT)) END, CASE WHEN count(*) > 0 THEN count(DISTINCT _dlt_load_id) END, "
+        f"CASE WHEN count(*) = 0 THEN 'no rows' ELSE 'ok' END FROM {name}"
+    )
+
+
+# Reference SQL (DuckDB): one aggregate per raw table.
+FRESHNESS_REPORT_SQL = "\nUNION ALL\n".join(_freshness_sql(n) for n in RAW_TABLES)

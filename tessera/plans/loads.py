@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import date_chunks, in_window, keep_one, reconcile_ids, reject_missing_key, split_children, upsert
 from tessera.operators.loading import refresh_window
 from tessera.operators.nested import flatten_records
+from tessera.plans.staging import STAGE_VIDEO_METADATA_CTE, WS_CHARS, with_ctes
 
 VIDEO_KEYS = ("date", "video_id")
 
@@ -104,3 +105,74 @@ def split_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reconcile_video_ids(metadata: DataFrame, playlists: DataFrame) -> DataFrame:
     """Video ids from metadata plus ids seen only in playlists, marked as extras."""
     return reconcile_ids(metadata, playlists, "video_id")
+
+
+# Reference SQL (DuckDB) over the raw tables, for the default parameters of
+# the jobs (as-of 2025-12-31, incremental window, backfill end 2025-12-29,
+# batch load ids from 1750000000).
+VIDEO_REFRESH_WINDOW_SQL = """
+SELECT * FROM video_daily_metrics
+WHERE TRY_CAST(date AS DATE) BETWEEN DATE '2025-12-26' AND DATE '2025-12-29'
+"""
+
+VIDEO_BACKFILL_CHUNKS_SQL = with_ctes(
+    {"stg_meta": STAGE_VIDEO_METADATA_CTE},
+    """SELECT video_id, CAST(i + 1 AS INTEGER) AS chunk_index, CAST(publish_date + CAST(i * 366 AS INTEGER) AS DATE) AS chunk_start,
+              least(CAST(publish_date + CAST(i * 366 + 365 AS INTEGER) AS DATE), DATE '2025-12-29') AS chunk_end
+       FROM (SELECT DISTINCT video_id, publish_date FROM stg_meta
+             WHERE publish_date IS NOT NULL AND publish_date <= DATE '2025-12-29') v, range(0, 200) t(i)
+       WHERE publish_date + CAST(i * 366 AS INTEGER) <= DATE '2025-12-29'""",
+)
+
+FEED_NONEMPTY_GUARD_SQL = """
+SELECT 'video_daily' AS feed, count(*) AS row_count, CASE WHEN count(*) = 0 THEN 'fail' ELSE 'pass' END AS status
+FROM video_daily_metrics WHERE _dlt_load_id = (SELECT max(_dlt_load_id) FROM video_daily_metrics)
+UNION ALL
+SELECT 'video_metadata', count(*), CASE WHEN count(*) = 0 THEN 'fail' ELSE 'pass' END
+FROM video_metadata WHERE _dlt_load_id = (SELECT max(_dlt_load_id) FROM video_metadata)
+"""
+
+RECONCILE_VIDEO_IDS_SQL = """
+SELECT video_id, bool_and(src = 'extra') AS only_in_extra
+FROM (SELECT video_id, 'primary' AS src FROM video_metadata UNION ALL SELECT video_id, 'extra' FROM video_playlists)
+WHERE video_id IS NOT NULL GROUP BY video_id
+"""
+
+FLATTEN_PAYMENT_CHARGES_SQL = """
+SELECT id, payment_intent, payment_method, customer.id AS customer__id, customer.email AS customer__email, amount,
+       amount_captured, amount_refunded, currency, status, paid, refunded, disputed, captured, created, description,
+       invoice, metadata.order_id AS metadata__order_id, metadata.vendor AS metadata__vendor,
+       payment_method_details.type AS payment_method_details__type,
+       payment_method_details.card.brand AS payment_method_details__card__brand,
+       payment_method_details.card.country AS payment_method_details__card__country,
+       payment_method_details.card.last4 AS payment_method_details__card__last4, _dlt_load_id, _dlt_id
+FROM payment_charges
+"""
+
+LOAD_LIST_MEMBERS_SQL = f"""
+SELECT * FROM list_members WHERE coalesce(trim(email_address, {WS_CHARS}), '') <> ''
+"""
+
+UPSERT_VIDEO_DAILY_METRICS_SQL = """
+WITH stored AS (SELECT * FROM video_daily_metrics WHERE _dlt_load_id < '1750000000'),
+batch AS (SELECT * FROM video_daily_metrics WHERE _dlt_load_id >= '1750000000'
+          QUALIFY row_number() OVER (PARTITION BY date, video_id ORDER BY _dlt_load_id DESC, _dlt_id DESC) = 1)
+SELECT * FROM stored s WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.date = s.date AND b.video_id = s.video_id)
+UNION ALL SELECT * FROM batch
+"""
+
+SPLIT_ORDER_LINE_ITEMS_SQL = """
+SELECT _dlt_id AS _dlt_parent_id, CAST(pos - 1 AS INTEGER) AS _dlt_list_idx, li.id AS line_id, li.name AS name,
+       li.product_id AS product_id, li.quantity AS quantity, li.total AS total,
+       substr(sha256(_dlt_id || '|' || CAST(pos - 1 AS VARCHAR)), 1, 32) AS _dlt_id
+FROM (SELECT _dlt_id, unnest(line_items) AS li, unnest(range(1, len(line_items) + 1)) AS pos FROM shop_orders
+      WHERE len(line_items) > 0)
+"""
+
+SPLIT_EMAIL_ACTIVITY_SQL = """
+SELECT _dlt_id AS _dlt_parent_id, CAST(pos - 1 AS INTEGER) AS _dlt_list_idx, a.action AS action,
+       a.timestamp AS timestamp, a.url AS url,
+       substr(sha256(_dlt_id || '|' || CAST(pos - 1 AS VARCHAR)), 1, 32) AS _dlt_id
+FROM (SELECT _dlt_id, unnest(activity) AS a, unnest(range(1, len(activity) + 1)) AS pos FROM email_activity
+      WHERE len(activity) > 0)
+"""

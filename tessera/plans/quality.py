@@ -14,6 +14,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans.revenue import LEDGER_CTES
+from tessera.plans.staging import with_ctes
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -223,3 +226,39 @@ def mart_rules(platforms: Sequence[str]) -> tuple[Rule, ...]:
         *nn("blog_post_traffic", "date"),
         Rule("relationship", "blog_post_traffic", "post_id", parent="blog_post_dim", parent_column="post_id"),
     )
+
+
+def _status_sql(counts: str) -> str:
+    return f"SELECT rule, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({counts})"
+
+
+# Reference SQL (DuckDB) over the raw tables.
+SOURCE_CHECKS_SQL = _status_sql(
+    """
+    SELECT 'not_null:video_daily_metrics.video_id' AS rule, count(*) FILTER (WHERE video_id IS NULL) AS failures
+    FROM video_daily_metrics
+    UNION ALL SELECT 'not_null:shop_orders.billing.email', count(*) FILTER (WHERE billing.email IS NULL) FROM shop_orders
+    UNION ALL SELECT 'unique:list_members.email_address', count(*) FROM (
+      SELECT email_address FROM list_members WHERE email_address IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'unique:email_campaigns.id', count(*) FROM (
+      SELECT id FROM email_campaigns WHERE id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    UNION ALL SELECT 'unique:form_submissions.id', count(*) FROM (
+      SELECT id FROM form_submissions WHERE id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+    """
+)
+
+REVENUE_LEDGER_CHECKS_SQL = with_ctes(
+    LEDGER_CTES,
+    _status_sql(
+        """
+        SELECT 'not_null:transaction_id' AS rule, count(*) FILTER (WHERE transaction_id IS NULL) AS failures FROM ledger
+        UNION ALL SELECT 'not_null:amount', count(*) FILTER (WHERE amount IS NULL) FROM ledger
+        UNION ALL SELECT 'not_null:created_at', count(*) FILTER (WHERE created_at IS NULL) FROM ledger
+        UNION ALL SELECT 'unique:transaction_id', count(*) FROM (
+          SELECT transaction_id FROM ledger WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+        UNION ALL SELECT 'accepted_values:platform',
+          count(*) FILTER (WHERE platform IS NOT NULL AND platform NOT IN ('woocommerce', 'learnworlds', 'youtube'))
+        FROM ledger
+        """
+    ),
+)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tessera.functions import param_value
+from tessera.plans.staging import STAGE_PAGE_VIEWS_CTE, with_ctes
 from tessera.sources import TableStore
 from tessera.streaming.merge import merge_keyed
 
@@ -53,3 +54,9 @@ def start_page_view_counts(
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+# Reference SQL (DuckDB): the final counts equal a batch count of page views.
+PAGE_VIEW_COUNTS_SQL = with_ctes(
+    {"pv": STAGE_PAGE_VIEWS_CTE}, "SELECT date, page_location, count(*) AS views FROM pv GROUP BY date, page_location"
+)

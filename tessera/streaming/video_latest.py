@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tessera.plans.staging import shape_video_daily
+from tessera.plans.staging import STAGE_VIDEO_DAILY_SQL, shape_video_daily
 from tessera.sources import TableStore
 from tessera.streaming.merge import merge_keyed
 
@@ -64,3 +64,7 @@ def start_video_daily_latest(
     writer = latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+# Reference SQL (DuckDB): the final table equals the batch staging of video days.
+VIDEO_DAILY_LATEST_SQL = STAGE_VIDEO_DAILY_SQL

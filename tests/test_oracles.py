@@ -5,7 +5,8 @@ import os
 import pytest
 from oracle import duckdb_result, same_rows
 
-from tessera.plans import assessment, audience, content, jobs, revenue, staging, video, web
+from tessera.plans import assessment, audience, content, export, freshness, jobs, loads, quality, revenue, staging, video, web
+from tessera.streaming import page_views, video_latest
 
 CASES = {
     "stage_form_submissions": (jobs.stage_form_submissions, staging.STAGE_FORM_SUBMISSIONS_SQL),
@@ -48,6 +49,23 @@ CASES = {
     "campaign_rates_with_fallback": (jobs.campaign_rates_with_fallback, audience.CAMPAIGN_RATES_WITH_FALLBACK_SQL),
     "campaign_engagement": (jobs.campaign_engagement, audience.CAMPAIGN_ENGAGEMENT_SQL),
     "web_sessions": (jobs.web_sessions, web.WEB_SESSIONS_SQL),
+    "video_refresh_window": (jobs.video_refresh_window, loads.VIDEO_REFRESH_WINDOW_SQL),
+    "video_backfill_chunks": (jobs.video_backfill_chunks, loads.VIDEO_BACKFILL_CHUNKS_SQL),
+    "feed_nonempty_guard": (jobs.feed_nonempty_guard, loads.FEED_NONEMPTY_GUARD_SQL),
+    "reconcile_video_ids": (jobs.reconcile_video_ids, loads.RECONCILE_VIDEO_IDS_SQL),
+    "flatten_payment_charges": (jobs.flatten_payment_charges, loads.FLATTEN_PAYMENT_CHARGES_SQL),
+    "load_list_members": (jobs.load_list_members, loads.LOAD_LIST_MEMBERS_SQL),
+    "upsert_video_daily_metrics": (jobs.upsert_video_daily_metrics, loads.UPSERT_VIDEO_DAILY_METRICS_SQL),
+    "split_order_line_items": (jobs.split_order_line_items, loads.SPLIT_ORDER_LINE_ITEMS_SQL),
+    "split_email_activity": (jobs.split_email_activity, loads.SPLIT_EMAIL_ACTIVITY_SQL),
+    "freshness_report": (jobs.freshness_report, freshness.FRESHNESS_REPORT_SQL),
+    "source_checks": (jobs.source_checks, quality.SOURCE_CHECKS_SQL),
+    "revenue_ledger_checks": (jobs.revenue_ledger_checks, quality.REVENUE_LEDGER_CHECKS_SQL),
+    "masked_revenue_export": (jobs.masked_revenue_export, export.MASKED_REVENUE_EXPORT_SQL),
+    "masked_customer_export": (jobs.masked_customer_export, export.MASKED_CUSTOMER_EXPORT_SQL),
+    "masked_takers_export": (jobs.masked_takers_export, export.MASKED_TAKERS_EXPORT_SQL),
+    "stream_page_view_counts": (jobs.stream_page_view_counts, page_views.PAGE_VIEW_COUNTS_SQL),
+    "stream_video_daily_latest": (jobs.stream_video_daily_latest, video_latest.VIDEO_DAILY_LATEST_SQL),
 }
 
 
