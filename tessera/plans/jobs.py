@@ -17,6 +17,21 @@ from tessera.plans import build, export, freshness, loads, quality
 from tessera.plans.models import Models
 from tessera.sources import RawTables, TableStore
 from tessera.streaming import start_page_view_counts, start_video_daily_latest
+from tessera.streaming.merge import read_target
+
+VIDEO_DAILY_COLUMNS = (
+    "video_id",
+    "date",
+    "views",
+    "watch_hours",
+    "estimated_revenue",
+    "subscribers_gained",
+    "likes",
+    "comments",
+    "shares",
+    "average_view_duration_seconds",
+    "average_view_percentage",
+)
 
 # Load id that separates the stored video table from the newest batch when
 # a merge is rehearsed on one landed table.
@@ -362,27 +377,30 @@ def full_model_build(spark, raw_dir):
 
 
 # Streams, run to completion over what has landed.
-def _stream_dirs(spark: SparkSession, store: TableStore, name: str) -> str:
+def _stream_dir(store: TableStore, name: str) -> str:
     return f"{store.root}/_streams/{name}"
 
 
 def stream_page_view_counts(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
-    store = TableStore(spark)
-    schema = raw.web_events.schema
+    base = _stream_dir(TableStore(spark), "page_view_counts")
     q = start_page_view_counts(
-        spark, raw.root, schema, store, _stream_dirs(spark, store, "page_view_counts"), file_glob="web_events.parquet"
+        spark, raw.root, raw.web_events.schema, f"{base}/table", f"{base}/checkpoint", file_glob="web_events.parquet"
     )
     q.awaitTermination()
-    return store.read("page_view_counts")
+    return read_target(spark, f"{base}/table", ["date", "page_location", "views"])
 
 
 def stream_video_daily_latest(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
-    store = TableStore(spark)
-    schema = raw.video_daily_metrics.schema
+    base = _stream_dir(TableStore(spark), "video_daily_latest")
     q = start_video_daily_latest(
-        spark, raw.root, schema, store, _stream_dirs(spark, store, "video_daily_latest"), file_glob="video_daily_metrics.parquet"
+        spark,
+        raw.root,
+        raw.video_daily_metrics.schema,
+        f"{base}/table",
+        f"{base}/checkpoint",
+        file_glob="video_daily_metrics.parquet",
     )
     q.awaitTermination()
-    return store.read("video_daily_latest")
+    return read_target(spark, f"{base}/table", list(VIDEO_DAILY_COLUMNS))

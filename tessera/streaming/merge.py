@@ -1,24 +1,46 @@
-"""Merging a micro-batch of keyed rows into a versioned target table."""
+"""Merging a micro-batch of keyed rows into a date-partitioned target table.
+
+Only the partitions the batch touches are read and rewritten, so the cost
+of a micro-batch follows the batch, not the size of the table. The merged
+slice is checkpointed before it replaces those partitions, so the write
+never reads the files it overwrites. Batches carry totals or whole rows per
+key, so a batch replayed after a failure writes the same values again.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.session import materialize
 
-from tessera.sources import TableStore
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except Exception:
+        return False
+    return True
 
-def merge_keyed(store: TableStore, target: str, batch: DataFrame, keys: list[str]) -> None:
-    """Replace the batch's keys in ``target`` (NULL keys compare equal).
 
-    Writes a new version; the version being read is never overwritten.
-    """
-    if not store.exists(target):
-        store.write(batch, target)
+def merge_partitions(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], partition_col: str) -> None:
+    """Replace the batch's keys in ``target`` (NULL keys compare equal)."""
+    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    if not _exists(spark, target):
+        batch.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
         return
-    current = store.read(target)
+    current = spark.read.parquet(target)
+    touched = batch.select(partition_col).distinct()
+    in_touched = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
     b = batch.select(*[batch[k].alias(f"_k_{k}") for k in keys]).distinct()
-    cond = reduce(lambda x, y: x & y, [current[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
-    kept = current.join(b, cond, "left_anti")
-    store.write(kept.unionByName(batch.select(*current.columns)), target)
+    cond = reduce(lambda x, y: x & y, [in_touched[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
+    kept = in_touched.join(b, cond, "left_anti")
+    merged = materialize(kept.unionByName(batch.select(*current.columns)))
+    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
+
+
+def read_target(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
+    """The target table with its columns in the given order."""
+    return spark.read.parquet(target).select(*[F.col(c) for c in columns])

@@ -2,9 +2,9 @@
 
 The count is a stateful streaming aggregation without a watermark, so a
 late event still updates its (day, page) total. Each micro-batch hands its
-updated totals to ``foreachBatch``, which writes a new version of the target
-table with those keys replaced. Totals (not increments) are merged, so a
-replayed batch after a restart writes the same values again.
+updated totals to ``foreachBatch``, which rewrites only the date partitions
+of the target that hold those keys. Totals (not increments) are merged, so
+a replayed batch after a restart writes the same values again.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions import param_value
 from tessera.plans.staging import STAGE_PAGE_VIEWS_CTE, with_ctes
-from tessera.sources import TableStore
-from tessera.streaming.merge import merge_keyed
+from tessera.streaming.merge import merge_partitions
 
 KEYS = ("date", "page_location")
 
@@ -35,21 +34,23 @@ def start_page_view_counts(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    store: TableStore,
+    target: str,
     checkpoint: str,
-    target: str = "page_view_counts",
     file_glob: str | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the counting stream over Parquet files landing in ``source_dir``."""
+    """Start the counting stream over Parquet files landing in ``source_dir``.
+
+    ``target`` is the folder of the date-partitioned counts table.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     counts = page_views(reader.parquet(source_dir)).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(store, target, batch, list(KEYS))
+        merge_partitions(spark, target, batch, list(KEYS), "date")
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

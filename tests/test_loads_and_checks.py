@@ -93,10 +93,25 @@ def test_streaming_restart_resumes(spark, sf001, tmp_path):
     from tessera.streaming import start_page_view_counts
 
     raw = RawTables(spark, sf001)
-    store = TableStore(spark)
-    ckpt = os.path.join(str(tmp_path), "ckpt")
+    target, ckpt = os.path.join(str(tmp_path), "table"), os.path.join(str(tmp_path), "ckpt")
     for _ in range(2):
-        q = start_page_view_counts(spark, raw.root, raw.web_events.schema, store, ckpt, file_glob="web_events.parquet")
+        q = start_page_view_counts(spark, raw.root, raw.web_events.schema, target, ckpt, file_glob="web_events.parquet")
         q.awaitTermination()
-    total = store.read("page_view_counts").agg(F.sum("views")).first()[0]
+    total = spark.read.parquet(target).agg(F.sum("views")).first()[0]
     assert total == jobs.stage_page_views(spark, sf001).count()
+
+
+def test_stream_merge_rewrites_only_touched_dates(spark, tmp_path):
+    import datetime as dt
+
+    from tessera.streaming.merge import merge_partitions
+
+    target = os.path.join(str(tmp_path), "counts")
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    first = spark.createDataFrame([(d1, "/a", 1), (d2, "/b", 5), (d1, None, 2)], "date date, page_location string, views long")
+    merge_partitions(spark, target, first, ["date", "page_location"], "date")
+    second = spark.createDataFrame([(d1, "/a", 3), (d1, None, 4)], "date date, page_location string, views long")
+    merge_partitions(spark, target, second, ["date", "page_location"], "date")
+    merge_partitions(spark, target, second, ["date", "page_location"], "date")
+    got = sorted(spark.read.parquet(target).select("date", "page_location", "views").collect(), key=str)
+    assert got == sorted([(d1, "/a", 3), (d1, None, 4), (d2, "/b", 5)], key=str)
