@@ -16,11 +16,28 @@ from tessera.sources.landed import (
 from tessera.sources.schemas import FEED_LAYOUT, feed_schema
 
 
-def ingest_feed(spark: SparkSession, path: str, feed: str, load_id: str) -> DataFrame:
-    """Raw table of one feed from its landed pages, stamped with the load id."""
+def ingest_feed(
+    spark: SparkSession,
+    path: str,
+    feed: str,
+    load_id: str,
+    constants: dict[str, str] | None = None,
+    created_since: int | None = None,
+) -> DataFrame:
+    """Raw table of one feed from its landed pages, stamped with the load id.
+
+    ``constants`` adds fixed columns, such as the show id of a podcast feed
+    whose pages do not carry it. ``created_since`` keeps payment records
+    created at or after that epoch second, as the payments loader asks the
+    API for.
+    """
     list_field, key_cols = FEED_LAYOUT[feed]
     status = "responseCode" if feed == "form_submissions" else None
     records = read_pages(spark, path, feed_schema(feed), list_field, status_field=status)
+    for name, value in (constants or {}).items():
+        records = records.withColumn(name, F.lit(value))
+    if created_since is not None:
+        records = records.where(F.col("created") >= F.lit(created_since))
     return stamp_load(records, load_id, key_cols)
 
 

@@ -326,3 +326,42 @@ def test_event_shards_merge_schemas(spark, tmp_path):
     )
     rows = sorted(RawTables(spark, root).shards("events_*").collect(), key=lambda r: r["event_date"])
     assert [r["user_pseudo_id"] for r in rows] == [None, "u1"]
+
+
+def test_ingest_constants_and_since(spark, tmp_path):
+    from tessera.plans.ingest import ingest_feed
+
+    # Made-up API pages for the test.
+    pages = tmp_path / "pages"
+    pages.mkdir()
+    (pages / "p1.json").write_text(
+        '{"items": [{"id": "e1", "name": "One", "release_date": "2024", "duration_ms": 60000}]}\n'
+    )
+    eps = ingest_feed(spark, str(pages), "podcast_episodes", "1.0", constants={"show_id": "show-a"}).collect()
+    assert [(r["id"], r["show_id"], r["_dlt_load_id"]) for r in eps] == [("e1", "show-a", "1.0")]
+    pay = tmp_path / "pay"
+    pay.mkdir()
+    (pay / "p1.json").write_text('{"data": [{"id": "ch_1", "created": 100}, {"id": "ch_2", "created": 300}], "has_more": false}\n')
+    kept = ingest_feed(spark, str(pay), "payment_charges", "1.0", created_since=200).collect()
+    assert [r["id"] for r in kept] == ["ch_2"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from tessera.plans.models import Models
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            m = Models(spark, sf001)
+            results.append(
+                (
+                    sorted(m.web_sessions().collect(), key=str),
+                    sorted(m.assessment_conversion().collect(), key=str),
+                    sorted(m.blog_post_traffic().collect(), key=str),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
