@@ -92,6 +92,20 @@ def customer_profile(members: DataFrame, submissions: DataFrame, order_lines: Da
     )
 
 
+def campaign_click_urls(activity: DataFrame) -> DataFrame:
+    """Clicks per campaign and URL: click rows, unique clickers, first and last click.
+
+    NULL URLs are one group; NULL emails are not counted as clickers.
+    """
+    clicks = activity.where(F.col("action") == "click")
+    return clicks.groupBy("campaign_id", "url").agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.count_distinct("email").alias("unique_clickers"),
+        F.min("actioned_at").alias("first_click_at"),
+        F.max("actioned_at").alias("last_click_at"),
+    )
+
+
 IDENTITY_SOURCES = ("in_list", "in_forms", "in_shop", "in_payments", "in_activity")
 
 
@@ -220,3 +234,10 @@ CAMPAIGN_ENGAGEMENT_SQL = with_ctes(
                         / count(DISTINCT email) FILTER (WHERE action = 'open') END AS click_to_open
        FROM a JOIN c USING (campaign_id) GROUP BY a.campaign_id""",
 )
+
+CAMPAIGN_CLICK_URLS_SQL = with_ctes(
+    {"a": STAGE_EMAIL_ACTIVITY_CTE},
+    """SELECT campaign_id, url, count(*) AS clicks, count(DISTINCT email) AS unique_clickers,
+              min(actioned_at) AS first_click_at, max(actioned_at) AS last_click_at
+       FROM a WHERE action = 'click' GROUP BY campaign_id, url""",
+)

@@ -203,6 +203,10 @@ def campaign_engagement(spark, raw_dir):
     return _report(spark, raw_dir, "campaign_engagement")
 
 
+def campaign_click_urls(spark, raw_dir):
+    return _report(spark, raw_dir, "campaign_click_urls")
+
+
 def campaign_rates_with_fallback(spark, raw_dir):
     return _report(spark, raw_dir, "campaign_rates_with_fallback")
 

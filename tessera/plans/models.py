@@ -226,6 +226,10 @@ class Models:
     def campaign_rates_with_fallback(self):
         return audience.campaign_rates_with_fallback(self.raw.email_campaigns)
 
+    @_memo
+    def campaign_click_urls(self):
+        return audience.campaign_click_urls(self.stage_email_activity())
+
     @_memo
     def campaign_engagement(self):
         return audience.campaign_engagement(self.stage_email_activity(), self.campaign_dim())
