@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.plans import jobs, loads
@@ -115,3 +116,33 @@ def test_stream_merge_rewrites_only_touched_dates(spark, tmp_path):
     merge_partitions(spark, target, second, ["date", "page_location"], "date")
     got = sorted(spark.read.parquet(target).select("date", "page_location", "views").collect(), key=str)
     assert got == sorted([(d1, "/a", 3), (d1, None, 4), (d2, "/b", 5)], key=str)
+
+
+def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
+    from tessera.streaming import start_page_view_counts, start_video_daily_latest
+
+    raw = RawTables(spark, sf001)
+    # Land the events as 6 files in random order, one micro-batch each.
+    events_dir = os.path.join(str(tmp_path), "events")
+    raw.web_events.repartition(6, F.rand(11)).write.parquet(events_dir)
+    target = os.path.join(str(tmp_path), "counts")
+    q = start_page_view_counts(spark, events_dir, raw.web_events.schema, target, os.path.join(str(tmp_path), "c1"))
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 6
+    batch = jobs.stage_page_views(spark, sf001).groupBy("date", "page_location").agg(F.count(F.lit(1)).alias("views"))
+    got = spark.read.parquet(target).select("date", "page_location", "views")
+    assert sorted(got.collect(), key=str) == sorted(batch.collect(), key=str)
+
+    # Land video reports newest load first, so older loads arrive late.
+    reports_dir = os.path.join(str(tmp_path), "reports")
+    ranked = raw.video_daily_metrics.withColumn("_b", F.ntile(4).over(Window.orderBy(F.col("_dlt_load_id").desc())))
+    for b in range(1, 5):
+        ranked.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(os.path.join(reports_dir, f"part-{b}"))
+    latest_target = os.path.join(str(tmp_path), "latest")
+    q = start_video_daily_latest(
+        spark, reports_dir + "/*", raw.video_daily_metrics.schema, latest_target, os.path.join(str(tmp_path), "c2")
+    )
+    q.awaitTermination()
+    staged = jobs.stage_video_daily(spark, sf001)
+    got = spark.read.parquet(latest_target).select(*staged.columns)
+    assert sorted(got.collect(), key=str) == sorted(staged.collect(), key=str)
