@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,24 +27,24 @@ STAGING_VIEWS = (
     "stage_video_daily",
 )
 
-# Marts in dependency order. A mart is written before anything that reads
-# it, and later marts read the written table rather than recomputing it.
-MART_ORDER = (
-    "video_dim",
-    "blog_post_dim",
-    "campaign_dim",
-    "revenue_ledger",
-    "customer_profile",
-    "assessment_takers",
-    "assessment_conversion",
-    "video_daily_facts",
-    "video_calendar",
-    "monthly_watch_hours_by_type",
-    "video_quarterly_performance",
-    "exercise_decay_curve",
-    "blog_post_traffic",
-    "content_calendar",
+# Marts in dependency order: each inner tuple reads only staging tables and
+# marts of earlier tuples, so its marts can be written at the same time.
+# Later marts read the written tables rather than recomputing them.
+MART_LEVELS = (
+    ("video_dim", "blog_post_dim", "campaign_dim", "revenue_ledger", "customer_profile"),
+    (
+        "assessment_takers",
+        "assessment_conversion",
+        "video_daily_facts",
+        "video_calendar",
+        "video_quarterly_performance",
+        "blog_post_traffic",
+        "content_calendar",
+    ),
+    ("monthly_watch_hours_by_type", "exercise_decay_curve"),
 )
+MART_ORDER = tuple(name for level in MART_LEVELS for name in level)
+PARALLEL_WRITES = 4
 
 
 def register_staging_views(m: Models) -> list[str]:
@@ -53,19 +54,31 @@ def register_staging_views(m: Models) -> list[str]:
     return list(STAGING_VIEWS)
 
 
-def build_marts(m: Models) -> dict[str, DataFrame]:
-    """Write every mart in order; return the written tables by name."""
-    register_staging_views(m)
-    return {name: m.publish(name, getattr(m, name)()) for name in MART_ORDER}
-
+def build_marts(m: Models, parallel: int = PARALLEL_WRITES) -> dict[str, DataFrame]:
+    """Write every mart level by level; return the written tables by name.
 
-def full_model_build(m: Models) -> DataFrame:
+    Marts of one level are independent, so their writes are submitted as
+    concurrent Spark jobs (the scheduler shares the executors between them).
+    """
+    register_staging_views(m)
+    written: dict[str, DataFrame] = {}
+    for level in MART_LEVELS:
+        plans = {name: getattr(m, name)() for name in level}
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            futures = {name: pool.submit(m.store.write, df, name) for name, df in plans.items()}
+            paths = {name: f.result() for name, f in futures.items()}
+        for name in level:
+            written[name] = m.adopt(name, paths[name])
+    return written
+
+
+def full_model_build(m: Models, parallel: int = PARALLEL_WRITES) -> DataFrame:
     """Run the build and report each table: kind, rows and location."""
     views = register_staging_views(m)
     report = [(name, "view", None, None) for name in views]
+    written = build_marts(m, parallel)
     for name in MART_ORDER:
-        written = m.publish(name, getattr(m, name)())
-        report.append((name, "table", written.count(), m.store.latest_path(name)))
+        report.append((name, "table", written[name].count(), m.store.latest_path(name)))
     return m.spark.createDataFrame(report, "name string, kind string, rows bigint, location string")
 
 

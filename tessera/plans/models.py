@@ -60,6 +60,12 @@ class Models:
         self._cache[name] = out
         return out
 
+    def adopt(self, name: str, path: str) -> DataFrame:
+        """Use the table written at ``path`` as ``name`` from now on."""
+        out = self.spark.read.parquet(path)
+        self._cache[name] = out
+        return out
+
     # Staging
     @_memo
     def stage_page_views(self):
