@@ -32,6 +32,7 @@ def sessionize(
     tiebreak: Sequence[str] = (),
     out: str = "session_number",
     total: str | None = None,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Number gap-separated sessions from 1 within each key.
 
@@ -39,11 +40,15 @@ def sessionize(
     row before it in ``(ts, *tiebreak)`` order. ``bucket`` maps a time to a
     value that never decreases as time grows. Keys and times must be
     non-NULL. With ``total``, each row also gets the key's session count.
+    With ``distinct_rows``, exact repeated rows count once; they are removed
+    after one shuffle by ``(key, bucket)``, which the windows then reuse.
     """
     keys = list(keys)
     b, prev, inner, run = "_ss_bucket", "_ss_prev", "_ss_inner", "_ss_run"
     part = keys + [b]
     rows = df.withColumn(b, bucket(F.col(ts)))
+    if distinct_rows:
+        rows = rows.repartition(*part).dropDuplicates()
     w = Window.partitionBy(*part).orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
     rows = rows.withColumn(prev, F.lag(F.col(ts)).over(w))
     starts_here = F.col(prev).isNotNull() & ~continues(F.col(prev), F.col(ts))

@@ -14,21 +14,30 @@ def web_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> Dat
     """Sessions per visitor with an inactivity gap; exact repeated rows count once.
 
     Sessionisation is bucketed by day so a crawler holding a large share of
-    events is spread over many tasks; the per-session totals are partial
+    events is spread over many tasks; repeats are removed inside the same
+    (visitor, day) partitioning; the per-session totals are partial
     aggregates.
     """
     def continues(prev, cur):
         # A gap of exactly ``gap_micros`` continues the session.
         return (cur - prev) <= F.lit(gap_micros)
 
-    rows = events.where(F.col("user_pseudo_id").isNotNull()).dropDuplicates()
-    rows = rows.select("user_pseudo_id", "event_timestamp", "event_name")
+    # Exact repeats are found on a narrow projection: the parameter list is
+    # replaced by its SHA-256, so the shuffle does not carry long URLs.
+    rows = events.where(F.col("user_pseudo_id").isNotNull()).select(
+        "user_pseudo_id",
+        "event_timestamp",
+        "event_name",
+        "event_date",
+        F.sha2(F.to_json("event_params"), 256).alias("_params"),
+    )
     numbered = sessionize(
         rows,
         ["user_pseudo_id"],
         "event_timestamp",
         continues,
         bucket=lambda t: (t / F.lit(86_400_000_000)).cast("long"),
+        distinct_rows=True,
     )
     return numbered.groupBy("user_pseudo_id", "session_number").agg(
         F.timestamp_micros(F.min("event_timestamp")).alias("session_start"),
