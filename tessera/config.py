@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Rules:
     """Constants of the business, passed to jobs that need them.
 
-    The defaults describe the current business; every job accepts a
-    ``Rules`` so another setup can be run without code changes.
+    The defaults describe the current business. The plan functions and
+    ``Models`` take a ``Rules``, so another setup runs without code changes.
     """
 
     # Email fragments that mark internal test accounts.
@@ -48,7 +48,6 @@ class Rules:
     ledger_platforms: tuple[str, ...] = ("woocommerce", "learnworlds", "youtube")
     # Shop payment methods whose orders do not pass through card charges.
     direct_gateways: tuple[str, ...] = ("ppcp-gateway", "woocommerce_payments")
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULT_RULES = Rules()

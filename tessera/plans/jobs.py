@@ -229,9 +229,12 @@ def watch_hours_forecast(spark, raw_dir):
 
 # Checks.
 def orphan_video_days(spark, raw_dir):
-    """Stores the orphan rows as a warning table and returns them."""
+    """Store the orphan rows and a warning status row; return the rows."""
     m = Models(spark, raw_dir)
-    return m.publish("orphan_video_days__warn", m.orphan_video_days())
+    rows = m.publish("orphan_video_days", m.orphan_video_days())
+    status = quality.check_table(spark, rows, "relationship:video_daily_facts.video_id", severity="warn")
+    m.store.write(status, "orphan_video_days__status")
+    return rows
 
 
 def source_checks(spark, raw_dir):

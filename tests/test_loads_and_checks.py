@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.operators import attach_children
 from tessera.plans import jobs, loads
 from tessera.sources import RawTables, TableStore
 
@@ -31,8 +32,10 @@ def test_split_children_round_trip(spark, sf001):
     parent, child = loads.split_order_line_items(orders)
     assert child.select("_dlt_id").distinct().count() == child.count()
     n_lines = orders.select(F.sum(F.size("line_items"))).first()[0]
-    rejoined = parent.join(child, parent["_dlt_id"] == child["_dlt_parent_id"])
+    rejoined = attach_children(parent, child, keep="child")
     assert rejoined.count() == n_lines == child.count()
+    with_empty = attach_children(parent, child, keep="parent")
+    assert with_empty.count() == n_lines + orders.where(F.size("line_items") <= 0).count()
     again = loads.split_order_line_items(orders)[1]
     assert sorted(r["_dlt_id"] for r in child.collect()) == sorted(r["_dlt_id"] for r in again.collect())
 
@@ -59,6 +62,14 @@ def test_guard_stops_before_writing(spark, sf001):
         loads.enforce_nonempty(report)
 
 
+def test_orphan_days_store_a_warning(spark, sf001):
+    from tessera.plans import quality
+
+    rows = jobs.orphan_video_days(spark, sf001)
+    status = quality.check_table(spark, rows, "orphans", severity="warn").first()
+    assert status["status"] == ("pass" if rows.count() == 0 else "warn")
+
+
 def test_source_checks_and_freshness(spark, odd_dir):
     checks = {r["rule"]: r for r in jobs.source_checks(spark, odd_dir).collect()}
     assert set(checks) == {
