@@ -106,6 +106,45 @@ def campaign_click_urls(activity: DataFrame) -> DataFrame:
     )
 
 
+def subscriber_engagement(activity_records: DataFrame, actions: DataFrame, members: DataFrame) -> DataFrame:
+    """Per recipient email: campaigns received, opened and clicked, and actions.
+
+    ``activity_records`` are the raw activity records (one per campaign and
+    recipient, actions nested); ``actions`` the staged one-row-per-action
+    table; ``members`` the staged list. Emails are normalised; NULL and
+    empty ones are skipped. ``on_list`` tells whether the address is a
+    current list member.
+    """
+    received = (
+        activity_records.select(normalize_email("email_address").alias("email"), "campaign_id")
+        .where(F.col("email").isNotNull() & (F.col("email") != ""))
+        .groupBy("email")
+        .agg(F.count_distinct("campaign_id").alias("campaigns_received"))
+    )
+    acted = actions.where(F.col("email").isNotNull() & (F.col("email") != "")).groupBy("email").agg(
+        F.count_distinct(F.when(F.col("action") == "open", F.col("campaign_id"))).alias("campaigns_opened"),
+        F.count_distinct(F.when(F.col("action") == "click", F.col("campaign_id"))).alias("campaigns_clicked"),
+        F.count(F.when(F.col("action") == "open", 1)).alias("opens"),
+        F.count(F.when(F.col("action") == "click", 1)).alias("clicks"),
+        F.count(F.when(F.col("action") == "bounce", 1)).alias("bounces"),
+        F.max("actioned_at").alias("last_action_at"),
+    )
+    listed = members.where(F.col("email").isNotNull()).select("email", F.lit(True).alias("_listed"))
+    out = received.join(acted, "email", "left").join(listed, "email", "left")
+    zero = F.lit(0).cast("long")
+    return out.select(
+        "email",
+        "campaigns_received",
+        F.coalesce("campaigns_opened", zero).alias("campaigns_opened"),
+        F.coalesce("campaigns_clicked", zero).alias("campaigns_clicked"),
+        F.coalesce("opens", zero).alias("opens"),
+        F.coalesce("clicks", zero).alias("clicks"),
+        F.coalesce("bounces", zero).alias("bounces"),
+        "last_action_at",
+        F.coalesce("_listed", F.lit(False)).alias("on_list"),
+    )
+
+
 IDENTITY_SOURCES = ("in_list", "in_forms", "in_shop", "in_payments", "in_activity")
 
 
@@ -241,3 +280,20 @@ CAMPAIGN_CLICK_URLS_SQL = with_ctes(
               min(actioned_at) AS first_click_at, max(actioned_at) AS last_click_at
        FROM a WHERE action = 'click' GROUP BY campaign_id, url""",
 )
+
+SUBSCRIBER_ENGAGEMENT_SQL = with_ctes(
+    {"a": STAGE_EMAIL_ACTIVITY_CTE, "members": STAGE_LIST_MEMBERS_CTE},
+    f"""SELECT r.email, r.campaigns_received,
+              coalesce(x.campaigns_opened, 0) AS campaigns_opened, coalesce(x.campaigns_clicked, 0) AS campaigns_clicked,
+              coalesce(x.opens, 0) AS opens, coalesce(x.clicks, 0) AS clicks, coalesce(x.bounces, 0) AS bounces,
+              x.last_action_at, r.email IN (SELECT email FROM members WHERE email IS NOT NULL) AS on_list
+       FROM (SELECT {_norm('email_address')} AS email, count(DISTINCT campaign_id) AS campaigns_received
+             FROM email_activity GROUP BY 1) r
+       LEFT JOIN (SELECT email, count(DISTINCT campaign_id) FILTER (WHERE action = 'open') AS campaigns_opened,
+                         count(DISTINCT campaign_id) FILTER (WHERE action = 'click') AS campaigns_clicked,
+                         count(*) FILTER (WHERE action = 'open') AS opens,
+                         count(*) FILTER (WHERE action = 'click') AS clicks,
+                         count(*) FILTER (WHERE action = 'bounce') AS bounces, max(actioned_at) AS last_action_at
+                  FROM a GROUP BY email) x ON r.email = x.email
+       WHERE r.email IS NOT NULL AND r.email <> ''""",
+)

@@ -203,6 +203,14 @@ def campaign_engagement(spark, raw_dir):
     return _report(spark, raw_dir, "campaign_engagement")
 
 
+def subscriber_engagement(spark, raw_dir):
+    return _report(spark, raw_dir, "subscriber_engagement")
+
+
+def shop_product_sales_by_month(spark, raw_dir):
+    return _report(spark, raw_dir, "shop_product_sales_by_month")
+
+
 def campaign_click_urls(spark, raw_dir):
     return _report(spark, raw_dir, "campaign_click_urls")
 

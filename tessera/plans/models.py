@@ -232,6 +232,16 @@ class Models:
     def campaign_rates_with_fallback(self):
         return audience.campaign_rates_with_fallback(self.raw.email_campaigns)
 
+    @_memo
+    def subscriber_engagement(self):
+        return audience.subscriber_engagement(
+            self.raw.email_activity, self.stage_email_activity(), self.stage_list_members()
+        )
+
+    @_memo
+    def shop_product_sales_by_month(self):
+        return revenue.shop_product_sales_by_month(self.stage_shop_order_lines())
+
     @_memo
     def campaign_click_urls(self):
         return audience.campaign_click_urls(self.stage_email_activity())

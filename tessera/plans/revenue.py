@@ -108,6 +108,20 @@ def monthly_revenue_by_platform(transactions: DataFrame) -> DataFrame:
     ).agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
 
 
+def shop_product_sales_by_month(order_lines: DataFrame) -> DataFrame:
+    """Units, line revenue and orders per month, product and currency.
+
+    Uses line totals, so a multi-line order credits each product with its
+    own line rather than the whole charge. Orders without lines drop out.
+    """
+    lines = order_lines.where(F.col("product_name").isNotNull())
+    return lines.groupBy(year_month("created_at").alias("year_month"), "product_name", "currency").agg(
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+
+
 def buyers_not_on_list(transactions: DataFrame, members: DataFrame) -> DataFrame:
     """Paying emails absent from the mailing list, with revenue per currency."""
     listed = members.where(F.col("email").isNotNull()).select("email")
@@ -163,3 +177,10 @@ BUYERS_NOT_ON_LIST_SQL = with_ctes(
     "FROM txn WHERE email IS NOT NULL AND email NOT IN (SELECT email FROM members WHERE email IS NOT NULL) "
     "GROUP BY email, currency",
 )
+
+SHOP_PRODUCT_SALES_BY_MONTH_SQL = with_ctes(
+    {"stg_lines": STAGE_SHOP_ORDER_LINES_CTE},
+    "SELECT strftime(created_at, '%Y-%m') AS year_month, product_name, currency, sum(quantity) AS units, "
+    "sum(line_total) AS revenue, count(DISTINCT order_id) AS orders FROM stg_lines "
+    "WHERE product_name IS NOT NULL GROUP BY ALL",
+)
