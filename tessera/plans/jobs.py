@@ -403,7 +403,7 @@ def stream_page_view_counts(spark, raw_dir):
         spark, raw.root, raw.web_events.schema, f"{base}/table", f"{base}/checkpoint", file_glob="web_events.parquet"
     )
     q.awaitTermination()
-    return read_target(spark, f"{base}/table", ["date", "page_location", "views"])
+    return read_target(spark, f"{base}/table", ["date", "page_location", "views"], "date")
 
 
 def stream_video_daily_latest(spark, raw_dir):
@@ -418,4 +418,4 @@ def stream_video_daily_latest(spark, raw_dir):
         file_glob="video_daily_metrics.parquet",
     )
     q.awaitTermination()
-    return read_target(spark, f"{base}/table", list(VIDEO_DAILY_COLUMNS))
+    return read_target(spark, f"{base}/table", list(VIDEO_DAILY_COLUMNS), "date")

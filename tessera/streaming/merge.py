@@ -1,46 +1,77 @@
-"""Merging a micro-batch of keyed rows into a date-partitioned target table.
+"""Append-only merging of micro-batches into a date-partitioned target.
 
-Only the partitions the batch touches are read and rewritten, so the cost
-of a micro-batch follows the batch, not the size of the table. The merged
-slice is checkpointed before it replaces those partitions, so the write
-never reads the files it overwrites. Batches carry totals or whole rows per
-key, so a batch replayed after a failure writes the same values again.
+Each micro-batch reads the current rows of the dates it touches, replaces
+its keys there, and writes the result as a new version folder holding only
+those dates. A small log records, per date, which version is current; the
+log append is the commit, so a batch that fails before it leaves an unused
+folder and nothing else. Nothing is overwritten or removed, so the cost of a
+batch follows the batch rather than the table, and readers never see a half
+written date. Batches carry totals or whole rows per key, so a replayed
+batch writes the same values again.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.session import materialize
+LOG = "_log"
+DATA = "data"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _has_log(spark: SparkSession, target: str) -> bool:
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(f"{target}/{LOG}").schema
     except Exception:
         return False
     return True
 
 
-def merge_partitions(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], partition_col: str) -> None:
-    """Replace the batch's keys in ``target`` (NULL keys compare equal)."""
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not _exists(spark, target):
-        batch.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
+def read_target(spark: SparkSession, target: str, columns: list[str], partition_col: str = "date") -> DataFrame:
+    """Current rows of the target: for each date, those of its latest version."""
+    log = spark.read.parquet(f"{target}/{LOG}")
+    latest = log.groupBy("part").agg(F.max("version").alias("version"))
+    data = spark.read.parquet(f"{target}/{DATA}")
+    current = data.join(
+        latest, data[partition_col].eqNullSafe(latest["part"]) & (data["version"] == latest["version"]), "left_semi"
+    )
+    return current.select(*[F.col(c) for c in columns])
+
+
+def merge_batch(
+    spark: SparkSession, target: str, batch: DataFrame, keys: list[str], partition_col: str, batch_id: int
+) -> None:
+    """Replace the batch's keys (NULLs compare equal) in the dates it touches."""
+    # The micro-batch is read three times below; keep it instead of
+    # recomputing the streaming plan each time.
+    batch = batch.persist()
+    try:
+        _merge(spark, target, batch, keys, partition_col, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _merge(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], partition_col: str, batch_id: int) -> None:
+    columns = batch.columns
+    # The dates of one micro-batch: a small, bounded list.
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    if not touched:
         return
-    current = spark.read.parquet(target)
-    touched = batch.select(partition_col).distinct()
-    in_touched = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
-    b = batch.select(*[batch[k].alias(f"_k_{k}") for k in keys]).distinct()
-    cond = reduce(lambda x, y: x & y, [in_touched[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
-    kept = in_touched.join(b, cond, "left_anti")
-    merged = materialize(kept.unionByName(batch.select(*current.columns)))
-    merged.write.mode("overwrite").options(**writer_opts).partitionBy(partition_col).parquet(target)
-
-
-def read_target(spark: SparkSession, target: str, columns: list[str]) -> DataFrame:
-    """The target table with its columns in the given order."""
-    return spark.read.parquet(target).select(*[F.col(c) for c in columns])
+    part_type = batch.schema[partition_col].dataType
+    merged = batch
+    if _has_log(spark, target):
+        current = read_target(spark, target, columns, partition_col)
+        parts = spark.createDataFrame([(d,) for d in touched], StructType([StructField("_p", part_type)]))
+        in_touched = current.join(parts, current[partition_col].eqNullSafe(parts["_p"]), "left_semi")
+        b = batch.select(*[batch[k].alias(f"_k_{k}") for k in keys]).distinct()
+        cond = reduce(lambda x, y: x & y, [in_touched[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
+        merged = in_touched.join(b, cond, "left_anti").unionByName(batch.select(*columns))
+    version = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(f"{target}/{DATA}/version={version}")
+    log_schema = StructType([StructField("part", part_type), StructField("version", StringType())])
+    log = spark.createDataFrame([(d, version) for d in touched], log_schema)
+    log.coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")

@@ -2,9 +2,9 @@
 
 The count is a stateful streaming aggregation without a watermark, so a
 late event still updates its (day, page) total. Each micro-batch hands its
-updated totals to ``foreachBatch``, which rewrites only the date partitions
-of the target that hold those keys. Totals (not increments) are merged, so
-a replayed batch after a restart writes the same values again.
+updated totals to ``foreachBatch``, which writes the touched dates as a new
+version of the target (see ``tessera.streaming.merge``). Totals (not
+increments) are merged, so a replayed batch writes the same values again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions import param_value
 from tessera.plans.staging import STAGE_PAGE_VIEWS_CTE, with_ctes
-from tessera.streaming.merge import merge_partitions
+from tessera.streaming.merge import merge_batch
 
 KEYS = ("date", "page_location")
 
@@ -42,7 +42,8 @@ def start_page_view_counts(
 ) -> StreamingQuery:
     """Start the counting stream over Parquet files landing in ``source_dir``.
 
-    ``target`` is the folder of the date-partitioned counts table.
+    ``target`` is the folder of the counts table; read it with
+    ``tessera.streaming.merge.read_target``.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
@@ -50,7 +51,7 @@ def start_page_view_counts(
     counts = page_views(reader.parquet(source_dir)).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(spark, target, batch, list(KEYS), "date")
+        merge_batch(spark, target, batch, list(KEYS), "date", batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

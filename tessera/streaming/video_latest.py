@@ -3,8 +3,8 @@
 A streaming ``max_by`` per (video, day), ordered by (load id, row id), keeps
 the newest version in the state store, so an older load that arrives late
 never replaces a newer one. Updated keys are merged into the target table
-in ``foreachBatch``, rewriting only the touched date partitions; the merge
-is by key with whole rows, so replays are harmless.
+in ``foreachBatch`` as a new version of the touched dates; the merge is by
+key with whole rows, so replays are harmless.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tessera.plans.staging import STAGE_VIDEO_DAILY_SQL, shape_video_daily
-from tessera.streaming.merge import merge_partitions
+from tessera.streaming.merge import merge_batch
 
 KEYS = ("video_id", "date")
 METRICS = (
@@ -57,7 +57,7 @@ def start_video_daily_latest(
     latest = latest_rows(reader.parquet(source_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_partitions(spark, target, shape_video_daily(batch), ["video_id", "date"], "date")
+        merge_batch(spark, target, shape_video_daily(batch), ["video_id", "date"], "date", batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -103,34 +103,41 @@ def test_streams_equal_batch(spark, sf001):
 
 def test_streaming_restart_resumes(spark, sf001, tmp_path):
     from tessera.streaming import start_page_view_counts
+    from tessera.streaming.merge import read_target
 
     raw = RawTables(spark, sf001)
     target, ckpt = os.path.join(str(tmp_path), "table"), os.path.join(str(tmp_path), "ckpt")
     for _ in range(2):
         q = start_page_view_counts(spark, raw.root, raw.web_events.schema, target, ckpt, file_glob="web_events.parquet")
         q.awaitTermination()
-    total = spark.read.parquet(target).agg(F.sum("views")).first()[0]
+    total = read_target(spark, target, ["views"]).agg(F.sum("views")).first()[0]
     assert total == jobs.stage_page_views(spark, sf001).count()
 
 
-def test_stream_merge_rewrites_only_touched_dates(spark, tmp_path):
+def test_stream_merge_writes_only_touched_dates_and_removes_nothing(spark, tmp_path):
     import datetime as dt
 
-    from tessera.streaming.merge import merge_partitions
+    from tessera.streaming.merge import merge_batch, read_target
 
     target = os.path.join(str(tmp_path), "counts")
+    cols = ["date", "page_location", "views"]
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     first = spark.createDataFrame([(d1, "/a", 1), (d2, "/b", 5), (d1, None, 2)], "date date, page_location string, views long")
-    merge_partitions(spark, target, first, ["date", "page_location"], "date")
+    merge_batch(spark, target, first, ["date", "page_location"], "date", 0)
     second = spark.createDataFrame([(d1, "/a", 3), (d1, None, 4)], "date date, page_location string, views long")
-    merge_partitions(spark, target, second, ["date", "page_location"], "date")
-    merge_partitions(spark, target, second, ["date", "page_location"], "date")
-    got = sorted(spark.read.parquet(target).select("date", "page_location", "views").collect(), key=str)
+    merge_batch(spark, target, second, ["date", "page_location"], "date", 1)
+    merge_batch(spark, target, second, ["date", "page_location"], "date", 1)
+    got = sorted(read_target(spark, target, cols).collect(), key=str)
     assert got == sorted([(d1, "/a", 3), (d1, None, 4), (d2, "/b", 5)], key=str)
+    versions = spark.read.parquet(os.path.join(target, "data"))
+    assert versions.select("version").distinct().count() == 3
+    later = versions.where(F.col("version") != versions.agg(F.min("version")).first()[0])
+    assert later.where(F.col("date") == d2).count() == 0
 
 
 def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
     from tessera.streaming import start_page_view_counts, start_video_daily_latest
+    from tessera.streaming.merge import read_target
 
     raw = RawTables(spark, sf001)
     # Land the events as 6 files in random order, one micro-batch each.
@@ -141,7 +148,7 @@ def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
     q.awaitTermination()
     assert len(q.recentProgress) >= 6
     batch = jobs.stage_page_views(spark, sf001).groupBy("date", "page_location").agg(F.count(F.lit(1)).alias("views"))
-    got = spark.read.parquet(target).select("date", "page_location", "views")
+    got = read_target(spark, target, ["date", "page_location", "views"])
     assert sorted(got.collect(), key=str) == sorted(batch.collect(), key=str)
 
     # Land video reports newest load first, so older loads arrive late.
@@ -155,5 +162,5 @@ def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
     )
     q.awaitTermination()
     staged = jobs.stage_video_daily(spark, sf001)
-    got = spark.read.parquet(latest_target).select(*staged.columns)
+    got = read_target(spark, latest_target, staged.columns)
     assert sorted(got.collect(), key=str) == sorted(staged.collect(), key=str)
