@@ -45,6 +45,8 @@ MART_LEVELS = (
 )
 MART_ORDER = tuple(name for level in MART_LEVELS for name in level)
 PARALLEL_WRITES = 4
+# Staging tables read by several marts of the build; each is computed once.
+SHARED_STAGING = ("stage_video_daily",)
 
 
 def register_staging_views(m: Models) -> list[str]:
@@ -61,6 +63,8 @@ def build_marts(m: Models, parallel: int = PARALLEL_WRITES) -> dict[str, DataFra
     concurrent Spark jobs (the scheduler shares the executors between them).
     """
     register_staging_views(m)
+    for name in SHARED_STAGING:
+        m.share(name)
     written: dict[str, DataFrame] = {}
     for level in MART_LEVELS:
         plans = {name: getattr(m, name)() for name in level}

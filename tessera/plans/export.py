@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +74,7 @@ def export_all(
     write: Callable[[DataFrame, str], int],
     factor: float,
     salt: str = "",
+    parallel: int = 4,
 ) -> DataFrame:
     """Write the three masked marts and the unchanged ones; report each outcome.
 
@@ -87,14 +89,18 @@ def export_all(
         ("assessment_takers", lambda: masked_takers(marts["assessment_takers"](), salt)),
     ]
     plan += [(name, marts[name]) for name in UNCHANGED_MARTS]
-    report = []
-    for name, build in plan:
+    def run(item):
+        name, build = item
         masked = name in ("revenue_ledger", "customer_profile", "assessment_takers")
         try:
             rows = write(build(), name)
-            report.append((name, masked, "ok", rows, None))
+            return (name, masked, "ok", rows, None)
         except Exception as exc:
-            report.append((name, masked, "failed", None, f"{type(exc).__name__}: {exc}"[:500]))
+            return (name, masked, "failed", None, f"{type(exc).__name__}: {exc}"[:500])
+
+    # Independent writes: submitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(run, plan))
     return spark.createDataFrame(report, "table_name string, masked boolean, status string, rows bigint, error string")
 
 

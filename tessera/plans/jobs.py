@@ -316,7 +316,12 @@ def masked_export_all(spark, raw_dir, factor: float = EXPORT_FACTOR):
     def write(df: DataFrame, name: str) -> int:
         return _overwrite(m, df, name).count()
 
-    marts = {name: getattr(m, name) for name in ("revenue_ledger", "customer_profile", "assessment_takers", *export.UNCHANGED_MARTS)}
+    # Marts read by several exports are written once first.
+    for shared in ("revenue_ledger", "video_dim", "blog_post_dim"):
+        m.publish(shared, getattr(m, shared)())
+    m.share("stage_video_daily")
+    names = ("revenue_ledger", "customer_profile", "assessment_takers", *export.UNCHANGED_MARTS)
+    marts = {name: getattr(m, name) for name in names}
     return export.export_all(spark, marts, write, factor)
 
 

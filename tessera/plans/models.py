@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_RULES, Rules
 from tessera.plans import assessment, audience, content, revenue, staging, video, web
+from tessera.session import materialize
 from tessera.sources import RawTables, TableStore
 
 
@@ -60,6 +61,12 @@ class Models:
         self._cache[name] = out
         return out
 
+    def share(self, name: str) -> DataFrame:
+        """Compute a staging table once (checkpointed) for the marts that follow."""
+        out = materialize(getattr(self, name)())
+        self._cache[name] = out
+        return out
+
     def adopt(self, name: str, path: str) -> DataFrame:
         """Use the table written at ``path`` as ``name`` from now on."""
         out = self.spark.read.parquet(path)
