@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.plans import loads
 from tessera.plans.models import Models
 from tessera.sources import RawTables, TableStore
+from tessera.sources.dated import merge_batch
 
 STAGING_VIEWS = (
     "stage_page_views",
@@ -87,7 +88,12 @@ def full_model_build(m: Models, parallel: int = PARALLEL_WRITES) -> DataFrame:
 
 
 def load_video_feeds(
-    spark: SparkSession, raw: RawTables, store: TableStore, as_of: dt.date, mode: str = "incremental"
+    spark: SparkSession,
+    raw: RawTables,
+    store: TableStore,
+    as_of: dt.date,
+    mode: str = "incremental",
+    run_tag: int | None = None,
 ) -> DataFrame:
     """Refresh window, empty-feed guard, merge of video-day rows, replace of metadata and playlists.
 
@@ -99,22 +105,22 @@ def load_video_feeds(
     report = loads.feed_counts(feeds)
     rows = report.collect()
     loads.enforce_nonempty(rows)
-    if store.exists("video_daily_metrics"):
-        current = store.read("video_daily_metrics")
-    else:
-        current = spark.createDataFrame([], raw.video_daily_metrics.schema)
-    store.write(loads.merge_video_daily(current, batch), "video_daily_metrics")
+    if run_tag is None:
+        run_tag = int(as_of.strftime("%Y%m%d"))
+    # Video-day rows: a new version of the touched dates only.
+    daily_target = f"{store.root}/video_daily_metrics"
+    merge_batch(spark, daily_target, loads.latest_per_video_day(batch), list(loads.VIDEO_KEYS), "date", run_tag)
     store.write(raw.video_metadata, "video_metadata")
     store.write(raw.video_playlists, "video_playlists")
     actions = {"video_daily": "merge", "video_metadata": "replace", "video_playlists": "replace"}
-    out = [(r["feed"], r["row_count"], r["status"], actions[r["feed"]], store.latest_path(_table(r["feed"]))) for r in rows]
+    where = {"video_daily": daily_target}
+    out = [
+        (r["feed"], r["row_count"], r["status"], actions[r["feed"]], where.get(r["feed"]) or store.latest_path(r["feed"]))
+        for r in rows
+    ]
     return spark.createDataFrame(out, "feed string, row_count bigint, status string, action string, location string")
 
 
-def _table(feed: str) -> str:
-    return {"video_daily": "video_daily_metrics"}.get(feed, feed)
-
-
 def summary_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count per table as one union of aggregates."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows") for n, df in tables.items()]

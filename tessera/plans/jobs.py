@@ -17,7 +17,7 @@ from tessera.plans import build, export, freshness, loads, quality
 from tessera.plans.models import Models
 from tessera.sources import RawTables, TableStore
 from tessera.streaming import start_page_view_counts, start_video_daily_latest
-from tessera.streaming.merge import read_target
+from tessera.sources.dated import merge_batch, read_target
 
 VIDEO_DAILY_COLUMNS = (
     "video_id",
@@ -327,13 +327,17 @@ def masked_export_all(spark, raw_dir, factor: float = EXPORT_FACTOR):
 
 # Loads.
 def upsert_video_daily_metrics(spark, raw_dir, cut: str = BATCH_LOAD_ID):
-    """Store the rows loaded before ``cut``, then merge the newer batch as a new version."""
+    """Store the rows loaded before ``cut``, then merge the newer batch as a new version.
+
+    The stored table is versioned per date: the merge writes only the dates
+    the batch touches and commits them in the table's log.
+    """
     raw = RawTables(spark, raw_dir)
-    store = TableStore(spark)
+    target = f"{TableStore(spark).root}/video_daily_metrics"
     stored, batch = loads.split_by_load(raw.video_daily_metrics, cut)
-    store.write(stored, "video_daily_metrics")
-    merged = loads.merge_video_daily(store.read("video_daily_metrics"), batch)
-    return store.publish(merged, "video_daily_metrics")
+    merge_batch(spark, target, stored, list(loads.VIDEO_KEYS), "date", 0)
+    merge_batch(spark, target, loads.latest_per_video_day(batch), list(loads.VIDEO_KEYS), "date", 1)
+    return read_target(spark, target, raw.video_daily_metrics.columns, "date")
 
 
 def video_refresh_window(spark, raw_dir, as_of: dt.date = DEFAULT_RULES.as_of, mode: str = "incremental", backfill_start=None):

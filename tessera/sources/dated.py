@@ -1,13 +1,13 @@
-"""Append-only merging of micro-batches into a date-partitioned target.
+"""Append-only tables versioned per date, for merges that touch few dates.
 
-Each micro-batch reads the current rows of the dates it touches, replaces
-its keys there, and writes the result as a new version folder holding only
-those dates. A small log records, per date, which version is current; the
+A merge (a load batch or a streaming micro-batch) reads the current rows
+of the dates it touches, replaces its keys there, and writes the result as
+a new version folder holding only those dates. A small log records, per date, which version is current; the
 log append is the commit, so a batch that fails before it leaves an unused
 folder and nothing else. Nothing is overwritten or removed, so the cost of a
-batch follows the batch rather than the table, and readers never see a half
-written date. Batches carry totals or whole rows per key, so a replayed
-batch writes the same values again.
+merge follows the batch rather than the table, and readers never see a half
+written date. Merges carry totals or whole rows per key, so replaying one
+writes the same values again.
 """
 
 from __future__ import annotations
@@ -45,9 +45,12 @@ def read_target(spark: SparkSession, target: str, columns: list[str], partition_
 def merge_batch(
     spark: SparkSession, target: str, batch: DataFrame, keys: list[str], partition_col: str, batch_id: int
 ) -> None:
-    """Replace the batch's keys (NULLs compare equal) in the dates it touches."""
-    # The micro-batch is read three times below; keep it instead of
-    # recomputing the streaming plan each time.
+    """Replace the batch's keys (NULLs compare equal) in the dates it touches.
+
+    A target without a log takes the batch as its first version, as it is.
+    """
+    # The batch is read three times below; keep it instead of recomputing
+    # its plan each time.
     batch = batch.persist()
     try:
         _merge(spark, target, batch, keys, partition_col, batch_id)

@@ -3,7 +3,7 @@
 The count is a stateful streaming aggregation without a watermark, so a
 late event still updates its (day, page) total. Each micro-batch hands its
 updated totals to ``foreachBatch``, which writes the touched dates as a new
-version of the target (see ``tessera.streaming.merge``). Totals (not
+version of the target (see ``tessera.sources.dated``). Totals (not
 increments) are merged, so a replayed batch writes the same values again.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tessera.functions import param_value
 from tessera.plans.staging import STAGE_PAGE_VIEWS_CTE, with_ctes
-from tessera.streaming.merge import merge_batch
+from tessera.sources.dated import merge_batch
 
 KEYS = ("date", "page_location")
 
@@ -43,7 +43,7 @@ def start_page_view_counts(
     """Start the counting stream over Parquet files landing in ``source_dir``.
 
     ``target`` is the folder of the counts table; read it with
-    ``tessera.streaming.merge.read_target``.
+    ``tessera.sources.dated.read_target``.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tessera.plans.staging import STAGE_VIDEO_DAILY_SQL, shape_video_daily
-from tessera.streaming.merge import merge_batch
+from tessera.sources.dated import merge_batch
 
 KEYS = ("video_id", "date")
 METRICS = (

@@ -12,18 +12,25 @@ from tessera.plans import jobs, loads
 from tessera.sources import RawTables, TableStore
 
 
-def test_upsert_rerun_changes_nothing(spark, sf001):
+def test_upsert_rerun_changes_nothing(spark, sf001, tmp_path):
+    from tessera.sources.dated import merge_batch, read_target
+
     raw = RawTables(spark, sf001)
-    store = TableStore(spark)
+    target = os.path.join(str(tmp_path), "vdm")
+    cols = raw.video_daily_metrics.columns
     stored, batch = loads.split_by_load(raw.video_daily_metrics, jobs.BATCH_LOAD_ID)
-    store.write(stored, "vdm")
-    first = store.publish(loads.merge_video_daily(store.read("vdm"), batch), "vdm")
-    second = loads.merge_video_daily(first, batch)
-    assert sorted(first.collect(), key=str) == sorted(second.collect(), key=str)
+    merge_batch(spark, target, stored, list(loads.VIDEO_KEYS), "date", 0)
+    merge_batch(spark, target, loads.latest_per_video_day(batch), list(loads.VIDEO_KEYS), "date", 1)
+    first = sorted(read_target(spark, target, cols).collect(), key=str)
+    merge_batch(spark, target, loads.latest_per_video_day(batch), list(loads.VIDEO_KEYS), "date", 2)
+    second = sorted(read_target(spark, target, cols).collect(), key=str)
+    assert first == second
     batch_keys = batch.select("date", "video_id").distinct()
     untouched = stored.join(batch_keys, ["date", "video_id"], "left_anti")
-    assert first.count() == untouched.count() + batch_keys.count()
-    assert len(store.versions("vdm")) == 2
+    assert len(first) == untouched.count() + batch_keys.count()
+    # The same result as a plain upsert of the whole table.
+    plain = sorted(loads.merge_video_daily(stored, batch).select(*cols).collect(), key=str)
+    assert first == plain
 
 
 def test_split_children_round_trip(spark, sf001):
@@ -103,7 +110,7 @@ def test_streams_equal_batch(spark, sf001):
 
 def test_streaming_restart_resumes(spark, sf001, tmp_path):
     from tessera.streaming import start_page_view_counts
-    from tessera.streaming.merge import read_target
+    from tessera.sources.dated import read_target
 
     raw = RawTables(spark, sf001)
     target, ckpt = os.path.join(str(tmp_path), "table"), os.path.join(str(tmp_path), "ckpt")
@@ -117,7 +124,7 @@ def test_streaming_restart_resumes(spark, sf001, tmp_path):
 def test_stream_merge_writes_only_touched_dates_and_removes_nothing(spark, tmp_path):
     import datetime as dt
 
-    from tessera.streaming.merge import merge_batch, read_target
+    from tessera.sources.dated import merge_batch, read_target
 
     target = os.path.join(str(tmp_path), "counts")
     cols = ["date", "page_location", "views"]
@@ -137,7 +144,7 @@ def test_stream_merge_writes_only_touched_dates_and_removes_nothing(spark, tmp_p
 
 def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
     from tessera.streaming import start_page_view_counts, start_video_daily_latest
-    from tessera.streaming.merge import read_target
+    from tessera.sources.dated import read_target
 
     raw = RawTables(spark, sf001)
     # Land the events as 6 files in random order, one micro-batch each.
