@@ -49,32 +49,43 @@ def merge_batch(
 
     A target without a log takes the batch as its first version, as it is.
     """
+    version = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    part_type = batch.schema[partition_col].dataType
+    if not _has_log(spark, target):
+        # First version: write the batch once, then list its dates from the
+        # written files (one column), instead of computing the batch twice.
+        path = f"{target}/{DATA}/version={version}"
+        batch.write.mode("errorifexists").parquet(path)
+        touched = [r[0] for r in spark.read.parquet(path).select(partition_col).distinct().collect()]
+        _commit(spark, target, touched, part_type, version)
+        return
     # The batch is read three times below; keep it instead of recomputing
     # its plan each time.
     batch = batch.persist()
     try:
-        _merge(spark, target, batch, keys, partition_col, batch_id)
+        _merge(spark, target, batch, keys, partition_col, version)
     finally:
         batch.unpersist()
 
 
-def _merge(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], partition_col: str, batch_id: int) -> None:
+def _commit(spark: SparkSession, target: str, touched: list, part_type, version: str) -> None:
+    log_schema = StructType([StructField("part", part_type), StructField("version", StringType())])
+    log = spark.createDataFrame([(d, version) for d in touched], log_schema)
+    log.coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")
+
+
+def _merge(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], partition_col: str, version: str) -> None:
     columns = batch.columns
-    # The dates of one micro-batch: a small, bounded list.
+    # The dates of one batch: a small, bounded list.
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if not touched:
         return
     part_type = batch.schema[partition_col].dataType
-    merged = batch
-    if _has_log(spark, target):
-        current = read_target(spark, target, columns, partition_col)
-        parts = spark.createDataFrame([(d,) for d in touched], StructType([StructField("_p", part_type)]))
-        in_touched = current.join(parts, current[partition_col].eqNullSafe(parts["_p"]), "left_semi")
-        b = batch.select(*[batch[k].alias(f"_k_{k}") for k in keys]).distinct()
-        cond = reduce(lambda x, y: x & y, [in_touched[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
-        merged = in_touched.join(b, cond, "left_anti").unionByName(batch.select(*columns))
-    version = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    current = read_target(spark, target, columns, partition_col)
+    parts = spark.createDataFrame([(d,) for d in touched], StructType([StructField("_p", part_type)]))
+    in_touched = current.join(parts, current[partition_col].eqNullSafe(parts["_p"]), "left_semi")
+    b = batch.select(*[batch[k].alias(f"_k_{k}") for k in keys]).distinct()
+    cond = reduce(lambda x, y: x & y, [in_touched[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
+    merged = in_touched.join(b, cond, "left_anti").unionByName(batch.select(*columns))
     merged.write.mode("errorifexists").parquet(f"{target}/{DATA}/version={version}")
-    log_schema = StructType([StructField("part", part_type), StructField("version", StringType())])
-    log = spark.createDataFrame([(d, version) for d in touched], log_schema)
-    log.coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")
+    _commit(spark, target, touched, part_type, version)
