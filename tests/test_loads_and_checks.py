@@ -171,3 +171,58 @@ def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
     staged = jobs.stage_video_daily(spark, sf001)
     got = read_target(spark, latest_target, staged.columns)
     assert sorted(got.collect(), key=str) == sorted(staged.collect(), key=str)
+
+
+def test_checks_find_planted_faults(spark):
+    from tessera.plans import quality
+
+    # Small tables with one planted fault per rule.
+    parent = spark.createDataFrame([("v1",), ("v2",), ("v2",)], "video_id string")
+    child = spark.createDataFrame(
+        [("v1", "exercise", 1), ("v9", "other", 2), (None, "bogus", 3), ("v1", None, 4)], "video_id string, kind string, n int"
+    )
+    tables = {"dim": parent, "fact": child}
+    rules = [
+        quality.Rule("not_null", "fact", "video_id"),
+        quality.Rule("unique", "dim", "video_id"),
+        quality.Rule("accepted_values", "fact", "kind", ("exercise", "other")),
+        quality.Rule("relationship", "fact", "video_id", parent="dim", parent_column="video_id", severity="warn"),
+        quality.Rule("not_null", "dim", "video_id"),
+    ]
+    stored = {}
+
+    def keep(rule, rows):
+        stored[rule.rule] = rows.count()
+
+    out = {r["rule"]: (r["failures"], r["status"]) for r in quality.run_checks(spark, tables, rules, keep, store_all=True).collect()}
+    assert out == {
+        "not_null:fact.video_id": (1, "fail"),
+        "unique:dim.video_id": (1, "fail"),
+        "accepted_values:fact.kind": (1, "fail"),
+        "relationship:fact.video_id": (1, "warn"),
+        "not_null:dim.video_id": (0, "pass"),
+    }
+    assert stored == {
+        "not_null:fact.video_id": 1,
+        "unique:dim.video_id": 2,
+        "accepted_values:fact.kind": 1,
+        "relationship:fact.video_id": 1,
+    }
+
+
+def test_row_level_plans_never_use_a_single_partition(spark, sf001):
+    from tessera.plans.models import Models
+
+    m = Models(spark, sf001)
+    for name in (
+        "web_sessions",
+        "assessment_conversion",
+        "assessment_takers",
+        "customer_profile",
+        "blog_post_traffic",
+        "video_quarterly_performance",
+        "revenue_ledger",
+        "unified_identity",
+    ):
+        plan = getattr(m, name)()._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan, name
