@@ -97,9 +97,15 @@ def flatten_payment_charges(charges: DataFrame) -> DataFrame:
     return flatten_records(charges)
 
 
+def utc_timestamps(df: DataFrame) -> DataFrame:
+    """Landed wall-clock timestamps (UTC, no zone) as ``timestamp`` columns."""
+    ntz = [f.name for f in df.schema.fields if f.dataType.simpleString() == "timestamp_ntz"]
+    return df.withColumns({c: F.col(c).cast("timestamp") for c in ntz}) if ntz else df
+
+
 def split_members(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, rejected) mailing-list records by a missing email key."""
-    return reject_missing_key(members, "email_address")
+    return reject_missing_key(utc_timestamps(members), "email_address")
 
 
 def reconcile_video_ids(metadata: DataFrame, playlists: DataFrame) -> DataFrame:
