@@ -26,7 +26,7 @@ def stage_page_views(raw: RawTables) -> DataFrame:
     """Page-view events with date, page URL, source and medium (repeats kept)."""
     ev = raw.web_events.where(F.col("event_name") == "page_view")
     return ev.select(
-        F.to_date("event_date", "yyyyMMdd").alias("date"),
+        F.try_to_date("event_date", "yyyyMMdd").alias("date"),
         param_value("event_params", "page_location").alias("page_location"),
         param_value("event_params", "medium").alias("medium"),
         param_value("event_params", "source").alias("source"),
@@ -371,7 +371,7 @@ QUALIFY row_number() OVER (
 """
 
 STAGE_PAGE_VIEWS_CTE = """
-SELECT strptime(event_date, '%Y%m%d')::DATE AS date,
+SELECT try_strptime(event_date, '%Y%m%d')::DATE AS date,
        list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page_location,
        list_filter(event_params, lambda p: p.key = 'medium')[1].value.string_value AS medium,
        list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value AS source

@@ -49,7 +49,7 @@ def web_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> Dat
 
 def approx_daily_visitors(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct visitors (HyperLogLog++) and exact page views per day."""
-    return events.groupBy(F.to_date("event_date", "yyyyMMdd").alias("date")).agg(
+    return events.groupBy(F.try_to_date("event_date", "yyyyMMdd").alias("date")).agg(
         F.approx_count_distinct("user_pseudo_id", rsd).alias("visitors"),
         F.count(F.when(F.col("event_name") == "page_view", 1)).alias("page_views"),
     )

@@ -25,7 +25,7 @@ def page_views(events: DataFrame) -> DataFrame:
     """Page-view rows with date and page URL (works on streams and tables)."""
     pv = events.where(F.col("event_name") == "page_view")
     return pv.select(
-        F.to_date("event_date", "yyyyMMdd").alias("date"),
+        F.try_to_date("event_date", "yyyyMMdd").alias("date"),
         param_value("event_params", "page_location").alias("page_location"),
     )
 

@@ -10,7 +10,7 @@ from tessera.plans.models import Models
 def test_approx_visitors_within_five_percent(spark, sf001):
     approx = {r["date"]: r for r in jobs.approx_daily_visitors(spark, sf001).collect()}
     ev = Models(spark, sf001).raw.web_events
-    exact = ev.groupBy(F.to_date("event_date", "yyyyMMdd").alias("date")).agg(
+    exact = ev.groupBy(F.try_to_date("event_date", "yyyyMMdd").alias("date")).agg(
         F.count_distinct("user_pseudo_id").alias("v"), F.count(F.when(F.col("event_name") == "page_view", 1)).alias("pv")
     )
     for r in exact.collect():
