@@ -2,11 +2,11 @@
 
 ``url contains '/' + slug`` (the slug read as a regular expression) is a
 theta join. For slugs that are plain text without ``/`` it is the same as:
-some path piece that follows a ``/`` starts with the slug. Each distinct URL
-is cut into its pieces and every prefix of every piece becomes a candidate
-key, which then meets the slugs in an ordinary equi-join. Only slugs that
-hold regular-expression characters or ``/`` fall back to a regex join, and
-that join sees distinct URLs only.
+some piece that follows a ``/`` starts with the slug. Each distinct path
+(and the rare query part holding a ``/``) is cut into its pieces, and the
+piece prefixes of the slug lengths become candidate keys that meet the slugs
+in an ordinary equi-join. Only slugs that hold regular-expression characters
+or ``/`` fall back to a regex join, which sees distinct URLs only.
 """
 
 from __future__ import annotations
@@ -22,41 +22,58 @@ def _plain(slug):
     return ~F.coalesce(slug.rlike(REGEX_SPECIAL), F.lit(False))
 
 
+def _prefix_pairs(texts: DataFrame, col: str, plain_posts: DataFrame, slug: str, lengths: list[int]) -> DataFrame:
+    """(text, post) pairs where a piece after a ``/`` in the text starts with the slug."""
+    distinct = texts.select(F.col(col).alias("_s")).where(F.col("_s").isNotNull()).distinct()
+    pieces = distinct.select("_s", F.explode(F.slice(F.split("_s", "/"), 2, 1 << 30)).alias("_piece"))
+    wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
+    prefixes = pieces.select(
+        "_s",
+        F.explode(
+            F.transform(
+                F.filter(wanted, lambda n: n <= F.length(F.col("_piece"))),
+                lambda n: F.substr(F.col("_piece"), F.lit(1), n),
+            )
+        ).alias("_cand"),
+    ).distinct()
+    return prefixes.join(plain_posts, prefixes["_cand"] == plain_posts[slug], "inner").drop("_cand")
+
+
 def match_slug_contains(urls: DataFrame, url: str, posts: DataFrame, slug: str) -> DataFrame:
     """Pairs (url row, post row) where ``url`` contains ``'/' + slug`` as a regex.
 
-    ``urls`` should already be reduced to distinct URLs (or URL groups with a
-    count): the output has one row per matching pair of input rows.
+    Rows of ``urls`` should be distinct (URL groups with a count, say); each
+    matching (row, post) pair is returned once. A plain slug holds no ``?``,
+    so candidates come from the part before the first ``?`` (distinct
+    paths, not distinct URLs with their tracking parameters) and from the
+    rare query parts that contain a ``/``.
     """
     plain_posts = posts.where(F.col(slug).isNotNull() & _plain(F.col(slug)))
     regex_posts = posts.where(F.col(slug).isNotNull() & ~_plain(F.col(slug)))
-
     # Prefix lengths worth trying: the distinct lengths of plain slugs. The
     # set is bounded by the longest slug, not by the number of posts.
     lengths = sorted(
         r[0] for r in plain_posts.select(F.length(slug).alias("n")).distinct().collect() if r[0] is not None
     )
-    distinct_urls = urls.select(F.col(url).alias("_u")).where(F.col("_u").isNotNull()).distinct()
-    pieces = distinct_urls.select("_u", F.explode(F.slice(F.split("_u", "/"), 2, 1 << 30)).alias("_piece"))
-    wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
-    prefixes = pieces.select(
-        "_u",
-        F.explode(
-            F.transform(
-                F.filter(wanted, lambda n: n <= F.length(F.col("_piece"))),
-                lambda n: F.substr(F.col("_piece"), F.lit(1), n),
-            )
-        ).alias("_cand"),
-    ).distinct()
-    plain_pairs = prefixes.join(plain_posts, prefixes["_cand"] == plain_posts[slug], "inner").drop("_cand")
-
-    pairs = plain_pairs
+    u = F.col(url)
+    q = F.instr(u, "?")
+    keyed = urls.withColumn("_head", F.when(q > 0, F.substr(u, F.lit(1), q - 1)).otherwise(u)).withColumn(
+        "_tail", F.when(q > 0, F.substr(u, q + 1, F.length(u)))
+    )
+    head_pairs = _prefix_pairs(keyed, "_head", plain_posts, slug, lengths)
+    tail_pairs = _prefix_pairs(keyed.where(F.col("_tail").contains("/")), "_tail", plain_posts, slug, lengths)
+    by_head = keyed.join(head_pairs, keyed["_head"] == head_pairs["_s"], "inner").drop("_s")
+    by_tail = keyed.join(tail_pairs, keyed["_tail"] == tail_pairs["_s"], "inner").drop("_s")
+    matched = by_head.unionByName(by_tail)
     # The regex join runs only when some slug really is a pattern; posts are
     # a dimension, so asking whether one exists reads one row at most.
     if regex_posts.limit(1).count() > 0:
+        distinct_urls = urls.select(F.col(url).alias("_u")).where(F.col("_u").isNotNull()).distinct()
         regex_pairs = distinct_urls.join(regex_posts, F.expr(f"_u RLIKE concat('/', `{slug}`)"), "inner")
-        pairs = pairs.unionByName(regex_pairs)
-    return urls.join(pairs, urls[url] == pairs["_u"], "inner").drop("_u")
+        by_regex = keyed.join(regex_pairs, keyed[url] == regex_pairs["_u"], "inner").drop("_u")
+        matched = matched.unionByName(by_regex)
+    # A post can match a row through its path and its query part: keep one.
+    return matched.dropDuplicates().drop("_head", "_tail")
 
 
 def url_path(url: str) -> F.Column:
@@ -68,8 +85,13 @@ def url_path(url: str) -> F.Column:
 
 
 def match_slug_segment(urls: DataFrame, url: str, posts: DataFrame, slug: str) -> DataFrame:
-    """Pairs where a ``/``-separated segment of the URL path equals the slug."""
-    distinct_urls = urls.select(F.col(url).alias("_u")).where(F.col("_u").isNotNull()).distinct()
-    segments = distinct_urls.select("_u", F.explode(F.array_distinct(F.split(url_path("_u"), "/"))).alias("_seg"))
+    """Pairs where a ``/``-separated segment of the URL path equals the slug.
+
+    Segments are found once per distinct path, so tracking parameters that
+    make URLs distinct add no work.
+    """
+    keyed = urls.withColumn("_path", url_path(url))
+    paths = keyed.select("_path").where(F.col("_path").isNotNull()).distinct()
+    segments = paths.select(F.col("_path").alias("_p"), F.explode(F.array_distinct(F.split("_path", "/"))).alias("_seg"))
     pairs = segments.join(posts, segments["_seg"] == posts[slug], "inner").drop("_seg")
-    return urls.join(pairs, urls[url] == pairs["_u"], "inner").drop("_u")
+    return keyed.join(pairs, keyed["_path"] == pairs["_p"], "inner").drop("_p", "_path")
