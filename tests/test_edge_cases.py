@@ -371,17 +371,17 @@ def test_slug_in_query_part_counts_once(spark):
     posts = spark.createDataFrame([(1, "post-1"), (2, "x")], "post_id long, slug string")
     urls = spark.createDataFrame(
         [
-            ("https://x.org/landing?ref=/post-1",),
-            ("https://x.org/post-1?next=/post-1",),
-            ("https://x.org/a?b/x-y",),
-            ("https://x.org/xyz?q=1",),
+            ("https://h.org/landing?ref=/post-1",),
+            ("https://h.org/post-1?next=/post-1",),
+            ("https://h.org/a?b/x-y",),
+            ("https://h.org/xyz?q=1",),
         ],
         "u string",
     )
     got = sorted((r["u"], r["post_id"]) for r in match_slug_contains(urls, "u", posts, "slug").collect())
     assert got == [
-        ("https://x.org/a?b/x-y", 2),
-        ("https://x.org/landing?ref=/post-1", 1),
-        ("https://x.org/post-1?next=/post-1", 1),
-        ("https://x.org/xyz?q=1", 2),
+        ("https://h.org/a?b/x-y", 2),
+        ("https://h.org/landing?ref=/post-1", 1),
+        ("https://h.org/post-1?next=/post-1", 1),
+        ("https://h.org/xyz?q=1", 2),
     ]
