@@ -89,3 +89,13 @@ def _merge(spark: SparkSession, target: str, batch: DataFrame, keys: list[str],
     merged = in_touched.join(b, cond, "left_anti").unionByName(batch.select(*columns))
     merged.write.mode("errorifexists").parquet(f"{target}/{DATA}/version={version}")
     _commit(spark, target, touched, part_type, version)
+
+
+def compact(spark: SparkSession, target: str, into: str, columns: list[str], partition_col: str = "date") -> None:
+    """Copy the current rows of ``target`` into a new table at ``into``.
+
+    The new table has a single version per date. The old table is left as
+    it is; switching readers over and retiring it is an operations step.
+    """
+    current = read_target(spark, target, columns, partition_col)
+    merge_batch(spark, into, current, [partition_col], partition_col, 0)

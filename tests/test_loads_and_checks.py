@@ -226,3 +226,18 @@ def test_row_level_plans_never_use_a_single_partition(spark, sf001):
     ):
         plan = getattr(m, name)()._jdf.queryExecution().executedPlan().toString()
         assert "SinglePartition" not in plan, name
+
+
+def test_compact_keeps_current_rows(spark, tmp_path):
+    import datetime as dt
+
+    from tessera.sources.dated import compact, merge_batch, read_target
+
+    target, into = os.path.join(str(tmp_path), "t"), os.path.join(str(tmp_path), "c")
+    cols = ["date", "k", "v"]
+    d1 = dt.date(2024, 1, 1)
+    merge_batch(spark, target, spark.createDataFrame([(d1, "a", 1), (d1, "b", 1)], "date date, k string, v int"), ["date", "k"], "date", 0)
+    merge_batch(spark, target, spark.createDataFrame([(d1, "a", 2)], "date date, k string, v int"), ["date", "k"], "date", 1)
+    compact(spark, target, into, cols)
+    assert sorted(read_target(spark, into, cols).collect()) == sorted(read_target(spark, target, cols).collect())
+    assert spark.read.parquet(os.path.join(into, "data")).select("version").distinct().count() == 1
