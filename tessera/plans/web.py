@@ -23,13 +23,16 @@ def web_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> Dat
         return (cur - prev) <= F.lit(gap_micros)
 
     # Exact repeats are found on a narrow projection: the parameter list is
-    # replaced by its SHA-256, so the shuffle does not carry long URLs.
+    # replaced by a 96-bit fingerprint (two independent hashes), so the
+    # shuffle does not carry long URLs. Two events would also need the same
+    # visitor, microsecond, name and date to be confused.
     rows = events.where(F.col("user_pseudo_id").isNotNull()).select(
         "user_pseudo_id",
         "event_timestamp",
         "event_name",
         "event_date",
-        F.sha2(F.to_json("event_params"), 256).alias("_params"),
+        F.xxhash64("event_params").alias("_params_a"),
+        F.hash("event_params").alias("_params_b"),
     )
     numbered = sessionize(
         rows,
