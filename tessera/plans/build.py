@@ -119,12 +119,3 @@ def load_video_feeds(
         for r in rows
     ]
     return spark.createDataFrame(out, "feed string, row_count bigint, status string, action string, location string")
-
-
-def summary_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count per table as one union of aggregates."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows") for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

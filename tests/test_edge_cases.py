@@ -385,3 +385,25 @@ def test_slug_in_query_part_counts_once(spark):
         ("https://h.org/post-1?next=/post-1", 1),
         ("https://h.org/xyz?q=1", 2),
     ]
+
+
+def test_union_tagged_keeps_duplicates(spark):
+    from tessera.operators import union_tagged
+
+    a = spark.createDataFrame([("e1",), ("e1",)], "id string")
+    b = spark.createDataFrame([("e2",)], "id string")
+    rows = sorted(union_tagged([(a, "show_a"), (b, "show_b")], "podcast").collect())
+    assert rows == [("e1", "show_a"), ("e1", "show_a"), ("e2", "show_b")]
+
+
+def test_channel_report_pages_decode_net_subscribers(spark, tmp_path):
+    from tessera.plans.ingest import ingest_channel_reports
+
+    # A made-up channel report page for the test.
+    pages = tmp_path / "channel"
+    pages.mkdir()
+    (pages / "p.json").write_text('{"rows": [["2024-01-01", 10, 120, 5, 2, 1.5, 30.0, 40.0, 1, 0, 2], ["bad", "x"]]}\n')
+    rows = {r["date"]: r for r in ingest_channel_reports(spark, str(pages), "1.0").collect()}
+    good = rows["2024-01-01"]
+    assert (good["views"], good["estimated_minutes_watched"], good["subscribers_net"]) == (10, 120, 3)
+    assert rows["bad"]["views"] is None and rows["bad"]["subscribers_net"] is None
