@@ -45,6 +45,29 @@ def blog_post_traffic_exact_slug(page_views: DataFrame, dim: DataFrame) -> DataF
     return _traffic(page_views, dim, match_slug_segment)
 
 
+def blog_post_sessions(visits: DataFrame, dim: DataFrame) -> DataFrame:
+    """Distinct visits per day, post and source/medium (URL contains ``/<slug>``).
+
+    A visit is a (visitor, analytics session id) pair; views without a
+    visitor or session id are not counted. Views are first reduced to one
+    row per (date, URL, source/medium, visit), then matched.
+    """
+    keyed = visits.where(
+        F.col("page_location").isNotNull() & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+    ).select(
+        "date",
+        "page_location",
+        joined_pair("source", "medium").alias("source_medium"),
+        "user_pseudo_id",
+        "ga_session_id",
+    ).distinct()
+    keyed = materialize(keyed)
+    matched = match_slug_contains(keyed, "page_location", dim.select("post_id", "slug"), "slug")
+    return matched.groupBy("date", "post_id", "slug", "source_medium").agg(
+        F.count_distinct("user_pseudo_id", "ga_session_id").alias("visits")
+    )
+
+
 CALENDAR_COLUMNS = ("content_id", "title", "published_at", "content_type", "platform", "podcast")
 
 
@@ -119,3 +142,20 @@ CONTENT_OUTPUT_BY_MONTH_SQL = with_ctes(
     "SELECT strftime(published_at, '%Y-%m') AS year_month, content_type, count(*) AS items FROM calendar "
     "WHERE published_at IS NOT NULL GROUP BY ALL",
 )
+
+BLOG_POST_SESSIONS_SQL = with_ctes(
+    {
+        "v": """SELECT try_strptime(event_date, '%Y%m%d')::DATE AS date,
+                       list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page_location,
+                       list_filter(event_params, lambda p: p.key = 'medium')[1].value.string_value AS medium,
+                       list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value AS source,
+                       user_pseudo_id,
+                       list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS ga_session_id
+                FROM web_events WHERE event_name = 'page_view'""",
+        "posts": STAGE_BLOG_POSTS_CTE,
+    },
+    "SELECT v.date, p.post_id, p.slug, v.source || ' / ' || v.medium AS source_medium, "
+    "count(DISTINCT (v.user_pseudo_id, v.ga_session_id)) AS visits "
+    "FROM v JOIN posts p ON regexp_matches(v.page_location, '/' || p.slug) "
+    "WHERE v.user_pseudo_id IS NOT NULL AND v.ga_session_id IS NOT NULL GROUP BY ALL",
+)

@@ -221,6 +221,11 @@ def blog_post_traffic_exact_slug(spark, raw_dir):
     return _report(spark, raw_dir, "blog_post_traffic_exact_slug")
 
 
+def blog_post_sessions(spark, raw_dir):
+    """Distinct visits (visitor and analytics session) per day, blog post and source/medium."""
+    return _report(spark, raw_dir, "blog_post_sessions")
+
+
 def content_output_by_month(spark, raw_dir):
     """Published items per month and content type."""
     return _report(spark, raw_dir, "content_output_by_month")

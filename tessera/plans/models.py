@@ -265,6 +265,10 @@ class Models:
     def blog_post_traffic(self):
         return content.blog_post_traffic(self.stage_page_views(), self.blog_post_dim())
 
+    @_memo
+    def blog_post_sessions(self):
+        return content.blog_post_sessions(staging.page_view_visits(self.raw), self.blog_post_dim())
+
     @_memo
     def blog_post_traffic_exact_slug(self):
         return content.blog_post_traffic_exact_slug(self.stage_page_views(), self.blog_post_dim())

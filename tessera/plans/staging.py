@@ -33,6 +33,19 @@ def stage_page_views(raw: RawTables) -> DataFrame:
     )
 
 
+def page_view_visits(raw: RawTables) -> DataFrame:
+    """Page views with the visitor and the analytics session they belong to."""
+    ev = raw.web_events.where(F.col("event_name") == "page_view")
+    return ev.select(
+        F.try_to_date("event_date", "yyyyMMdd").alias("date"),
+        param_value("event_params", "page_location").alias("page_location"),
+        param_value("event_params", "medium").alias("medium"),
+        param_value("event_params", "source").alias("source"),
+        F.col("user_pseudo_id"),
+        param_value("event_params", "ga_session_id", "int_value").alias("ga_session_id"),
+    )
+
+
 def stage_form_submissions(raw: RawTables) -> DataFrame:
     """Both assessment forms as one typed table; clarity scores parsed from the results URL."""
     f = raw.form_submissions

@@ -51,6 +51,7 @@ CASES = {
     "campaign_click_urls": (jobs.campaign_click_urls, audience.CAMPAIGN_CLICK_URLS_SQL),
     "subscriber_engagement": (jobs.subscriber_engagement, audience.SUBSCRIBER_ENGAGEMENT_SQL),
     "shop_product_sales_by_month": (jobs.shop_product_sales_by_month, revenue.SHOP_PRODUCT_SALES_BY_MONTH_SQL),
+    "blog_post_sessions": (jobs.blog_post_sessions, content.BLOG_POST_SESSIONS_SQL),
     "web_sessions": (jobs.web_sessions, web.WEB_SESSIONS_SQL),
     "video_refresh_window": (jobs.video_refresh_window, loads.VIDEO_REFRESH_WINDOW_SQL),
     "video_backfill_chunks": (jobs.video_backfill_chunks, loads.VIDEO_BACKFILL_CHUNKS_SQL),
