@@ -43,3 +43,20 @@ def test_forecast_matches_numpy(spark, sf001):
         assert len(f) == 6
         t_next = int(t.max()) + 1
         assert np.isclose(f.iloc[0].forecast_watch_hours, max(0.0, intercept + slope * t_next), rtol=1e-6, atol=1e-6)
+
+
+def test_approx_decay_bands_are_near_rank_values(spark, data_root):
+    m = Models(spark, f"{data_root}/sf0.1")
+    approx = {r["quarter_number"]: r for r in m.approx_decay_percentiles().collect()}
+    exact = {r["quarter_number"]: r for r in m.exercise_decay_curve().collect()}
+    assert set(approx) == set(exact) and approx
+    cum = video.decay_inputs(m.video_quarterly_performance(), m.video_dim()).toPandas()
+    for q, row in approx.items():
+        values = sorted(cum[cum.quarter_number == q].cumulative_wh)
+        n = len(values)
+        assert row["n_videos"] == exact[q]["n_videos"] == n
+        for p, col in ((0.25, "p25_cumulative_wh"), (0.5, "p50_cumulative_wh"), (0.75, "p75_cumulative_wh")):
+            target = p * (n - 1) + 1
+            ranks = [i + 1 for i, v in enumerate(values) if np.isclose(v, row[col])]
+            # Within 1% of n_videos, plus one rank, of the exact 1-based position.
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1
