@@ -35,7 +35,12 @@ def read_target(spark: SparkSession, target: str, columns: list[str], partition_
     """Current rows of the target: for each date, those of its latest version."""
     log = spark.read.parquet(f"{target}/{LOG}")
     latest = log.groupBy("part").agg(F.max("version").alias("version"))
-    data = spark.read.parquet(f"{target}/{DATA}")
+    # Read only versions that are still current for some date; superseded
+    # versions are skipped without being listed or scanned. The list is as
+    # long as the number of merges since the last compaction.
+    live = sorted(r[0] for r in latest.select("version").distinct().collect())
+    base = f"{target}/{DATA}"
+    data = spark.read.option("basePath", base).parquet(*[f"{base}/version={v}" for v in live])
     current = data.join(
         latest, data[partition_col].eqNullSafe(latest["part"]) & (data["version"] == latest["version"]), "left_semi"
     )
