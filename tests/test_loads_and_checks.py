@@ -241,3 +241,15 @@ def test_compact_keeps_current_rows(spark, tmp_path):
     compact(spark, target, into, cols)
     assert sorted(read_target(spark, into, cols).collect()) == sorted(read_target(spark, target, cols).collect())
     assert spark.read.parquet(os.path.join(into, "data")).select("version").distinct().count() == 1
+
+
+def test_full_build_writes_every_mart(spark, sf001):
+    from tessera.plans import build
+
+    report = {r["name"]: r for r in jobs.full_model_build(spark, sf001).collect()}
+    assert set(build.STAGING_VIEWS) | set(build.MART_ORDER) == set(report)
+    for name in build.MART_ORDER:
+        row = report[name]
+        assert row["kind"] == "table" and row["location"]
+        assert spark.read.parquet(row["location"]).count() == row["rows"]
+    assert report["revenue_ledger"]["rows"] > 0 and report["assessment_conversion"]["rows"] > 0
