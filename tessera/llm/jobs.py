@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, line_spread, near_duplicates, packing, quality_rules, web_archive
+from tessera.llm import decontamination, line_spread, near_duplicates, packing, quality_rules, repeated_bytes, repeated_passages, web_archive
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -21,6 +21,18 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decontamination.benchmark_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
 
 
+def remove_repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    cut = repeated_bytes.remove_repeated_bytes(_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one holds."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
 def remove_spread_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents freed of lines that recur on ten sites or more."""
     return line_spread.remove_spread_lines(_table(spark, sf_dir, "documents"))
