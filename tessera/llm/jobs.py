@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, line_spread, near_duplicates, packing, quality_rules, repeated_bytes, repeated_passages, web_archive
+from tessera.llm import decontamination, language_model, line_spread, near_duplicates, packing, quality_rules, repeated_bytes, repeated_passages, web_archive
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -38,6 +38,11 @@ def remove_spread_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return line_spread.remove_spread_lines(_table(spark, sf_dir, "documents"))
 
 
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document by word counts and by a recurrent language model."""
+    return language_model.score_documents(_table(spark, sf_dir, "documents"))
+
+
 def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Text statistics of every document, and whether it is kept."""
     return quality_rules.judge_documents(_table(spark, sf_dir, "documents"))
