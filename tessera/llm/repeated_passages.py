@@ -12,38 +12,43 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tessera.llm.repeats import Unit, covered, repeated_spans
+from tessera.llm.repeats import Unit, covered, with_spans
 from tessera.llm.text import blocks, flat, span_codes, word_spans
 
 RESULT = "doc_id long, n_words long, n_removed long, kept string"
 GROUP = 1 << 15
 
 
-def _split(keys: np.ndarray, suffixes: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    cuts = np.flatnonzero(np.diff(keys[order].view(np.int64)) != 0) + 1
-    return np.split(suffixes[order], cuts)
+def prefix_groups(items: np.ndarray, starts: np.ndarray, depth: int, size: int = GROUP) -> Iterator[np.ndarray]:
+    """Indexes of the suffixes, parted by prefix into groups of about ``size``.
 
-
-def prefix_groups(items: np.ndarray, starts: np.ndarray, depth: int, size: int = GROUP) -> Iterator[tuple[int, np.ndarray]]:
-    """Indexes of the suffixes by shared prefix, with its length: one word more wherever a group exceeds ``size``."""
-    waiting = [(0, np.arange(len(starts)))]
+    A prefix grows by one word wherever more suffixes than that share it; rare prefixes go together.
+    """
+    waiting, bundle, held = [(0, np.arange(len(starts)))], [], 0
     while waiting:
         length, some = waiting.pop()
-        if len(some) <= size or length == depth:
-            yield length, some
-        else:
-            waiting += [(length + 1, x) for x in _split(items[starts[some] + length], some)]
+        if len(some) > size and length < depth:
+            words = items[starts[some] + length]
+            order = np.argsort(words, kind="stable")
+            cuts = np.flatnonzero(words[order][1:] != words[order][:-1]) + 1
+            waiting += [(length + 1, x) for x in np.split(some[order], cuts)]
+            continue
+        bundle.append(some)
+        held += len(some)
+        if held >= size:
+            yield np.concatenate(bundle)
+            bundle, held = [], 0
+    if held:
+        yield np.concatenate(bundle)
 
 
 def deep_nodes(unit: Unit, items: np.ndarray, first: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Number the windows that begin at ``starts`` by the node of the suffix tree, as deep as a window, that they lie below."""
     node = np.arange(len(starts))  # a suffix without company is a leaf of its own
-    for length, some in prefix_groups(items, starts, unit.window):
+    for some in prefix_groups(items, starts, unit.window):
         below = np.zeros(len(some), np.int64)
-        step = 4
+        length, step = 0, 4
         while length < unit.window and len(some):
             until = min(length + step, unit.window)
             words = span_codes(items, starts[some] + length, starts[some] + until)
@@ -83,6 +88,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, gram: int = 8, c
     A null text has no words. Rows with a null doc_id are kept whole and make nothing else a
     repeat; rows that share a doc_id count as one document. Other columns are ignored.
     """
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    spans = repeated_spans(docs, Unit(True, window, gram, False), deep_nodes, crowd).withColumnRenamed("doc_id", "doc")
-    return docs.join(spans, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "spans").mapInArrow(_cut, RESULT)
+    return with_spans(docs, Unit(True, window, gram, False), deep_nodes, crowd).mapInArrow(_cut, RESULT)
