@@ -11,9 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tessera.llm.repeats import Unit, covered, repeated_spans
+from tessera.llm.repeats import Unit, covered, with_spans
 from tessera.llm.suffix_array import equal_ahead, suffix_array
 from tessera.llm.text import blocks, flat
 
@@ -67,6 +66,4 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, gram: int = 24, cr
     A null text is empty. Rows with a null doc_id are kept whole and
     make nothing else a repeat; rows that share a doc_id count as one document. Other columns are ignored.
     """
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
-    spans = repeated_spans(docs, Unit(False, window, gram, True), equal_windows, crowd).withColumnRenamed("doc_id", "doc")
-    return docs.join(spans, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "spans").mapInArrow(_cut, RESULT)
+    return with_spans(docs, Unit(False, window, gram, True), equal_windows, crowd).mapInArrow(_cut, RESULT)

@@ -261,6 +261,19 @@ def repeated_spans(docs: DataFrame, unit: Unit, solver: Solver, crowd: int = 200
     return repeats.union(solved).groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
 
 
+def with_spans(docs: DataFrame, unit: Unit, solver: Solver, crowd: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``spans`` (null: none) of all documents.
+
+    Texts are joined twice, with what is to be looked up in them and with the outcome. Both
+    joins take the same rows and columns, so Spark shuffles the texts once.
+    """
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
+    whole = "doc_id is not null and text is not null"
+    spans = repeated_spans(docs, unit, solver, crowd).withColumnRenamed("doc_id", "doc")
+    cut = docs.where(whole).join(spans, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "spans")
+    return cut.union(docs.where(f"not ({whole})").select("doc_id", "text", F.lit(None).cast(cut.schema["spans"].dataType)))
+
+
 def covered(spans: pa.Array, first: np.ndarray) -> np.ndarray:
     """For items of several rows, laid end to end from ``first``: whether a span of their row covers them."""
     counts = np.nan_to_num(spans.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
