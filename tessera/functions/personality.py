@@ -28,7 +28,7 @@ FUNCTION_LABELS = {
     "Te": "Commander",
 }
 
-VALID_CODE = r"^[IE][NS][TF][JP]$"
+VALID_CODE = r"^[IE][NS][TF][JP]\z"
 
 PROFILE_COLUMNS = (
     "dominant_function",

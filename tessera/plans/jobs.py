@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_RULES
-from tessera.plans import build, export, freshness, loads, quality
+from tessera.plans import build, export, freshness, loads, quality, staging, video
 from tessera.plans.models import Models
 from tessera.sources import RawTables, TableStore
 from tessera.streaming import start_page_view_counts, start_video_daily_latest
@@ -468,6 +468,16 @@ def full_model_build(spark, raw_dir):
     return build.full_model_build(Models(spark, raw_dir))
 
 
+def stage_channel_daily(spark, raw_dir):
+    """Latest loaded channel-level metrics per day, with net subscribers."""
+    return staging.stage_channel_daily(RawTables(spark, raw_dir).table("channel_daily_metrics"))
+
+
+def channel_daily(spark, raw_dir):
+    """Write the channel-level daily metrics."""
+    return TableStore(spark).publish(video.channel_daily(stage_channel_daily(spark, raw_dir)), "channel_daily")
+
+
 # Streams, run to completion over what has landed.
 def _stream_dir(store: TableStore, name: str) -> str:
     return f"{store.root}/_streams/{name}"
@@ -477,9 +487,8 @@ def stream_page_view_counts(spark, raw_dir):
     """Run the page-view counting stream over what has landed; return the counts."""
     raw = RawTables(spark, raw_dir)
     base = _stream_dir(TableStore(spark), "page_view_counts")
-    q = start_page_view_counts(
-        spark, raw.root, raw.web_events.schema, f"{base}/table", f"{base}/checkpoint", file_glob="web_events.parquet"
-    )
+    folder, pattern = raw.stream_source("web_events")
+    q = start_page_view_counts(spark, folder, raw.web_events.schema, f"{base}/table", f"{base}/checkpoint", file_glob=pattern)
     q.awaitTermination()
     return read_target(spark, f"{base}/table", ["date", "page_location", "views"], "date")
 
@@ -488,13 +497,14 @@ def stream_video_daily_latest(spark, raw_dir):
     """Run the latest-load video stream over what has landed; return the table."""
     raw = RawTables(spark, raw_dir)
     base = _stream_dir(TableStore(spark), "video_daily_latest")
+    folder, pattern = raw.stream_source("video_daily_metrics")
     q = start_video_daily_latest(
         spark,
-        raw.root,
+        folder,
         raw.video_daily_metrics.schema,
         f"{base}/table",
         f"{base}/checkpoint",
-        file_glob="video_daily_metrics.parquet",
+        file_glob=pattern,
     )
     q.awaitTermination()
     return read_target(spark, f"{base}/table", list(VIDEO_DAILY_COLUMNS), "date")

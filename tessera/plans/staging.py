@@ -437,3 +437,13 @@ STAGE_EMAIL_ACTIVITY_SQL = STAGE_EMAIL_ACTIVITY_CTE
 STAGE_EMAIL_CAMPAIGNS_SQL = STAGE_EMAIL_CAMPAIGNS_CTE
 STAGE_PODCAST_EPISODES_SQL = STAGE_PODCAST_EPISODES_CTE
 STAGE_VIDEO_PLAYLISTS_SQL = "SELECT video_id, playlist_id, playlist_title FROM video_playlists"
+
+STAGE_CHANNEL_DAILY_SQL = """
+SELECT CAST(date AS DATE) AS date, coalesce(views, 0) AS views, coalesce(estimated_minutes_watched, 0) / 60.0::DOUBLE AS watch_hours,
+       coalesce(subscribers_gained, 0) AS subscribers_gained, coalesce(subscribers_lost, 0) AS subscribers_lost,
+       coalesce(subscribers_gained, 0) - coalesce(subscribers_lost, 0) AS subscribers_net,
+       coalesce(estimated_revenue, 0)::DOUBLE AS estimated_revenue,
+       coalesce(likes, 0) AS likes, coalesce(comments, 0) AS comments, coalesce(shares, 0) AS shares
+FROM channel_daily_metrics
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY _dlt_load_id DESC, _dlt_id DESC) = 1
+"""

@@ -12,9 +12,11 @@ writes the same values again.
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,7 +28,9 @@ DATA = "data"
 def _has_log(spark: SparkSession, target: str) -> bool:
     try:
         spark.read.parquet(f"{target}/{LOG}").schema
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # an unreadable table isn't a new one
         return False
     return True
 
@@ -53,8 +57,9 @@ def merge_batch(
     """Replace the batch's keys (NULLs compare equal) in the dates it touches.
 
     A target without a log takes the batch as its first version, as it is.
+    Versions sort by the time of their merge, so the last merge wins whatever its ``batch_id``.
     """
-    version = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    version = f"c{time.time_ns():020d}-{batch_id}-{uuid.uuid4().hex[:8]}"
     part_type = batch.schema[partition_col].dataType
     if not _has_log(spark, target):
         # First version: write the batch once, then list its dates from the
@@ -74,6 +79,8 @@ def merge_batch(
 
 
 def _commit(spark: SparkSession, target: str, touched: list, part_type, version: str) -> None:
+    if not touched:
+        return  # an empty first batch leaves the table new
     log_schema = StructType([StructField("part", part_type), StructField("version", StringType())])
     log = spark.createDataFrame([(d, version) for d in touched], log_schema)
     log.coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")

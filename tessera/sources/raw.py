@@ -32,6 +32,8 @@ class RawTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Wall-clock texts in the raw tables are UTC, whatever zone the session began with.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -39,6 +41,14 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def stream_source(self, name: str) -> tuple[str, str]:
+        """Folder and file pattern of a table for a stream, be it a file or a folder of parts."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.getFileStatus(path).isDirectory():
+            return self.path(name), "*.parquet"
+        return self.root, f"{name}.parquet"
+
     def shards(self, pattern: str) -> DataFrame:
         """All shards matching ``<root>/<pattern>`` as one table.
 
