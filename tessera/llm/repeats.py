@@ -265,9 +265,11 @@ def with_spans(docs: DataFrame, unit: Unit, solver: Solver, crowd: int) -> DataF
     """``doc_id``, ``text`` and ``spans`` (null: none) of all documents.
 
     Texts are joined twice, with what is to be looked up in them and with the outcome. Both
-    joins take the same rows and columns, so Spark shuffles the texts once.
+    joins take the same rows and columns, so Spark shuffles the texts once. A cast that
+    changes nothing would make the two sides differ.
     """
-    docs = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text")
+    kinds = dict(docs.dtypes)
+    docs = docs.select(*[c if kinds[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in (("doc_id", "bigint"), ("text", "string"))])
     whole = "doc_id is not null and text is not null"
     spans = repeated_spans(docs, unit, solver, crowd).withColumnRenamed("doc_id", "doc")
     cut = docs.where(whole).join(spans, F.col("doc_id") == F.col("doc"), "left").select("doc_id", "text", "spans")
