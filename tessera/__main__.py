@@ -10,6 +10,7 @@ import argparse
 import inspect
 
 from tessera.plans import jobs
+from tessera.session import STORE_CONF
 
 
 def _jobs() -> dict:
@@ -26,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("raw_dir", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--store", help="folder of tables that later runs continue; by default a run begins with none")
     args = parser.parse_args(argv)
     available = _jobs()
     if args.list or not args.job:
@@ -38,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
+    if args.store:
+        spark.conf.set(STORE_CONF, args.store)
     result = available[args.job](spark, args.raw_dir)
     result.show(args.show, truncate=80)
     print(f"{result.count()} rows")

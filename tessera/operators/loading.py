@@ -53,9 +53,12 @@ def refresh_window(
 
 
 def in_window(date_text: Column, start: dt.date, end: dt.date) -> Column:
-    """Rows whose text date lies in ``[start, end]``; unreadable dates drop."""
+    """Rows whose text date lies in ``[start, end]``; unreadable dates drop.
+
+    The texts are also compared as they are, which lets a Parquet scan skip other dates.
+    """
     d = F.try_to_date(date_text, "yyyy-MM-dd")
-    return d.isNotNull() & d.between(F.lit(start), F.lit(end))
+    return date_text.between(start.isoformat(), end.isoformat()) & d.isNotNull() & d.between(F.lit(start), F.lit(end))
 
 
 def date_chunks(entities: DataFrame, key: str, start: str, end: Column, days: int = 366) -> DataFrame:

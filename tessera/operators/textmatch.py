@@ -22,6 +22,18 @@ def _plain(slug):
     return ~F.coalesce(slug.rlike(REGEX_SPECIAL), F.lit(False))
 
 
+def has_patterns(posts: DataFrame, slug: str) -> bool:
+    """Whether some slug is more than plain text."""
+    return posts.where(F.col(slug).isNotNull() & ~_plain(F.col(slug))).limit(1).count() > 0
+
+
+def without_query(url: str) -> F.Column:
+    """The URL up to its first ``?``, or all of it if a ``/`` follows: as much as a plain slug can match."""
+    u, q = F.col(url), F.instr(url, "?")
+    rest = F.substr(u, q + 1, F.length(u))
+    return F.when((q > 0) & ~rest.contains("/"), F.substr(u, F.lit(1), q - 1)).otherwise(u)
+
+
 def _prefix_pairs(texts: DataFrame, col: str, plain_posts: DataFrame, slug: str, lengths: list[int]) -> DataFrame:
     """(text, post) pairs where a piece after a ``/`` in the text starts with the slug."""
     distinct = texts.select(F.col(col).alias("_s")).where(F.col("_s").isNotNull()).distinct()
@@ -67,7 +79,7 @@ def match_slug_contains(urls: DataFrame, url: str, posts: DataFrame, slug: str)
     matched = by_head.unionByName(by_tail)
     # The regex join runs only when some slug really is a pattern; posts are
     # a dimension, so asking whether one exists reads one row at most.
-    if regex_posts.limit(1).count() > 0:
+    if has_patterns(posts, slug):
         distinct_urls = urls.select(F.col(url).alias("_u")).where(F.col("_u").isNotNull()).distinct()
         regex_pairs = distinct_urls.join(regex_posts, F.expr(f"_u RLIKE concat('/', `{slug}`)"), "inner")
         by_regex = keyed.join(regex_pairs, keyed[url] == regex_pairs["_u"], "inner").drop("_u")

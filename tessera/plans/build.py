@@ -26,13 +26,14 @@ STAGING_VIEWS = (
     "stage_shop_order_lines",
     "stage_blog_posts",
     "stage_video_daily",
+    "stage_channel_daily",
 )
 
 # Marts in dependency order: each inner tuple reads only staging tables and
 # marts of earlier tuples, so its marts can be written at the same time.
 # Later marts read the written tables rather than recomputing them.
 MART_LEVELS = (
-    ("video_dim", "blog_post_dim", "campaign_dim", "revenue_ledger", "customer_profile"),
+    ("video_dim", "blog_post_dim", "campaign_dim", "revenue_ledger", "customer_profile", "channel_daily"),
     (
         "assessment_takers",
         "assessment_conversion",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import joined_pair, year_month
 from tessera.operators import match_slug_contains, match_slug_segment
+from tessera.operators.textmatch import has_patterns, without_query
 from tessera.session import materialize
 from tessera.plans.video import VIDEO_DIM_CTES
 from tessera.plans.staging import STAGE_BLOG_POSTS_CTE, STAGE_PAGE_VIEWS_CTE, STAGE_PODCAST_EPISODES_CTE, with_ctes
@@ -17,12 +18,18 @@ def blog_post_dim(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "slug", "title", "published_at", "modified_at", "url")
 
 
+def _matched_url(dim: DataFrame, whole_segments: bool = False):
+    # Tracking parameters make URLs unique. Only a slug that is a pattern can match them.
+    url = F.col("page_location") if not whole_segments and has_patterns(dim, "slug") else without_query("page_location")
+    return url.alias("page_location")
+
+
 def _traffic(page_views: DataFrame, dim: DataFrame, matcher) -> DataFrame:
     # Count views per (date, URL, source/medium) first: URLs repeat heavily,
     # so the match runs on far fewer rows, and a hot post arrives as a few
     # pre-counted groups rather than as every single view.
     grouped = page_views.where(F.col("page_location").isNotNull()).groupBy(
-        "date", "page_location", joined_pair("source", "medium").alias("source_medium")
+        "date", _matched_url(dim, matcher is match_slug_segment), joined_pair("source", "medium").alias("source_medium")
     ).agg(F.count(F.lit(1)).alias("_views"))
     # The URL groups feed both the match and the join back to their counts:
     # compute them once, so the event table is scanned once.
@@ -56,7 +63,7 @@ def blog_post_sessions(visits: DataFrame, dim: DataFrame) -> DataFrame:
         F.col("page_location").isNotNull() & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
     ).select(
         "date",
-        "page_location",
+        _matched_url(dim),
         joined_pair("source", "medium").alias("source_medium"),
         "user_pseudo_id",
         "ga_session_id",

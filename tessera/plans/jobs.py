@@ -8,12 +8,13 @@ and return the written table; read-only reports return their DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_RULES
-from tessera.plans import build, export, freshness, loads, quality, staging, video
+from tessera.plans import build, export, freshness, loads, quality
 from tessera.plans.models import Models
 from tessera.sources import RawTables, TableStore
 from tessera.streaming import start_page_view_counts, start_video_daily_latest
@@ -36,7 +37,8 @@ VIDEO_DAILY_COLUMNS = (
 # Load id that separates the stored video table from the newest batch when
 # a merge is rehearsed on one landed table.
 BATCH_LOAD_ID = "1750000000"
-EXPORT_FACTOR = 0.73
+# Environment variable with the secret factor of masked amounts.
+EXPORT_FACTOR = "TESSERA_EXPORT_FACTOR"
 
 
 def _published(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
@@ -324,12 +326,7 @@ def mart_checks(spark, raw_dir):
     def keep(rule, rows):
         store.write(rows, "check_failures__" + rule.rule.replace(":", "__").replace(".", "_"))
 
-    rules = [
-        r
-        for r in quality.mart_rules(DEFAULT_RULES.ledger_platforms)
-        if r.table in built and (r.parent is None or r.parent in built)
-    ]
-    return quality.run_checks(spark, built, rules, keep)
+    return quality.run_checks(spark, built, quality.mart_rules(DEFAULT_RULES.ledger_platforms), keep)
 
 
 def freshness_report(spark, raw_dir):
@@ -338,40 +335,42 @@ def freshness_report(spark, raw_dir):
 
 
 # Masked exports.
-def _export_target(m: Models, name: str) -> str:
-    return f"{m.store.root}/export/{name}"
+def _factor(given: float | None) -> float:
+    """The factor that masks amounts: as given, else from the environment. There is no default to divide out."""
+    if given is None and EXPORT_FACTOR not in os.environ:
+        raise ValueError(f"a masked export needs a factor, as an argument or in {EXPORT_FACTOR}")
+    return float(os.environ[EXPORT_FACTOR]) if given is None else given
 
 
-def _overwrite(m: Models, df: DataFrame, name: str) -> DataFrame:
-    path = _export_target(m, name)
-    df.write.mode("overwrite").parquet(path)
-    return m.spark.read.parquet(path)
+def _replace_export(m: Models, df: DataFrame, name: str) -> DataFrame:
+    return m.store.publish(df, f"export/{name}")
 
 
-def masked_revenue_export(spark, raw_dir, factor: float = EXPORT_FACTOR):
+def masked_revenue_export(spark, raw_dir, factor: float | None = None):
     """Overwrite the shared copy of the ledger with pseudonymised emails and scaled amounts."""
     m = Models(spark, raw_dir)
-    return _overwrite(m, export.masked_revenue(m.revenue_ledger(), factor), "revenue_ledger")
+    return _replace_export(m, export.masked_revenue(m.revenue_ledger(), _factor(factor)), "revenue_ledger")
 
 
-def masked_customer_export(spark, raw_dir, factor: float = EXPORT_FACTOR):
+def masked_customer_export(spark, raw_dir, factor: float | None = None):
     """Overwrite the shared copy of the customer profile with pseudonymised emails and scaled spend."""
     m = Models(spark, raw_dir)
-    return _overwrite(m, export.masked_customers(m.customer_profile(), factor), "customer_profile")
+    return _replace_export(m, export.masked_customers(m.customer_profile(), _factor(factor)), "customer_profile")
 
 
 def masked_takers_export(spark, raw_dir):
     """Overwrite the shared copy of assessment takers with pseudonymised emails."""
     m = Models(spark, raw_dir)
-    return _overwrite(m, export.masked_takers(m.assessment_takers()), "assessment_takers")
+    return _replace_export(m, export.masked_takers(m.assessment_takers()), "assessment_takers")
 
 
-def masked_export_all(spark, raw_dir, factor: float = EXPORT_FACTOR):
+def masked_export_all(spark, raw_dir, factor: float | None = None):
     """Publish the masked copy: three masked marts and six unchanged ones, with an outcome per table."""
+    factor = _factor(factor)
     m = Models(spark, raw_dir)
 
     def write(df: DataFrame, name: str) -> int:
-        return _overwrite(m, df, name).count()
+        return _replace_export(m, df, name).count()
 
     # Marts read by several exports are written once first.
     for shared in ("revenue_ledger", "video_dim", "blog_post_dim"):
@@ -411,13 +410,15 @@ def video_backfill_chunks(spark, raw_dir, end_date: dt.date = dt.date(2025, 12,
 
 
 def feed_nonempty_guard(spark, raw_dir):
-    """Rows per latest feed batch; an empty feed fails the load."""
+    """Store and return the rows per latest feed batch; an empty feed stops the job with an error."""
     raw = RawTables(spark, raw_dir)
     feeds = {
         "video_daily": loads.latest_batch(raw.video_daily_metrics),
         "video_metadata": loads.latest_batch(raw.video_metadata),
     }
-    return loads.feed_counts(feeds)
+    report = TableStore(spark).publish(loads.feed_counts(feeds), "feed_counts")
+    loads.enforce_nonempty(report.collect())
+    return report
 
 
 def load_video_feeds(spark, raw_dir, as_of: dt.date = DEFAULT_RULES.as_of, mode: str = "full"):
@@ -470,12 +471,12 @@ def full_model_build(spark, raw_dir):
 
 def stage_channel_daily(spark, raw_dir):
     """Latest loaded channel-level metrics per day, with net subscribers."""
-    return staging.stage_channel_daily(RawTables(spark, raw_dir).table("channel_daily_metrics"))
+    return _report(spark, raw_dir, "stage_channel_daily")
 
 
 def channel_daily(spark, raw_dir):
     """Write the channel-level daily metrics."""
-    return TableStore(spark).publish(video.channel_daily(stage_channel_daily(spark, raw_dir)), "channel_daily")
+    return _published(spark, raw_dir, "channel_daily")
 
 
 # Streams, run to completion over what has landed.

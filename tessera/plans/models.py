@@ -122,7 +122,15 @@ class Models:
     def stage_video_daily(self):
         return staging.stage_video_daily(self.raw)
 
+    @_memo
+    def stage_channel_daily(self):
+        return staging.stage_channel_daily(self.raw.table("channel_daily_metrics"))
+
     # Marts
+    @_memo
+    def channel_daily(self):
+        return video.channel_daily(self.stage_channel_daily())
+
     @_memo
     def video_dim(self):
         return video.video_dim(self.stage_video_metadata(), self.stage_video_playlists(), self.rules)

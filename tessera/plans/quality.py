@@ -120,7 +120,11 @@ def run_checks(
     Status is ``pass`` with no failures, else ``warn`` for warning rules and
     ``fail`` otherwise. The counts are one small result (a row per rule),
     collected so that failing rows are written only for rules that failed.
+    A rule on a table that isn't given is an error, not a pass.
     """
+    absent = {t for r in rules for t in (r.table, r.parent) if t and t not in tables}
+    if absent:
+        raise ValueError(f"rules name tables that were not built: {', '.join(sorted(absent))}")
     counts = failure_counts(tables, rules).collect()
     severity = {r.rule: r.severity for r in rules}
     rows = []

@@ -13,9 +13,9 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 def web_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Sessions per visitor with an inactivity gap; exact repeated rows count once.
 
-    Sessionisation is bucketed by day so a crawler holding a large share of
+    Sessionisation is bucketed by hour so a crawler holding a large share of
     events is spread over many tasks; repeats are removed inside the same
-    (visitor, day) partitioning; the per-session totals are partial
+    (visitor, hour) partitioning; the per-session totals are partial
     aggregates.
     """
     def continues(prev, cur):
@@ -33,13 +33,14 @@ def web_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> Dat
         "event_date",
         F.xxhash64("event_params").alias("_params_a"),
         F.hash("event_params").alias("_params_b"),
+        F.size("event_params").alias("_params"),  # hashes take no list for an empty one
     )
     numbered = sessionize(
         rows,
         ["user_pseudo_id"],
         "event_timestamp",
         continues,
-        bucket=lambda t: (t / F.lit(86_400_000_000)).cast("long"),
+        bucket=lambda t: (t / F.lit(3_600_000_000)).cast("long"),
         distinct_rows=True,
     )
     return numbered.groupBy("user_pseudo_id", "session_number").agg(

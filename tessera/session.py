@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 TABLES_CONF = "tessera.tables.dir"
+#: Folder of tables that outlive a run; unset, every run begins with none.
+STORE_CONF = "tessera.store.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -16,35 +16,41 @@ import time
 import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tessera.sources.store import read_log
+
 LOG = "_log"
 DATA = "data"
 
 
-def _has_log(spark: SparkSession, target: str) -> bool:
-    try:
-        spark.read.parquet(f"{target}/{LOG}").schema
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise  # an unreadable table isn't a new one
-        return False
-    return True
+def _among(column: str, dates: list) -> Column:
+    """Whether a column holds one of the dates, of which one may be NULL."""
+    known = F.col(column).isin([d for d in dates if d is not None])
+    return known | F.col(column).isNull() if None in dates else known
+
 
+def read_target(
+    spark: SparkSession, target: str, columns: list[str], partition_col: str = "date", dates: list | None = None
+) -> DataFrame:
+    """Current rows of the target: for each date, those of its latest version.
 
-def read_target(spark: SparkSession, target: str, columns: list[str], partition_col: str = "date") -> DataFrame:
-    """Current rows of the target: for each date, those of its latest version."""
+    With ``dates``, only rows of those dates, read from the versions that hold them.
+    """
     log = spark.read.parquet(f"{target}/{LOG}")
+    if dates is not None:
+        log = log.where(_among("part", dates))
     latest = log.groupBy("part").agg(F.max("version").alias("version"))
     # Read only versions that are still current for some date; superseded
     # versions are skipped without being listed or scanned. The list is as
     # long as the number of merges since the last compaction.
     live = sorted(r[0] for r in latest.select("version").distinct().collect())
     base = f"{target}/{DATA}"
-    data = spark.read.option("basePath", base).parquet(*[f"{base}/version={v}" for v in live])
+    data = spark.read.option("basePath", base).parquet(*[f"{base}/version={v}" for v in live] or [base])
+    if dates is not None:
+        data = data.where(_among(partition_col, dates))
     current = data.join(
         latest, data[partition_col].eqNullSafe(latest["part"]) & (data["version"] == latest["version"]), "left_semi"
     )
@@ -61,11 +67,11 @@ def merge_batch(
     """
     version = f"c{time.time_ns():020d}-{batch_id}-{uuid.uuid4().hex[:8]}"
     part_type = batch.schema[partition_col].dataType
-    if not _has_log(spark, target):
+    if read_log(spark, f"{target}/{LOG}") is None:
         # First version: write the batch once, then list its dates from the
         # written files (one column), instead of computing the batch twice.
         path = f"{target}/{DATA}/version={version}"
-        batch.write.mode("errorifexists").parquet(path)
+        batch.sortWithinPartitions(partition_col).write.mode("errorifexists").parquet(path)
         touched = [r[0] for r in spark.read.parquet(path).select(partition_col).distinct().collect()]
         _commit(spark, target, touched, part_type, version)
         return
@@ -79,8 +85,6 @@ def merge_batch(
 
 
 def _commit(spark: SparkSession, target: str, touched: list, part_type, version: str) -> None:
-    if not touched:
-        return  # an empty first batch leaves the table new
     log_schema = StructType([StructField("part", part_type), StructField("version", StringType())])
     log = spark.createDataFrame([(d, version) for d in touched], log_schema)
     log.coalesce(1).write.mode("append").parquet(f"{target}/{LOG}")
@@ -93,13 +97,12 @@ def _merge(spark: SparkSession, target: str, batch: DataFrame, keys: list[str],
     if not touched:
         return
     part_type = batch.schema[partition_col].dataType
-    current = read_target(spark, target, columns, partition_col)
-    parts = spark.createDataFrame([(d,) for d in touched], StructType([StructField("_p", part_type)]))
-    in_touched = current.join(parts, current[partition_col].eqNullSafe(parts["_p"]), "left_semi")
+    in_touched = read_target(spark, target, columns, partition_col, touched)
     b = batch.select(*[batch[k].alias(f"_k_{k}") for k in keys]).distinct()
     cond = reduce(lambda x, y: x & y, [in_touched[k].eqNullSafe(b[f"_k_{k}"]) for k in keys])
     merged = in_touched.join(b, cond, "left_anti").unionByName(batch.select(*columns))
-    merged.write.mode("errorifexists").parquet(f"{target}/{DATA}/version={version}")
+    # Sorted files let later merges skip the parts that hold other dates.
+    merged.sortWithinPartitions(partition_col).write.mode("errorifexists").parquet(f"{target}/{DATA}/version={version}")
     _commit(spark, target, touched, part_type, version)
 
 

@@ -41,16 +41,19 @@ def read_pages(
 ) -> DataFrame:
     """Records of every page under ``path``.
 
+    A page that is cut short, or holds a value of another type than declared, makes the read fail,
+    so no record is lost unseen.
+
     With ``status_field``, pages whose status is not 200 make the read fail
     (the forms API answers errors inside a 200 HTTP response).
     """
     if list_field is None:
         # A bare JSON list per document: Spark reads each element as a row.
-        return spark.read.schema(record_schema).json(path)
+        return spark.read.schema(record_schema).json(path, mode="FAILFAST")
     fields = [StructField(list_field, ArrayType(record_schema))]
     if status_field:
         fields.append(StructField(status_field, StringType()))
-    pages = spark.read.schema(StructType(fields)).json(path)
+    pages = spark.read.schema(StructType(fields)).json(path, mode="FAILFAST")
     if status_field:
         bad = F.coalesce(F.col(status_field), F.lit("missing")) != F.lit("200")
         pages = pages.withColumn(
@@ -60,9 +63,13 @@ def read_pages(
 
 
 def stamp_load(df: DataFrame, load_id: str, key_cols: list[str]) -> DataFrame:
-    """Add ``_dlt_load_id`` and a row id derived from the load and the record key."""
-    key = F.concat_ws("\u001f", F.lit(load_id), *[F.col(c).cast("string") for c in key_cols])
-    return df.withColumn("_dlt_load_id", F.lit(load_id)).withColumn("_dlt_id", F.substring(F.sha2(key, 256), 1, 14))
+    """Add ``_dlt_load_id`` and a 128-bit row id from the load, the record key and the record's place in the load.
+
+    Records that share a key, or are equal, still get ids of their own.
+    """
+    place = F.monotonically_increasing_id().cast("string")
+    key = F.concat_ws("\u001f", F.lit(load_id), place, *[F.col(c).cast("string") for c in key_cols])
+    return df.withColumn("_dlt_load_id", F.lit(load_id)).withColumn("_dlt_id", F.substring(F.sha2(key, 256), 1, 32))
 
 
 # Positions of the metrics in a video report row.
@@ -113,7 +120,7 @@ def decode_report_rows(rows: DataFrame, layout, row_col: str = "row") -> DataFra
 def read_report_rows(spark: SparkSession, path: str) -> DataFrame:
     """Report rows of every landed report page, one ``array<string>`` per row."""
     schema = StructType([StructField("rows", ArrayType(ArrayType(StringType())))])
-    return spark.read.schema(schema).json(path).select(F.explode("rows").alias("row"))
+    return spark.read.schema(schema).json(path, mode="FAILFAST").select(F.explode("rows").alias("row"))
 
 
 def shape_video_metadata(items: DataFrame) -> DataFrame:

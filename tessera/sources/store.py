@@ -11,21 +11,38 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import STORE_CONF, shared_dir
 
 
 def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    """The commit log at ``path``; None where nothing was committed yet. Any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class TableStore:
-    """Versioned tables under one root folder."""
+    """Versioned tables under one root folder.
+
+    The root is ``root``, else the session's ``tessera.store.dir``. With either, later runs
+    find the tables of earlier ones: loads merge into them, exports replace them and
+    streams resume. With neither, the store begins empty in a new folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        root = root or spark.conf.get(STORE_CONF, None)
         self.root = (root or f"{shared_dir(spark)}/tessera-tables/{new_run_id()}").rstrip("/")
 
     def _log_path(self, name: str) -> str:
@@ -44,18 +61,12 @@ class TableStore:
         return path
 
     def versions(self, name: str) -> list[str]:
-        try:
-            rows = self.spark.read.parquet(self._log_path(name)).orderBy("version").collect()
-        except Exception:
-            return []
-        return [r["path"] for r in rows]
+        log = read_log(self.spark, self._log_path(name))
+        return [r["path"] for r in log.orderBy("version").collect()] if log else []
 
     def latest_path(self, name: str) -> str | None:
-        try:
-            row = self.spark.read.parquet(self._log_path(name)).agg(F.max_by("path", "version").alias("p")).first()
-        except Exception:
-            return None
-        return row["p"] if row else None
+        log = read_log(self.spark, self._log_path(name))
+        return log.agg(F.max_by("path", "version")).first()[0] if log else None
 
     def read(self, name: str) -> DataFrame:
         path = self.latest_path(name)

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tessera.functions import param_value
 from tessera.plans.staging import STAGE_PAGE_VIEWS_CTE, with_ctes
 from tessera.sources.dated import merge_batch
+from tessera.streaming.files import landed_files
 
 KEYS = ("date", "page_location")
 
@@ -37,7 +38,7 @@ def start_page_view_counts(
     target: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    batch_bytes: int = 64 << 30,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the counting stream over Parquet files landing in ``source_dir``.
@@ -45,10 +46,8 @@ def start_page_view_counts(
     ``target`` is the folder of the counts table; read it with
     ``tessera.sources.dated.read_target``.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    counts = page_views(reader.parquet(source_dir)).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
+    landed = landed_files(spark, source_dir, schema, file_glob, batch_bytes)
+    counts = page_views(landed).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("views"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, target, batch, list(KEYS), "date", batch_id)

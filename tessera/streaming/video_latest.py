@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tessera.plans.staging import STAGE_VIDEO_DAILY_SQL, shape_video_daily
 from tessera.sources.dated import merge_batch
+from tessera.streaming.files import landed_files
 
 KEYS = ("video_id", "date")
 METRICS = (
@@ -47,14 +48,12 @@ def start_video_daily_latest(
     target: str,
     checkpoint: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    batch_bytes: int = 64 << 30,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the upserting stream over Parquet report files in ``source_dir``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    latest = latest_rows(reader.parquet(source_dir))
+    landed = landed_files(spark, source_dir, schema, file_glob, batch_bytes)
+    latest = latest_rows(landed)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, target, shape_video_daily(batch), ["video_id", "date"], "date", batch_id)

@@ -94,7 +94,7 @@ def test_source_checks_and_freshness(spark, odd_dir):
 
 def test_masked_export_keeps_joins(spark, sf001):
     ledger = jobs.revenue_ledger(spark, sf001)
-    masked = jobs.masked_revenue_export(spark, sf001)
+    masked = jobs.masked_revenue_export(spark, sf001, 0.5)
     assert masked.count() == ledger.count()
     assert masked.select("email").distinct().count() == ledger.select("email").distinct().count()
 
@@ -151,7 +151,7 @@ def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
     events_dir = os.path.join(str(tmp_path), "events")
     raw.web_events.repartition(6, F.rand(11)).write.parquet(events_dir)
     target = os.path.join(str(tmp_path), "counts")
-    q = start_page_view_counts(spark, events_dir, raw.web_events.schema, target, os.path.join(str(tmp_path), "c1"))
+    q = start_page_view_counts(spark, events_dir, raw.web_events.schema, target, os.path.join(str(tmp_path), "c1"), batch_bytes=1)
     q.awaitTermination()
     assert len(q.recentProgress) >= 6
     batch = jobs.stage_page_views(spark, sf001).groupBy("date", "page_location").agg(F.count(F.lit(1)).alias("views"))
@@ -165,7 +165,7 @@ def test_streams_over_many_out_of_order_batches(spark, sf001, tmp_path):
         ranked.where(F.col("_b") == b).drop("_b").coalesce(1).write.parquet(os.path.join(reports_dir, f"part-{b}"))
     latest_target = os.path.join(str(tmp_path), "latest")
     q = start_video_daily_latest(
-        spark, reports_dir + "/*", raw.video_daily_metrics.schema, latest_target, os.path.join(str(tmp_path), "c2")
+        spark, reports_dir + "/*", raw.video_daily_metrics.schema, latest_target, os.path.join(str(tmp_path), "c2"), batch_bytes=1
     )
     q.awaitTermination()
     staged = jobs.stage_video_daily(spark, sf001)

@@ -1,6 +1,7 @@
 """Each query against its DuckDB reference SQL over the same raw tables."""
 
 import os
+from functools import partial
 
 import pytest
 from oracle import duckdb_result, same_rows
@@ -65,8 +66,8 @@ CASES = {
     "freshness_report": (jobs.freshness_report, freshness.FRESHNESS_REPORT_SQL),
     "source_checks": (jobs.source_checks, quality.SOURCE_CHECKS_SQL),
     "revenue_ledger_checks": (jobs.revenue_ledger_checks, quality.REVENUE_LEDGER_CHECKS_SQL),
-    "masked_revenue_export": (jobs.masked_revenue_export, export.MASKED_REVENUE_EXPORT_SQL),
-    "masked_customer_export": (jobs.masked_customer_export, export.MASKED_CUSTOMER_EXPORT_SQL),
+    "masked_revenue_export": (partial(jobs.masked_revenue_export, factor=0.73), export.MASKED_REVENUE_EXPORT_SQL),
+    "masked_customer_export": (partial(jobs.masked_customer_export, factor=0.73), export.MASKED_CUSTOMER_EXPORT_SQL),
     "masked_takers_export": (jobs.masked_takers_export, export.MASKED_TAKERS_EXPORT_SQL),
     "stream_page_view_counts": (jobs.stream_page_view_counts, page_views.PAGE_VIEW_COUNTS_SQL),
     "stream_video_daily_latest": (jobs.stream_video_daily_latest, video_latest.VIDEO_DAILY_LATEST_SQL),
