@@ -50,9 +50,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     parts = F.split("host", "\\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     asked = wanted.select("url", "fetched_at", month("fetched_at").alias("month"), F.explode(domains).alias("domain"))
-    last = captures.agg(F.max("fetched_at").alias("last"))
-    listed = validity_intervals(entries).crossJoin(F.broadcast(last)).where("since <= last")
-    months = F.sequence(month("since"), month(F.coalesce(F.least("until", "last"), "last")))
+    last = F.timestamp_micros(F.lit(captures.agg(F.unix_micros(F.max("fetched_at"))).first()[0]).cast("long"))
+    listed = validity_intervals(entries).where(F.col("since") <= last)
+    months = F.sequence(month("since"), month(F.least("until", last)))
     listed = listed.select("domain", "category", "since", "until", F.explode(months).alias("month"))
     active = asked.join(listed, ["domain", "month"]).where("fetched_at >= since and (until is null or fetched_at < until)")
     best = F.min_by(F.struct("domain", "category", "since"), F.struct(-F.length("domain"), F.col("category")))

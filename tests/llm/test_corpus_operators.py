@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm.decontamination import benchmark_leaks
 from tessera.llm.language_model import score_documents
 from tessera.llm.line_spread import remove_spread_lines
@@ -174,6 +175,33 @@ def test_archive_gives_back_every_payload(spark):
     assert spark.read.parquet(f"{folder}/payloads").count() == 4
 
 
+def test_tables_without_rows_give_none(spark):
+    none = lambda kind: spark.createDataFrame([], kind)
+    pages, texts, items = none("page_id long, url string, html string"), none("doc_id long, text string"), none("item_id long, text string")
+    assert read_archive(spark, write_archive(pages)).count() == 0
+    assert benchmark_leaks(texts, items).count() == 0
+    entries = none("domain string, category string, dated timestamp, listed boolean")
+    assert judge_captures(none("page_id long, url string, fetched_at timestamp"), entries).count() == 0
+    one = spark.createDataFrame([(1, "http://a.example", datetime(2024, 1, 1))], "page_id long, url string, fetched_at timestamp")
+    assert [r.blocked for r in judge_captures(one, entries).collect()] == [False]
+
+
+@pytest.mark.parametrize("empty", [True, False])
+def test_pipeline_keeps_clean_documents_once(spark, tmp_path, empty):
+    draw = random.Random(11)
+    plain = lambda: " ".join("".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(draw.randint(80, 200)))
+    item = "A train leaves Boston at 40 miles per hour and Anna boards it after 3 hours of waiting near Boston harbour"
+    clean = {i: plain() for i in range(120)}
+    texts = [*clean.items(), (500, clean[0] + " tail"), (501, clean[1]), (502, f"{plain()} {item.replace('40', '65')} {plain()}"), (503, "too short"), (504, None), (505, "")]
+    rows = [] if empty else [(i, t, "en", f"site{i % 2}", len(t or ""), i) for i, t in texts]
+    kind = "doc_id long, text string, lang string, source string, n_chars long, site long"
+    spark.createDataFrame(rows, kind).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "start").collect()
+    assert len(set(pieces)) == len(pieces)
+    assert {p.doc_id for p in pieces} == (set() if empty else set(clean))
+
+
 def test_model_beats_counts_on_held_out_texts(spark):
     draw = random.Random(5)
     tongues = [[f"{a}{i}" for i in range(40)] for a in "abcd"]
