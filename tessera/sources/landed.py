@@ -161,6 +161,9 @@ def conform_types(df: DataFrame, declared: dict[str, str], sibling_suffix: str =
             continue
         text = F.col(name).cast("string")
         typed = text.try_cast(kind)
+        if kind in ("int", "bigint", "long"):  # 1.0 is a whole number too
+            number = text.try_cast("double")
+            typed = F.coalesce(typed, F.when(number == F.rint(number), number.try_cast(kind)))
         misfit = text.isNotNull() & typed.isNull()
         as_double = text.try_cast("double")
         out = (

@@ -13,7 +13,7 @@ from tessera.sources import RAW_TABLES
 def duckdb_result(raw_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*RAW_TABLES, "channel_daily_metrics"):
+    for name in (*RAW_TABLES, "channel_daily_metrics", "landed_pages"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{raw_dir}/{name}.parquet')")
     return con.execute(sql).df()
 
