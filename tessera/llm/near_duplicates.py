@@ -109,8 +109,8 @@ def linked_sets(found: np.ndarray, first: np.ndarray, percent: int) -> np.ndarra
 
     Sets are asked for their partners one by one, and members of the largest
     component last: a link between two components has an end outside the largest
-    one, so the search ends when only its members are left. Of thousands of
-    near copies, one or a few are asked.
+    one, so the search ends when only its members are left. Those passed over are asked
+    after all if another component outgrows theirs. Of thousands of near copies, one or a few are asked.
     """
     count, sizes = len(first) - 1, np.diff(first)
     owner = np.repeat(np.arange(count), sizes)
@@ -121,30 +121,34 @@ def linked_sets(found: np.ndarray, first: np.ndarray, percent: int) -> np.ndarra
     token = np.empty(len(found), np.int64)
     token[order] = np.repeat(np.arange(len(begins)), lengths)
     links = Links(count)
-    largest = 0
-    for ask in [*range(count), None]:
-        if ask is None or links.root(ask) == links.root(largest) and links.size[links.root(ask)] > 1:
-            continue
-        own = token[first[ask] : first[ask + 1]]
-        need = -(-percent * len(own) // 100)
-        by_length = own[np.argsort(lengths[own], kind="stable")]
-        long = min(need - 1, int((lengths[by_length] > LONG_LIST).sum()))
-        short, rest = by_length[: len(own) - long], by_length[len(own) - long :]
-        near, overlap = np.unique(holders[ranges(begins[short], lengths[short])], return_counts=True)
-        keep = (overlap >= need - long) & (near != ask) & (100 * sizes[near] >= percent * len(own)) & (100 * len(own) >= percent * sizes[near])
-        near, overlap = near[keep], overlap[keep]
-        for left, t in zip(range(long - 1, -1, -1), rest, strict=True):
-            if not len(near):
-                break
-            inverted = holders[begins[t] : begins[t] + lengths[t]]
-            at = np.minimum(np.searchsorted(inverted, near), len(inverted) - 1)
-            overlap = overlap + (inverted[at] == near)
-            keep = overlap >= need - left
+    largest, waiting = 0, list(range(count))
+    while any(links.root(i) != links.root(largest) or links.size[links.root(i)] == 1 for i in waiting):
+        skipped = []
+        for ask in waiting:
+            if links.root(ask) == links.root(largest) and links.size[links.root(ask)] > 1:
+                skipped.append(ask)
+                continue
+            own = token[first[ask] : first[ask + 1]]
+            need = -(-percent * len(own) // 100)
+            by_length = own[np.argsort(lengths[own], kind="stable")]
+            long = min(need - 1, int((lengths[by_length] > LONG_LIST).sum()))
+            short, rest = by_length[: len(own) - long], by_length[len(own) - long :]
+            near, overlap = np.unique(holders[ranges(begins[short], lengths[short])], return_counts=True)
+            keep = (overlap >= need - long) & (near != ask) & (100 * sizes[near] >= percent * len(own)) & (100 * len(own) >= percent * sizes[near])
             near, overlap = near[keep], overlap[keep]
-        for other in near[100 * overlap >= percent * (len(own) + sizes[near] - overlap)]:
-            links.join(ask, int(other))
-        if links.size[links.root(ask)] > links.size[links.root(largest)]:
-            largest = ask
+            for left, t in zip(range(long - 1, -1, -1), rest, strict=True):
+                if not len(near):
+                    break
+                inverted = holders[begins[t] : begins[t] + lengths[t]]
+                at = np.minimum(np.searchsorted(inverted, near), len(inverted) - 1)
+                overlap = overlap + (inverted[at] == near)
+                keep = overlap >= need - left
+                near, overlap = near[keep], overlap[keep]
+            for other in near[100 * overlap >= percent * (len(own) + sizes[near] - overlap)]:
+                links.join(ask, int(other))
+            if links.size[links.root(ask)] > links.size[links.root(largest)]:
+                largest = ask
+        waiting = skipped
     return np.array([links.root(i) for i in range(count)], np.int64)
 
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and odd rows. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -14,7 +15,7 @@ import corpus_pipeline
 from tessera.llm.decontamination import benchmark_leaks
 from tessera.llm.language_model import score_documents
 from tessera.llm.line_spread import remove_spread_lines
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import linked_sets, near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality_rules import judge_documents
 from tessera.llm.repeated_bytes import remove_repeated_bytes
@@ -112,6 +113,13 @@ def test_near_duplicates_match_brute_force(docs, block):
     assert got == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_chain_of_near_copies_is_one_component_in_any_order():
+    # Neighbours share 9 of 11 numbers, all others fewer than 80 %.
+    chain = [np.arange(i, i + 10, dtype=np.uint64) for i in range(5)]
+    for order in itertools.permutations(chain):
+        assert len(set(linked_sets(np.concatenate(order), np.arange(6) * 10, 80).tolist())) == 1
+
+
 def test_packing_is_whole_and_gapless(docs):
     pieces = pack_documents(docs, TOKENIZER).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
