@@ -1,7 +1,7 @@
 """Quality rules: fixed limits, then robust outliers among the documents of a language and source.
 
 Statistics of each text are taken in one pass over its bytes. For each language and
-source, the minimum covariance determinant finds the centre and shape of the
+source (or, where these have few documents, each language or the whole table), the minimum covariance determinant finds the centre and shape of the
 ordinary documents: starting from medians, each step keeps the ``core`` share of documents
 nearest to the last estimate and estimates anew from them, which never raises the determinant. Documents beyond
 a chi-square quantile of the squared Mahalanobis distance are rejected.
@@ -104,23 +104,35 @@ def _shapes(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             spread[np.triu_indices(SIZE)] = products
             spread = spread + np.triu(spread, 1).T
             inverses.append(np.linalg.inv(spread / n - np.outer(centre, centre) + least).ravel())
-        yield part[["lang", "source"]].assign(centre=part["centre"], inverse=inverses)
+        yield part[["scope"]].assign(centre=part["centre"], inverse=inverses)
+
+
+def _scopes(vectors: DataFrame, least: int) -> DataFrame:
+    """For each ``place`` (language and source): the ``scope`` that judges it, and all scopes that it ``feeds``.
+
+    A scope is the beginning of a place: language and source, the language alone, or nothing for
+    the whole table. The narrowest one with ``least`` documents judges.
+    """
+    places = materialize(vectors.groupBy("place").agg(F.count("*").alias("n")))
+    within = places.select("place", "n", F.explode(F.expr("transform(sequence(0, 2), i -> slice(place, 1, i))")).alias("scope"))
+    large = within.groupBy("scope").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.size("scope") == 0)).select("scope")
+    judges = within.join(large, "scope").groupBy("place").agg(F.max_by("scope", F.size("scope")).alias("scope"))
+    feeds = within.join(judges.select("scope").distinct(), "scope").groupBy("place").agg(F.collect_list("scope").alias("feeds"))
+    return materialize(judges.join(feeds, "place"))
 
 
 def _distances(vectors: DataFrame, shapes: DataFrame) -> DataFrame:
-    shapes = shapes.select(F.col("lang").alias("l"), F.col("source").alias("s"), "centre", "inverse")
     off = [F.col("x")[i] - F.col("centre")[i] for i in range(SIZE)]
     distance = sum((off[i] * off[j] * F.col("inverse")[i * SIZE + j] * (1 if i == j else 2) for i in range(SIZE) for j in range(i, SIZE)), F.lit(0.0))
-    joined = vectors.join(shapes, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")))
-    return joined.select(*vectors.columns, distance.alias("distance"))
+    return vectors.join(shapes, "scope").select(*vectors.columns, distance.alias("distance"))
 
 
 def _estimate(near: DataFrame) -> DataFrame:
     products = [F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(SIZE) for j in range(i, SIZE)]
-    sums = near.groupBy("lang", "source").agg(
+    sums = near.groupBy("scope").agg(
         F.count("*").alias("n"), F.array(*[F.avg(F.col("x")[i]) for i in range(SIZE)]).alias("centre"), F.array(*products).alias("products")
     )
-    return sums.mapInPandas(_shapes, "lang string, source string, centre array<double>, inverse array<double>")
+    return sums.mapInPandas(_shapes, "scope array<string>, centre array<double>, inverse array<double>")
 
 
 def judge_documents(docs: DataFrame, core: float = 0.75, steps: int = 4, certainty: float = 0.99999, least: int = 100) -> DataFrame:
@@ -129,8 +141,8 @@ def judge_documents(docs: DataFrame, core: float = 0.75, steps: int = 4, certain
     ``base_failed``: fewer than 50 words, or more than half of the words in repeated
     three-word windows. Of the others, a document is rejected when its squared distance
     exceeds the chi-square quantile ``certainty``, distances being scaled so that their median
-    is the expected one. A language and source with fewer than ``least`` such
-    documents says too little of what is ordinary: all of them are kept and their distance is null.
+    is the expected one. A language and source with fewer than ``least`` such documents says too little
+    of what is ordinary: they are judged among all documents of their language or, if these are too few as well, of the table.
 
     Null texts have no words and fail. Null languages and sources form groups of their own.
     Repeated rows and null doc_ids are kept as they are. Other columns are ignored.
@@ -139,22 +151,20 @@ def judge_documents(docs: DataFrame, core: float = 0.75, steps: int = 4, certain
     failed = F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words")
     vector = F.when(~failed, F.array(*[F.expr(f"double({x})") for x in FEATURES]))
     judged = materialize(texts.mapInArrow(text_statistics, STATISTICS).select("*", failed.alias("base_failed"), vector.alias("x")))
-    vectors = judged.where("x is not null").select("lang", "source", "x")
-    group = ["lang", "source"]
-    middle = vectors.groupBy(*group).agg(F.count("*").alias("n"), F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(SIZE)]).alias("centre"))
+    placed = judged.where("x is not null").withColumn("place", F.array("lang", "source"))
+    scopes = _scopes(placed, least)
+    vectors = materialize(placed.select("place", "x").join(scopes.select("place", "feeds"), "place").select(F.explode("feeds").alias("scope"), "x"))
+    middle = vectors.groupBy("scope").agg(F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(SIZE)]).alias("centre"))
     flat_shape = np.diag(1 / np.square(list(FEATURES.values()))).ravel().tolist()
-    shapes = materialize(middle.where(F.col("n") >= least).select(*group, "centre", F.array(*map(F.lit, flat_shape)).alias("inverse")))
+    shapes = materialize(middle.select("scope", "centre", F.array(*map(F.lit, flat_shape)).alias("inverse")))
     for _ in range(steps):
         away = _distances(vectors, shapes)
-        limits = away.groupBy(F.col("lang").alias("l"), F.col("source").alias("s")).agg(F.percentile_approx("distance", core, 1000).alias("limit"))
-        near = away.join(limits, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).where("distance <= limit")
-        shapes = materialize(_estimate(near.select(*group, "x")))
-    away = _distances(judged.where("x is not null"), shapes)
-    medians = _distances(vectors, shapes).groupBy(F.col("lang").alias("l"), F.col("source").alias("s")).agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
+        limits = away.groupBy("scope").agg(F.percentile_approx("distance", core, 1000).alias("limit"))
+        shapes = materialize(_estimate(away.join(limits, "scope").where("distance <= limit").select("scope", "x")))
+    medians = _distances(vectors, shapes).groupBy("scope").agg(F.percentile_approx("distance", 0.5, 1000).alias("median"))
     scale = F.greatest(F.col("median") / chi_square_quantile(0.5, SIZE), F.lit(1.0))
-    scaled = away.join(medians, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).select(*judged.columns, (F.col("distance") / scale).alias("distance"))
-    rest = judged.join(shapes.select(F.col("lang").alias("l"), F.col("source").alias("s")), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left_anti")
-    none = F.lit(None).cast("double").alias("distance")
-    everything = scaled.unionByName(rest.where("x is not null").select("*", none)).unionByName(judged.where("x is null").select("*", none))
+    away = _distances(placed.join(scopes.select("place", "scope"), "place"), shapes)
+    scaled = away.join(medians, "scope").select(*judged.columns, (F.col("distance") / scale).alias("distance"))
+    everything = scaled.unionByName(judged.where("x is null").select("*", F.lit(None).cast("double").alias("distance")))
     ordinary = F.coalesce(F.col("distance") <= chi_square_quantile(certainty, SIZE), F.lit(True))
     return everything.withColumn("kept", ~F.col("base_failed") & ordinary).drop("x")

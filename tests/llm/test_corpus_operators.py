@@ -164,6 +164,18 @@ def test_quality_rules_reject_outliers(spark):
     assert (got[902].n_words, got[902].word_chars, got[902].n_repeat_words) == (120, 480, 120)
 
 
+def test_small_sources_are_judged_by_their_language_or_the_table(spark):
+    draw = random.Random(2)
+    plain = lambda: " ".join("".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(draw.randint(80, 200)))
+    marked = lambda: " ".join(w + "#$%" for w in plain().split())
+    places = [("en", f"small{i % 30}") for i in range(240)] + [("de", None), (None, "a"), (None, None)] * 3
+    rows = [(i, plain(), *place) for i, place in enumerate(places)] + [(900, marked(), "en", "small3"), (901, marked(), "de", None), (902, marked(), None, "new")]
+    got = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(got) == len(rows) and {i for i, r in got.items() if not r.kept} == {900, 901, 902}
+    few = judge_documents(spark.createDataFrame(rows[:9] + rows[-3:-2], "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in few if not r.kept} == {900}
+
+
 def test_captures_follow_the_list_of_their_time(spark):
     day = lambda m, d: datetime(2024, m, d)
     entries = [("bad.example", "spam", day(1, 10), True), ("bad.example", "spam", day(3, 1), False), ("b.bad.example", "ads", day(2, 1), True), (None, "x", day(1, 1), True)]
