@@ -48,7 +48,8 @@ def write_archive(pages: DataFrame, folder: str | None = None, date: str = "1970
     is written as the capture date of all records.
 
     A null html is an empty payload, a null url leaves the header out. A null page_id can't be
-    referred to, so such a row is always a response. Repeated rows are archived once each. Other columns are ignored.
+    referred to, so such a row is always a response. Repeated rows are archived once each, and rows of
+    one page_id may differ. Other columns are ignored.
     """
     spark = pages.sparkSession
     folder = folder or f"{shared_dir(spark)}/archives/{uuid.uuid4().hex}"
@@ -59,10 +60,7 @@ def write_archive(pages: DataFrame, folder: str | None = None, date: str = "1970
     earlier = (F.col("n_bytes") >= LEAST_SHARED_BYTES) & (F.col("page_id") > F.col("first"))
     records = records.join(first, "digest").withColumn("refers_to", F.when(earlier, F.col("first")))
     records.select("page_id", _headers(date).alias("headers"), F.unhex("digest").alias("digest")).write.parquet(f"{folder}/records")
-    # Only rows without any page_id lack a first holder; their payloads go by digest.
-    held = pages.join(first.where("first is not null"), F.col("page_id") == F.col("first")).select("digest", "payload", "page_id")
-    nameless = pages.where("page_id is null").withColumn("digest", F.sha2("payload", 256)).join(first.where("first is null"), "digest").select("digest", "payload", "page_id")
-    stored = held.unionByName(nameless).select(F.unhex("digest").alias("digest"), "payload")
+    stored = pages.select(F.unhex(F.sha2("payload", 256)).alias("digest"), "payload").dropDuplicates(["digest"])
     stored.write.option("compression", "zstd").parquet(f"{folder}/payloads")
     return folder
 

@@ -195,6 +195,15 @@ def test_archive_gives_back_every_payload(spark):
     assert spark.read.parquet(f"{folder}/payloads").count() == 4
 
 
+def test_archive_of_repeated_pages_has_a_record_for_each_row(spark):
+    one, other, nameless = "<p>one</p>" * 20, "<p>other</p>" * 20, "<p>nameless</p>" * 20
+    pages = [(1, "http://a/", one), (1, "http://a/", one), (1, "http://a/", other), (2, "http://b/", other), (None, None, nameless), (None, None, nameless)]
+    folder = write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    got = [(r.page_id, bytes(r.payload).decode()) for r in read_archive(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted([(i, html) for i, _, html in pages], key=str)
+    assert spark.read.parquet(f"{folder}/payloads").count() == 3
+
+
 def test_tables_without_rows_give_none(spark):
     none = lambda kind: spark.createDataFrame([], kind)
     pages, texts, items = none("page_id long, url string, html string"), none("doc_id long, text string"), none("item_id long, text string")
