@@ -145,6 +145,15 @@ def test_reworded_benchmark_item_is_found(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in leaks.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def test_benchmark_item_is_found_with_words_more_or_less(spark):
+    item = "A farmer in Leeds sells apples at the weekly market and then walks home along the old canal with Anna before the evening train to London brings their cousins for a long summer visit"
+    longer, shorter = item.replace("old canal", "old and muddy canal"), item.replace("old canal", "canal")
+    renamed = item.replace("with Anna before", "with Mary Jane Smith before").replace("Leeds", "York")
+    rows = [(1, f"Before it. {item}"), (2, f"Before it. {longer}"), (3, f"Before it. {shorter}"), (4, f"Before it. {renamed}"), (5, " ".join(item.split()[:14]))]
+    leaks = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.first_word, r.reworded) for r in leaks.collect()} == {(1, 2, False), (2, 2, True), (3, 2, True), (4, 2, True)}
+
+
 def test_spread_lines_stay_once(spark):
     rows = [(i, f"Follow us everywhere\nown line {i}\n", f"site{i}") for i in range(12)] + [(20 + i, "Only here\n", "site1") for i in range(30)]
     rows += [(90, None, None), (None, "Follow us everywhere", "z")]
