@@ -5,7 +5,7 @@ replaced by a placeholder of its type, other words are lower-cased and
 stripped of marks. Windows of template words are joined by hash. Windows of a
 document that lie along one item at the same shift belong together, and so do those at neighbouring shifts, as
 a word more or less moves the rest of an item. They must fill its slots
-consistently: equal values stay equal and different ones stay different.
+consistently: equal values stay equal, while different ones may coincide.
 
 Everything is built-in functions. To spare the join a row for each window of
 the corpus, a window is looked up by its longest plain word, and its hash is only
@@ -133,7 +133,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, shar
     along = along.where(enough(F.col("run.starts")))
     runs = F.transform(F.sequence(F.lit(1), F.size("run")), lambda n: F.slice("run", 1, n))
     along = along.select("doc_id", "item_id", "item_windows", F.explode(runs).alias("run")).where(enough(F.col("run.starts")))
-    along = along.withColumn("pairs", F.array_distinct(F.flatten("run.pairs"))).where((F.size(F.array_distinct("pairs.a")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.b")) == F.size("pairs")))
+    along = along.withColumn("pairs", F.array_distinct(F.flatten("run.pairs"))).where(F.size(F.array_distinct("pairs.a")) == F.size("pairs"))
     begin = F.array_min(F.transform("run", lambda x: F.struct(F.array_min(x["starts"]).alias("start"), x["first_word"].alias("first_word"))))
     along = along.select(
         "doc_id", "item_id", begin["first_word"].alias("first_word"), F.size(F.array_distinct(F.flatten("run.starts"))).alias("n_windows"), "item_windows",

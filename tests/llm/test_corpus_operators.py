@@ -154,6 +154,13 @@ def test_benchmark_item_is_found_with_words_more_or_less(spark):
     assert {(r.doc_id, r.first_word, r.reworded) for r in leaks.collect()} == {(1, 2, False), (2, 2, True), (3, 2, True), (4, 2, True)}
 
 
+def test_different_values_of_a_benchmark_item_may_coincide(spark):
+    item = "Anna buys 3 apples and 4 pears and walks one mile to school and then two more miles to the old market"
+    changed = item.replace("3 apples", "5 apples").replace("4 pears", "5 pears").replace("miles", "km").replace("mile", "km")
+    leaks = benchmark_leaks(spark.createDataFrame([(1, changed)], "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r.doc_id, r.reworded) for r in leaks.collect()] == [(1, True)]
+
+
 def test_spread_lines_stay_once(spark):
     rows = [(i, f"Follow us everywhere\nown line {i}\n", f"site{i}") for i in range(12)] + [(20 + i, "Only here\n", "site1") for i in range(30)]
     rows += [(90, None, None), (None, "Follow us everywhere", "z")]
