@@ -3,8 +3,9 @@
 Word counts cover all training documents and grow with them. A gated recurrent unit reads the words
 before each token and predicts its class; within the class, words follow their
 counts. Words outside the model's vocabulary form a class too, so every word has a probability.
-The unit is trained by truncated backpropagation on a bounded sample of the training
-documents, and its state is carried from window to window, in training and in scoring.
+The unit is trained by truncated backpropagation on all training documents, and its state is carried
+from window to window, in training and in scoring. In each round, every partition learns from
+its share, starting from the same weights; their average starts the next round.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from tessera.session import materialize
 #: Stands for the end of a text in word tables.
 END = np.int64(-0x7E57_C0DE_0E2D)
 COUNTED = "code long, n long"
+#: Vectors are summed in so many slices, each by one task.
+SLICES = 128
+SLICE = "slice int, vector binary"
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, counts double, model double, n_rare long, rare array<long>"
 
 
@@ -66,17 +70,46 @@ class Vocabulary:
         return np.where(same, np.minimum(self.number[at], self.modelled), self.modelled), np.where(same, self.counts[at], 0)
 
 
-def word_classes(texts: list[np.ndarray], words: int, classes: int, seed: int = 1) -> np.ndarray:
+def _slices(vector: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"slice": pa.array(range(SLICES), pa.int32()), "vector": [x.astype(np.float32).tobytes() for x in np.array_split(vector, SLICES)]})
+
+
+def _sum(slices: DataFrame, size: int) -> np.ndarray:
+    """Sum of vectors of ``size`` numbers that tasks gave in slices, added up in tasks as well."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, vector in zip(batch["slice"].to_pylist(), batch["vector"], strict=True):
+                sums[number] = sums.get(number, 0) + np.frombuffer(vector.as_buffer(), np.float32).astype(np.float64)
+        if sums:
+            yield pa.record_batch({"slice": pa.array(list(sums), pa.int32()), "vector": [x.astype(np.float32).tobytes() for x in sums.values()]})
+
+    rows = sorted(slices.repartition("slice").mapInArrow(add, SLICE).collect())
+    return np.concatenate([np.frombuffer(r["vector"], np.float32) for r in rows]) if rows else np.zeros(size, np.float32)
+
+
+def _neighbours(company: np.ndarray):
+    """Sum up, for every word, the vectors of the three words before and after it."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectors = np.zeros(company.shape)
+        for stream in _streams(batches):
+            at = np.arange(len(stream))
+            low, high = np.maximum(at - 3, 0), np.minimum(at + 4, len(stream))
+            for i in range(company.shape[1]):
+                own = company[stream, i]
+                sums = np.concatenate([[0.0], np.cumsum(own)])
+                vectors[:, i] += np.bincount(stream, sums[high] - sums[low] - own, len(company))
+        yield _slices(vectors.ravel())
+
+    return gather
+
+
+def word_classes(numbers: DataFrame, seen: np.ndarray, classes: int, seed: int = 1) -> np.ndarray:
     """Group words that keep the same company: k-means on random projections of their neighbours."""
-    random = np.random.default_rng(seed)
-    stream = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-    seen = np.bincount(stream, minlength=words)
-    company = random.standard_normal((words, 24)) / np.sqrt(seen + 1)[:, None]
-    vectors = np.zeros((words, 24))
-    for step in (1, 2, 3):
-        for a, b in ((stream[step:], stream[:-step]), (stream[:-step], stream[step:])):
-            for i in range(24):
-                vectors[:, i] += np.bincount(a, company[b, i], words)
+    company = np.random.default_rng(seed).standard_normal((len(seen), 24)) / np.sqrt(seen + 1)[:, None]
+    vectors = _sum(numbers.mapInArrow(_neighbours(company), SLICE), company.size).reshape(company.shape).astype(np.float64)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
     centres = vectors[np.argsort(-seen, kind="stable")[: classes]]
     for _ in range(12):
@@ -121,15 +154,16 @@ class RecurrentModel:
             after, *rest = self.step(word, state)
             past.append((state, after, *rest))
             state = after
+        states = np.concatenate([after for _, after, *_ in past])
+        wrong = np.exp(self.log_classes(states))
+        wrong[np.arange(len(wrong)), targets.ravel()] -= 1
+        slopes["out"], slopes["bias"] = states.T @ wrong, wrong.sum(axis=0)
+        from_classes = (wrong @ self.parts["out"].T).reshape(len(words), *state.shape)
         back = np.zeros_like(state)
         inputs = np.zeros((*words.shape, 3 * h), np.float32)
         for t in range(len(words) - 1, -1, -1):
-            before, after, update, reset, fresh, own = past[t]
-            wrong = np.exp(self.log_classes(after))
-            wrong[np.arange(len(wrong)), targets[t]] -= 1
-            slopes["out"] += after.T @ wrong
-            slopes["bias"] += wrong.sum(axis=0)
-            back = back + wrong @ self.parts["out"].T
+            before, _, update, reset, fresh, own = past[t]
+            back = back + from_classes[t]
             d_fresh = back * (1 - update) * (1 - fresh**2)
             d_update = back * (before - fresh) * update * (1 - update)
             d_reset = d_fresh * own * reset * (1 - reset)
@@ -137,9 +171,9 @@ class RecurrentModel:
             through = np.concatenate([d_update, d_reset, d_fresh * reset], 1)
             slopes["state"] += before.T @ through
             back = np.where(begins[t][:, None], np.float32(0), back * update + through @ self.parts["state"].T)
-        used, place = np.unique(words, return_inverse=True)
-        by_word = np.zeros((len(used), 3 * h), np.float32)
-        np.add.at(by_word, place.ravel(), inputs.reshape(-1, 3 * h))
+        order = np.argsort(words, axis=None, kind="stable")
+        used, first = np.unique(words.ravel()[order], return_index=True)
+        by_word = np.add.reduceat(inputs.reshape(-1, 3 * h)[order], first)
         for name, slope, rows in [("words", by_word, used), *((k, v, slice(None)) for k, v in slopes.items())]:
             slope = slope / words.shape[1]
             self.squares[name][rows] += slope**2
@@ -147,20 +181,53 @@ class RecurrentModel:
         return state
 
 
-def train(texts: list[np.ndarray], end: int, classes: np.ndarray, streams: int = 64, window: int = 32, rounds: int = 2, rate: float = 0.1) -> RecurrentModel:
-    """Fit the model to texts given as word numbers, each closed by ``end``."""
+def fit(model: RecurrentModel, tokens: np.ndarray, end: int, classes: np.ndarray, window: int = 32, rate: float = 0.1) -> None:
+    """Train the model on texts given as word numbers, each closed by ``end``, read in many streams side by side."""
+    streams = min(max(len(tokens) // 4096, 64), 512, len(tokens))
+    tokens = np.concatenate([np.full(1, end), tokens, np.full(-len(tokens) % streams, end)])
+    word = tokens[:-1].reshape(streams, -1).T
+    target = classes[tokens[1:]].reshape(streams, -1).T
+    state = np.zeros((streams, model.hidden), np.float32)
+    for t in range(0, len(word), window):
+        some = slice(t, t + window)
+        state = model.learn(word[some], target[some], word[some] == end, state, rate)
+
+
+def _learn(model: RecurrentModel, classes: np.ndarray, end: int, part: int, parts: int, gather: int = 2_000_000):
+    """Train on one of ``parts`` of a partition; gives weights and squares times the tokens they learned from, and these."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held = np.zeros(len(classes)), []
+        for stream in _streams(batches):
+            held.append(np.array_split(stream, parts)[part])
+            seen += np.bincount(held[-1], minlength=len(classes))
+            if sum(map(len, held)) > gather:
+                fit(model, np.concatenate(held), end, classes)
+                held = []
+        if sum(map(len, held)):
+            fit(model, np.concatenate(held), end, classes)
+        if seen.any():
+            times = np.concatenate([np.repeat(seen, 3 * model.hidden), np.full(sum(v.size for k, v in model.parts.items() if k != "words"), seen.sum())])
+            yield _slices(np.concatenate([times * _flat(model.parts), times * _flat(model.squares), times]))
+
+    return learn
+
+
+def _flat(parts: dict[str, np.ndarray]) -> np.ndarray:
+    return np.concatenate([x.ravel() for x in parts.values()])
+
+
+def train(numbers: DataFrame, tokens: int, end: int, classes: np.ndarray, share: int = 1_000_000, rounds: int = 4) -> RecurrentModel:
+    """Fit the model to all texts in up to ``rounds`` rounds of at least ``share`` tokens; a small corpus is read twice."""
     model = RecurrentModel(len(classes), int(classes.max()) + 1)
-    tokens = np.concatenate([np.full(1, end), *texts])
-    steps = (len(tokens) - 1) // streams
-    if not steps:
-        return model
-    word = tokens[: steps * streams].reshape(streams, steps).T
-    target = classes[tokens[1 : steps * streams + 1]].reshape(streams, steps).T
-    for _ in range(rounds):
-        state = np.zeros((streams, model.hidden), np.float32)
-        for t in range(0, steps, window):
-            some = slice(t, t + window)
-            state = model.learn(word[some], target[some], word[some] == end, state, rate)
+    parts = min(rounds, -(-tokens // share))
+    for part in [*range(parts)] * (2 if tokens < 3 * share else 1):
+        size = _flat(model.parts).size
+        weights, squares, times = _sum(numbers.mapInArrow(_learn(model, classes, end, part, parts), SLICE), 3 * size).reshape(3, size)
+        for kept, sums in ((model.parts, weights), (model.squares, squares)):
+            average = np.where(times > 0, sums / np.maximum(times, 1), _flat(kept))
+            ends = np.cumsum([x.size for x in kept.values()])[:-1]
+            kept |= {k: x.reshape(kept[k].shape) for k, x in zip(kept, np.split(average, ends), strict=True)}
     return model
 
 
@@ -183,15 +250,23 @@ def log_likelihood(model: RecurrentModel, classes: np.ndarray, end: int, tokens:
 
 
 def _numbers(vocabulary: Vocabulary):
+    """Word numbers of many texts in a row, each text closed by the end token."""
+
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             codes, first = word_codes(block["text"], lower=True)
-            found = vocabulary.look_up(codes.view(np.int64))[0].astype(np.int32)
-            yield pa.record_batch({"words": pa.array([found[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary())})
+            found = np.insert(vocabulary.look_up(codes.view(np.int64))[0], first[1:], vocabulary.end)
+            yield pa.record_batch({"words": pa.array([found.astype(np.int32).tobytes()], pa.binary())})
 
     return number
 
 
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for words in batch["words"]:
+            yield np.frombuffer(words.as_buffer(), np.int32)
+
+
 def _score(vocabulary: Vocabulary, classes: np.ndarray, model: RecurrentModel, gather: int = 3_000_000):
     size = np.bincount(classes[: vocabulary.modelled], vocabulary.by_number[: vocabulary.modelled], int(classes.max()) + 1)
     within = np.zeros(len(classes))  # the class of all other words is settled by their counts
@@ -238,15 +313,14 @@ def _score(vocabulary: Vocabulary, classes: np.ndarray, model: RecurrentModel, g
 
 
 def score_documents(
-    docs: DataFrame, held_out: str = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2", modelled: int = 8000, frequent: int = 150_000, training_tokens: int = 1_500_000, n_classes: int = 63
+    docs: DataFrame, held_out: str = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2", modelled: int = 8000, frequent: int = 150_000, n_classes: int = 63
 ) -> DataFrame:
     """One row per document with its log10 probability, by word counts alone and by the model.
 
     Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those that occur in training documents),
     ``train_tokens``, ``base_score`` (each token has probability (count + 1) / (tokens + distinct tokens)) and ``score``.
 
-    Documents for which ``held_out`` is true are scored only. All others are counted; of these, a sample
-    of about ``training_tokens`` tokens trains the recurrent unit. Counts of at most ``frequent`` words are
+    Documents for which ``held_out`` is true are scored only. All others are counted and train the recurrent unit. Counts of at most ``frequent`` words are
     sent to the tasks, the others are joined.
 
     A null or empty text is the end token alone. A null doc_id is kept and never held out. Repeated rows are
@@ -265,12 +339,12 @@ def score_documents(
         least = c
     known = counts.where(F.col("n") >= least).toPandas()
     vocabulary = Vocabulary(known["code"].to_numpy(np.int64), known["n"].to_numpy(np.int64), modelled)
-    share = min(1.0, training_tokens / max(tokens, 1))
-    sample = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).mapInArrow(_numbers(vocabulary), "words binary")
-    texts = [np.append(np.frombuffer(r["words"], np.int32), vocabulary.end).astype(np.int64) for r in sample.toLocalIterator()]
-    classes = np.append(word_classes(texts, vocabulary.modelled + 1, n_classes)[: vocabulary.modelled], 0)
+    # A small corpus is learned in few tasks, as each needs a fair share to learn from.
+    numbers = materialize(training.select("text").coalesce(max(1, tokens // 1_000_000)).mapInArrow(_numbers(vocabulary), "words binary"))
+    seen = vocabulary.by_number[: vocabulary.modelled]
+    classes = np.append(word_classes(numbers, np.append(seen, tokens - seen.sum()), n_classes)[: vocabulary.modelled], 0)
     classes[-1] = classes.max() + 1
-    model = train(texts, vocabulary.end, classes)
+    model = train(numbers, tokens, vocabulary.end, classes)
     scored = materialize(docs.mapInArrow(_score(vocabulary, classes, model), SCORED)).withColumn("row", F.monotonically_increasing_id())
     rare = scored.select("row", F.explode("rare").alias("code")).join(counts.where(F.col("n") < least), "code")
     rare = rare.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))

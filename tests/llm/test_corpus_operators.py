@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tessera.llm import language_model
 from tessera.llm.decontamination import benchmark_leaks
 from tessera.llm.language_model import score_documents
 from tessera.llm.line_spread import remove_spread_lines
@@ -255,6 +256,15 @@ def test_model_beats_counts_on_held_out_texts(spark):
     assert got and sum(r.score for r in got) > 0.9 * sum(r.base_score for r in got)
 
 
+def test_model_learns_from_all_training_documents(spark, monkeypatch):
+    trained = []
+    train = language_model.train
+    monkeypatch.setattr(language_model, "train", lambda numbers, *rest: trained.append(numbers) or train(numbers, *rest))
+    rows = spark.range(0, 2000, 1, 4).selectExpr("id doc_id", "repeat(concat('word', id % 50, ' other', id % 7, ' '), 500) text")
+    got = score_documents(rows).agg({"train_tokens": "max"}).first()[0]
+    assert got > 1_700_000 and sum(len(r.words) // 4 for r in trained[0].collect()) == got
+
+
 @pytest.mark.parametrize("empty", [True, False])
 def test_odd_and_empty_tables(spark, docs, empty):
     rows = docs.where("doc_id < 0") if empty else docs.limit(5).union(docs.limit(5)).union(docs.limit(2).selectExpr("null", "text", "null", "null", "null", "spans", "kind", "x", "component"))
