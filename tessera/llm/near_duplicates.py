@@ -10,8 +10,8 @@
    lists are probed by binary search for the few that can still reach it. Links are
    decided on the full sets.
 
-A region larger than ``block`` sets is searched as pairs of blocks, so no task holds
-more than two blocks of a region, whatever its size.
+A region with more than ``block`` shingles is searched as pairs of blocks, so no task holds
+more than two blocks of a region, whatever the number and length of its texts.
 """
 
 from __future__ import annotations
@@ -189,7 +189,7 @@ def _search(size: int, percent: int, budget: int = 8 << 20):
     return search
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 50_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: int = 5_000_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Documents link when ``100 * |intersection| >= percent * |union|`` of their sets
@@ -210,7 +210,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, block: in
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("c")).where("b < c")
     near = bands.join(groups, "band").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
     regions = materialize(smallest_reachable(near))
-    blocked = regions.groupBy("component").agg(F.ceil(F.count("*") / block).cast("long").alias("n"))
+    sizes = regions.join(heads.select("doc_id", "n_shingles").dropDuplicates(["doc_id"]), F.col("node") == F.col("doc_id"))
+    blocked = sizes.groupBy("component").agg(F.least(F.ceil(F.sum("n_shingles") / block), F.count("*")).cast("long").alias("n"))
     # Blocks i and j of a region meet under one key; most regions are a single block.
     placed = (
         regions.join(blocked, "component")

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tessera.llm import language_model
+from tessera.llm import near_duplicates as near_module
 from tessera.llm.decontamination import benchmark_leaks
 from tessera.llm.language_model import score_documents
 from tessera.llm.line_spread import remove_spread_lines
@@ -121,6 +122,25 @@ def test_chain_of_near_copies_is_one_component_in_any_order():
         assert len(set(linked_sets(np.concatenate(order), np.arange(6) * 10, 80).tolist())) == 1
 
 
+def test_blocks_of_near_copies_are_bounded_by_their_length(spark, monkeypatch):
+    held = spark.sparkContext.accumulator(0)
+    search = near_module._search
+
+    def counted(*settings):
+        def count(batches):
+            for batch in batches:
+                held.add(batch.num_rows)
+                yield batch
+
+        return lambda batches: search(*settings)(count(batches))
+
+    monkeypatch.setattr(near_module, "_search", counted)
+    words = [f"w{i}" for i in range(1000)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(8)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), block=2000).collect()
+    assert {r.component_id for r in got} == {0} and held.value > len(rows)
+
+
 def test_packing_is_whole_and_gapless(docs):
     pieces = pack_documents(docs, TOKENIZER).collect()
     tokenizer = Tokenizer.from_file(TOKENIZER)
