@@ -318,7 +318,7 @@ def score_documents(
     """One row per document with its log10 probability, by word counts alone and by the model.
 
     Columns: ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those that occur in training documents),
-    ``train_tokens``, ``base_score`` (each token has probability (count + 1) / (tokens + distinct tokens)) and ``score``.
+    ``train_tokens``, ``base_score`` (each token has probability (count + 1) / (tokens + distinct tokens + 1), the last 1 for unknown ones) and ``score``.
 
     Documents for which ``held_out`` is true are scored only. All others are counted and train the recurrent unit. Counts of at most ``frequent`` words are
     sent to the tasks, the others are joined.
@@ -350,9 +350,9 @@ def score_documents(
     rare = rare.groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     logs = F.coalesce("logs", F.lit(0.0))
     others = int(vocabulary.by_number[: vocabulary.modelled].sum())
-    rest = math.log10(max(tokens - others + distinct - vocabulary.modelled, 1))
+    rest = math.log10(max(tokens - others + distinct - vocabulary.modelled + 1, 1))
     return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"), F.lit(int(tokens)).cast("long").alias("train_tokens"),
-        (F.col("counts") + logs - F.col("n_tokens") * math.log10(max(tokens + distinct, 1))).alias("base_score"),
+        (F.col("counts") + logs - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
         (F.col("model") + logs - F.col("n_rare") * rest).alias("score"),
     )

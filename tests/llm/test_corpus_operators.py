@@ -276,6 +276,13 @@ def test_model_beats_counts_on_held_out_texts(spark):
     assert got and sum(r.score for r in got) > 0.9 * sum(r.base_score for r in got)
 
 
+def test_count_scores_leave_a_share_for_unknown_words(spark):
+    rows = [(1, "a b a"), (2, "b c"), (3, "a unknown")]
+    got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), held_out="doc_id = 3").collect()}
+    # Seven training tokens, of which four are distinct: a, b, c and the end.
+    assert got[3].base_score == pytest.approx(np.log10(3 / 12) + np.log10(1 / 12) + np.log10(3 / 12))
+
+
 def test_model_learns_from_all_training_documents(spark, monkeypatch):
     trained = []
     train = language_model.train
