@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_model, line_spread, near_duplicates, packing, quality_rules, repeated_bytes, repeated_passages, web_archive
+from tessera.llm import (
+    decontamination,
+    fill_in_middle,
+    language_model,
+    line_spread,
+    near_duplicates,
+    packing,
+    quality_rules,
+    ranked_search,
+    repeated_bytes,
+    repeated_passages,
+    reply_trees,
+    web_archive,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -64,3 +77,26 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     pieces = packing.pack_documents(_table(spark, sf_dir, "documents"), path)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def fill_in_middle_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Form, cuts and digests of a fill-in-the-middle example for every document."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, sf_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def rank_for_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents nearest to every benchmark item by its terms."""
+    return ranked_search.rank_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """Turns and learned text of every conversation, read back from its transcript."""
+    transcripts = reply_trees.format_replies(*reply_trees.chain(conversations))
+    back = reply_trees.read_replies(transcripts.withColumn("formatted_chars", F.length("formatted").cast("long")))
+    turns = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"), "formatted_chars",
+    )

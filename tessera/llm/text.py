@@ -78,12 +78,15 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_spans(data: np.ndarray, rows: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, rows: np.ndarray, cuts: np.ndarray | None = None, gaps: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and for every row the index of its first word (with the total at the end).
 
-    ``cuts`` are further positions where a word ends and the next one begins.
+    ``cuts`` are further positions where a word ends and the next one begins; ``gaps`` tells
+    for every byte whether it lies between words.
     """
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[rows] = True
     if cuts is not None:
