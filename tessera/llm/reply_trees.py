@@ -82,21 +82,28 @@ def best_paths(replies: DataFrame, branches: int = 1) -> DataFrame:
     # After k rounds, `up` is 2**k steps above, and `total` and `length` cover the messages up to there.
     jumps, before = [], None
     while True:
-        jump = reach.where("up is not null").select(F.col("node").alias("from"), "up")
-        count = jump.count()
+        climbing = reach.where("up is not null")
+        count = climbing.count()
         if count in (0, before):  # none is left, or only circles and what hangs on them
             break
-        jumps.append(jump)
+        jumps.append(climbing.select(F.col("node").alias("from"), "up"))
         before = count
         above = reach.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("length").alias("longer"))
-        further = reach.join(above, "up", "left")
-        reach = materialize(further.select("node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")))
+        further = climbing.join(above, "up").select("node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("longer")).alias("length"))
+        reach = materialize(reach.where("up is null").unionByName(further))
     best = Window.partitionBy("node.tree_id").orderBy((F.col("total") / F.col("length")).desc(), "node.message_id")
     ends = reach.where("up is null").join(leaves, "node", "left_semi").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)
-    path = ends.select("node", F.col("node.message_id").alias("leaf_id"), "rank", F.lit(0).alias("back"))
+    ends = materialize(ends.select("node", F.col("node.message_id").alias("leaf_id"), "rank", F.lit(0).alias("back"), "length"))
+    path = ends.where("length = 1").drop("length")
+    below = None
     for k, jump in reversed(list(enumerate(jumps))):
+        # Each path joins in at the widest jump that it has room for.
+        entering = ends.where((F.col("length") > 2**k) & (F.col("length") <= 2 ** (k + 1))).drop("length")
+        below = entering if below is None else below.union(entering)
         both = F.array(F.struct("node", "back"), F.struct(F.col("up").alias("node"), (F.col("back") + 2**k).alias("back")))
-        path = path.join(jump, F.col("node") == F.col("from"), "left").select("leaf_id", "rank", F.explode(F.when(F.col("up").isNull(), F.slice(both, 1, 1)).otherwise(both)).alias("at")).select("leaf_id", "rank", "at.*")
+        steps = F.explode(F.when(F.col("up").isNull(), F.slice(both, 1, 1)).otherwise(both)).alias("at")
+        below = below.join(jump, F.col("node") == F.col("from"), "left").select("leaf_id", "rank", steps).select("at.node", "leaf_id", "rank", "at.back")
+    path = path if below is None else path.union(below)
     return path.select("node.tree_id", "node.message_id", "leaf_id", "rank", "back")
 
 
