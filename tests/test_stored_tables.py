@@ -1,13 +1,14 @@
 """Tables that outlive a run, and loads that stop rather than lose rows. All rows are made up for the tests."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import jobs, loads, quality
 from tessera.session import STORE_CONF
-from tessera.sources import TableStore
+from tessera.sources import TableStore, dated
 from tessera.sources.dated import merge_batch, read_target
 from tessera.sources.landed import read_pages, stamp_load
 
@@ -63,6 +64,36 @@ def test_last_merge_wins_and_a_table_may_begin_empty(spark, tmp_path):
     assert [tuple(r) for r in read_target(spark, target, ["k", "v"]).collect()] == [("a", 3)] * 2
 
 
+def test_merges_at_once_keep_the_rows_of_both(spark, tmp_path, monkeypatch):
+    target, kind = f"{tmp_path}/t", "date string, k string, v long"
+    merge = lambda rows: merge_batch(spark, target, spark.createDataFrame(rows, kind), ["date", "k"], "date", 1)
+    merge([("d1", "a", 1), ("d2", "a", 1)])
+    commit, others = dated._commit, [[("d1", "b", 2)], [("d3", "c", 3)]]
+
+    def commit_late(*args):
+        if others:  # another merge commits between this one's reading and its commit
+            merge(others.pop())
+        return commit(*args)
+
+    monkeypatch.setattr(dated, "_commit", commit_late)
+    merge([("d1", "a", 4), ("d1", "d", 5)])
+    assert sorted(map(tuple, read_target(spark, target, ["date", "k", "v"]).collect())) == [
+        ("d1", "a", 4), ("d1", "b", 2), ("d1", "d", 5), ("d2", "a", 1), ("d3", "c", 3),
+    ]
+    # As it was after the first commit.
+    assert read_target(spark, target, ["k"], until=1).count() == 2
+
+
+def test_many_merges_from_threads_lose_no_row(spark, tmp_path):
+    target, kind = f"{tmp_path}/t", "date string, k long"
+    merge = lambda k: merge_batch(spark, target, spark.createDataFrame([("d", k), (f"own {k}", k)], kind), ["date", "k"], "date", k)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(merge, range(6)))
+    stored = read_target(spark, target, ["date", "k"]).collect()
+    assert sorted(map(tuple, stored)) == sorted([("d", k) for k in range(6)] + [(f"own {k}", k) for k in range(6)])
+    assert dated.last_commit(spark, target) == 6
+
+
 def test_empty_feed_stops_the_guard(spark, sf001, tmp_path):
     for name, rows in (("video_daily_metrics", 5), ("video_metadata", 0)):
         spark.read.parquet(f"{sf001}/{name}.parquet").limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
