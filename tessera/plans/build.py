@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import loads
+from tessera.plans.load_log import log_loads
 from tessera.plans.models import Models
 from tessera.sources import RawTables, TableStore
 from tessera.sources.dated import merge_batch
+from tessera.sources.landed import CHANNEL_REPORT_LAYOUT, decode_report_rows
 
 STAGING_VIEWS = (
     "stage_page_views",
@@ -96,13 +99,14 @@ def load_video_feeds(
     mode: str = "incremental",
     run_tag: int | None = None,
 ) -> DataFrame:
-    """Refresh window, empty-feed guard, merge of video-day rows, replace of metadata and playlists.
+    """Refresh window, empty-feed guard, merge of video-day rows, replace of channel days, metadata and playlists.
 
     The guard runs on the batches before anything is written, so an empty
     pull leaves the stored tables as they were.
     """
     batch = loads.video_refresh_rows(raw.video_daily_metrics, as_of, mode)
-    feeds = {"video_daily": batch, "video_metadata": raw.video_metadata, "video_playlists": raw.video_playlists}
+    channel = loads.channel_history(raw.table("channel_daily_metrics"), as_of)
+    feeds = {"video_daily": batch, "channel_daily": channel, "video_metadata": raw.video_metadata, "video_playlists": raw.video_playlists}
     report = loads.feed_counts(feeds)
     rows = report.collect()
     loads.enforce_nonempty(rows)
@@ -113,10 +117,21 @@ def load_video_feeds(
     merge_batch(spark, daily_target, loads.latest_per_video_day(batch), list(loads.VIDEO_KEYS), "date", run_tag)
     store.write(raw.video_metadata, "video_metadata")
     store.write(raw.video_playlists, "video_playlists")
-    actions = {"video_daily": "merge", "video_metadata": "replace", "video_playlists": "replace"}
-    where = {"video_daily": daily_target}
+    where = {"channel_daily": store.write(channel, "channel_daily_metrics"), "video_daily": daily_target}
     out = [
-        (r["feed"], r["row_count"], r["status"], actions[r["feed"]], where.get(r["feed"]) or store.latest_path(r["feed"]))
+        (r["feed"], r["row_count"], r["status"], "merge" if r["feed"] == "video_daily" else "replace", where.get(r["feed"]) or store.latest_path(r["feed"]))
         for r in rows
     ]
+    load_id = f"{time.time():.6f}"
+    log_loads(store, [(r["feed"], load_id, None, None, r["row_count"]) for r in rows])
     return spark.createDataFrame(out, "feed string, row_count bigint, status string, action string, location string")
+
+
+def load_channel_feed(store: TableStore, report: DataFrame, as_of: dt.date) -> DataFrame:
+    """Replace the stored channel history by the days of a report (``row``: positional values), up to two days before ``as_of``.
+
+    A report without a day in that range stops the load, and the stored table stays as it was.
+    """
+    days = loads.channel_history(decode_report_rows(report, CHANNEL_REPORT_LAYOUT), as_of)
+    loads.enforce_nonempty(loads.feed_counts({"channel_daily": days}).collect())
+    return store.publish(days, "channel_daily_metrics")

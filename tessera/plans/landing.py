@@ -7,10 +7,13 @@ stored beside the table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import keep_one
+from tessera.plans.load_log import feed_freshness, log_loads, read_load_log
 from tessera.plans.loads import latest_batch
 from tessera.sources import RawTables, TableStore
 from tessera.sources.landed import conform_types, shape_video_metadata
@@ -42,31 +45,17 @@ def latest_records(records: DataFrame, keys: list[str]) -> DataFrame:
     return keep_one(records, keys, [F.col("page_id").desc(), F.col("place").desc(), F.col("_dlt_id").desc()])
 
 
-def replace_table(spark: SparkSession, name: str, rows: DataFrame, pages: DataFrame, records: DataFrame) -> DataFrame:
-    """Store what was rejected and how much it is, then replace the table."""
-    store = TableStore(spark)
-    kept_aside = {"pages": pages, "records": records.select("page_id", "place", F.to_json("record").alias("record"))}
-    counts = [
-        store.publish(df, f"{name}__rejected_{what}").agg(F.count("*").alias("rejected")).select(F.lit(what).alias("what"), "rejected")
-        for what, df in kept_aside.items()
-    ]
-    store.write(counts[0].union(counts[1]), f"{name}__rejected_counts")
-    return store.publish(rows, name)
-
-
-def load_video_metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Replace the video metadata with the newest full fetch; records without an id are rejected."""
-    records, pages = landed_records(RawTables(spark, raw_dir).table("landed_pages"), "video_metadata", "items")
+def _video_metadata(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Video metadata rows, and records without an id."""
     records = records.withColumn("id", field("id"))
     snippet = F.struct(*[field(f"snippet.{n}").alias(n) for n in ("title", "publishedAt", "channelTitle", "description")], field("snippet.tags", "array<string>").alias("tags"))
     details = F.struct(field("contentDetails.duration").alias("duration"))
     items = latest_records(records.where("id is not null"), ["id"]).select("id", snippet.alias("snippet"), details.alias("contentDetails"))
-    return replace_table(spark, "video_metadata", shape_video_metadata(items), pages, records.where("id is null"))
+    return shape_video_metadata(items), records.where("id is null")
 
 
-def load_email_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Replace the recipient activity with the newest fetch; records without a recipient key are rejected."""
-    records, pages = landed_records(RawTables(spark, raw_dir).table("landed_pages"), "email_activity", "emails")
+def _email_activity(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of recipient activity, and records without a recipient key."""
     records = records.withColumn("campaign_id", field("campaign_id")).withColumn("email_id", field("email_id"))
     keyed = F.coalesce(F.col("email_id") != "", F.lit(False))
     action = lambda a: F.struct(
@@ -77,12 +66,11 @@ def load_email_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
     rows = latest_records(records.where(keyed), ["campaign_id", "email_id"]).select(
         "campaign_id", "email_id", field("email_address").alias("email_address"), F.transform(field("activity", "array<variant>"), action).alias("activity")
     )
-    return replace_table(spark, "email_activity", rows, pages, records.where(~keyed))
+    return rows, records.where(~keyed)
 
 
-def load_email_campaigns(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Replace the campaigns with the newest fetch; a rate with a fraction goes to its column for decimals."""
-    records, pages = landed_records(RawTables(spark, raw_dir).table("landed_pages"), "campaigns", "campaigns")
+def _campaigns(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Campaign rows, and records without an id."""
     records = records.withColumn("id", field("id"))
     named = lambda path, kind="string": field(path, kind).alias(path.replace(".", "__"))
     rates = ["report_summary__open_rate", "report_summary__click_rate"]
@@ -93,7 +81,69 @@ def load_email_campaigns(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
     rows = conform_types(rows, dict.fromkeys(rates, "bigint"))
     plain = [c for c in rows.columns if "__v_" not in c and c not in rates]
-    return replace_table(spark, "email_campaigns", rows.select(*plain, *[c for r in rates for c in (r, f"{r}__v_double")]), pages, records.where("id is null"))
+    return rows.select(*plain, *[c for r in rates for c in (r, f"{r}__v_double")]), records.where("id is null")
+
+
+#: Per feed: the list field of its pages, the table it fills, and what makes rows of its records.
+FEEDS = {
+    "video_metadata": ("items", "video_metadata", _video_metadata),
+    "email_activity": ("emails", "email_activity", _email_activity),
+    "campaigns": ("campaigns", "email_campaigns", _campaigns),
+}
+
+
+def load_feed(store: TableStore, pages: DataFrame, feed: str) -> DataFrame:
+    """Replace a feed's table with the newest load among ``pages``, store what was rejected and log the load."""
+    list_field, name, shape = FEEDS[feed]
+    records, bad_pages = landed_records(pages, feed, list_field)
+    rows, bad_records = shape(records)
+    kept_aside = {"pages": bad_pages, "records": bad_records.select("page_id", "place", F.to_json("record").alias("record"))}
+    counts = {what: store.publish(df, f"{name}__rejected_{what}").count() for what, df in kept_aside.items()}
+    store.write(store.spark.createDataFrame(list(counts.items()), "what string, rejected bigint"), f"{name}__rejected_counts")
+    table = store.publish(rows, name)
+    load = pages.where(F.col("feed") == feed).groupBy("_dlt_load_id").count().orderBy(F.desc("_dlt_load_id")).first()
+    if load:
+        log_loads(store, [(feed, load["_dlt_load_id"], load["count"], counts["pages"], table.count())])
+    return table
+
+
+def load_video_metadata(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace the video metadata with the newest full fetch; records without an id are rejected."""
+    return load_feed(TableStore(spark), RawTables(spark, raw_dir).table("landed_pages"), "video_metadata")
+
+
+def load_email_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace the recipient activity with the newest fetch; records without a recipient key are rejected."""
+    return load_feed(TableStore(spark), RawTables(spark, raw_dir).table("landed_pages"), "email_activity")
+
+
+def load_email_campaigns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Replace the campaigns with the newest fetch; a rate with a fraction goes to its column for decimals."""
+    return load_feed(TableStore(spark), RawTables(spark, raw_dir).table("landed_pages"), "campaigns")
+
+
+def _run_landed_loads(spark: SparkSession, raw_dir: str) -> TableStore:
+    """Run all loads of the landed pages, each feed's oldest first."""
+    store, pages = TableStore(spark), RawTables(spark, raw_dir).table("landed_pages")
+    loads = pages.where(F.col("feed").isin(*FEEDS)).select("feed", "_dlt_load_id").distinct().collect()  # a row per load
+
+    def run(feed: str) -> None:
+        for load_id in sorted(r["_dlt_load_id"] for r in loads if r.feed == feed):
+            load_feed(store, pages.where(F.col("_dlt_load_id") == load_id), feed)
+
+    with ThreadPoolExecutor(len(FEEDS)) as pool:
+        list(pool.map(run, FEEDS))
+    return store
+
+
+def load_log(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run all loads of the landed pages and return the log that they leave."""
+    return read_load_log(_run_landed_loads(spark, raw_dir))
+
+
+def landed_feed_freshness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest load of every landed feed, read from the load log alone."""
+    return feed_freshness(read_load_log(_run_landed_loads(spark, raw_dir)))
 
 
 NEWEST_PAGES_SQL = """
@@ -135,3 +185,20 @@ FROM (SELECT *, CAST(r->>'$.report_summary.open_rate' AS DOUBLE) AS o, CAST(r->>
       FROM ({LANDED_RECORDS_SQL.format("campaigns", "campaigns")}))
 QUALIFY row_number() OVER (PARTITION BY r->>'$.id' ORDER BY page_id DESC, place DESC) = 1
 """
+
+LOAD_LOG_SQL = """
+WITH read AS (
+  SELECT feed, _dlt_load_id AS load_id, page_id,
+         CASE WHEN json_type(json, '$.' || list) = 'ARRAY' THEN CAST(json_extract(json, '$.' || list) AS JSON[]) END AS records
+  FROM (SELECT *, CASE feed WHEN 'video_metadata' THEN 'items' WHEN 'email_activity' THEN 'emails' ELSE 'campaigns' END AS list,
+               CASE WHEN json_valid(body) THEN body END AS json
+        FROM landed_pages WHERE feed IN ('video_metadata', 'email_activity', 'campaigns'))),
+found AS (
+  SELECT feed, load_id, count(DISTINCT CASE WHEN feed <> 'email_activity' THEN r->>'$.id'
+    WHEN coalesce(r->>'$.email_id', '') <> '' THEN concat(r->>'$.campaign_id', '|', r->>'$.email_id') END) AS rows
+  FROM (SELECT feed, load_id, unnest(records) AS r FROM read) GROUP BY ALL)
+SELECT feed, load_id, make_timestamp(CAST(CAST(load_id AS DECIMAL(24, 6)) * 1000000 AS BIGINT)) AS loaded_at, count(*) AS pages,
+       count(*) FILTER (records IS NULL) AS rejected_pages, coalesce(any_value(rows), 0) AS rows,
+       CASE WHEN count(*) = count(*) FILTER (records IS NULL) THEN 'unreadable' WHEN coalesce(any_value(rows), 0) = 0 THEN 'no rows' ELSE 'ok' END AS status
+FROM read LEFT JOIN found USING (feed, load_id) GROUP BY feed, load_id
+"""

@@ -46,6 +46,24 @@ def video_refresh_rows(
     return metrics.where(in_window(F.col("date"), start, end))
 
 
+CHANNEL_COLUMNS = (
+    "date", "views", "estimated_minutes_watched", "subscribers_gained", "subscribers_lost", "subscribers_net",
+    "estimated_revenue", "average_view_duration", "average_view_percentage", "likes", "comments", "shares",
+)
+
+
+def channel_history(days: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per day of the channel's whole history up to two days before ``as_of``, with net subscribers.
+
+    Of a day's loads, if rows carry their load, the latest counts. Missing values stay NULL.
+    """
+    start, end = refresh_window(as_of, "full")
+    rows = days.where(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$") & in_window(F.col("date"), start, end))
+    if "_dlt_load_id" in days.columns:
+        rows = keep_one(rows, ["date"], [F.col("_dlt_load_id").desc(), F.col("_dlt_id").desc()])
+    return rows.withColumn("subscribers_net", F.col("subscribers_gained") - F.col("subscribers_lost")).select(*CHANNEL_COLUMNS)
+
+
 def video_backfill_chunks(videos: DataFrame, end_date: dt.date, days: int = 366) -> DataFrame:
     """Per video, consecutive ranges of at most ``days`` days from publication to ``end_date``."""
     distinct = videos.select("video_id", "publish_date").where(F.col("publish_date").isNotNull()).distinct()
@@ -121,6 +139,13 @@ SELECT * FROM video_daily_metrics
 WHERE TRY_CAST(date AS DATE) BETWEEN DATE '2025-12-26' AND DATE '2025-12-29'
 """
 
+LOAD_CHANNEL_FEED_SQL = """
+SELECT date, views, estimated_minutes_watched, subscribers_gained, subscribers_lost, subscribers_gained - subscribers_lost AS subscribers_net,
+       estimated_revenue, average_view_duration, average_view_percentage, likes, comments, shares
+FROM channel_daily_metrics WHERE TRY_CAST(date AS DATE) BETWEEN DATE '2013-01-01' AND DATE '2025-12-29'
+QUALIFY row_number() OVER (PARTITION BY date ORDER BY _dlt_load_id DESC, _dlt_id DESC) = 1
+"""
+
 VIDEO_BACKFILL_CHUNKS_SQL = with_ctes(
     {"stg_meta": STAGE_VIDEO_METADATA_CTE},
     """SELECT video_id, CAST(i + 1 AS INTEGER) AS chunk_index, CAST(publish_date + CAST(i * 366 AS INTEGER) AS DATE) AS chunk_start,

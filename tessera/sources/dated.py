@@ -97,6 +97,13 @@ def merge_batch(
         batch.unpersist()
 
 
+def replace_dates(spark: SparkSession, target: str, rows: DataFrame, dates: list, partition_col: str = "date") -> None:
+    """Replace all rows of the given dates; a date without new rows ends up empty. ``rows`` holds no other dates."""
+    version = _new_version(0)
+    rows.sortWithinPartitions(partition_col).write.mode("errorifexists").parquet(f"{target}/{DATA}/version={version}")
+    _commit(spark, target, dates, rows.schema[partition_col].dataType, version, None)
+
+
 def _new_version(batch_id: int) -> str:
     return f"v{batch_id}-{uuid.uuid4().hex}"
 
@@ -125,18 +132,19 @@ def _write_merged(
     merged.sortWithinPartitions(partition_col).write.mode("errorifexists").parquet(f"{target}/{DATA}/version={version}")
 
 
-def _commit(spark: SparkSession, target: str, touched: list, part_type, version: str, seen: int) -> bool:
-    """Make a version current for its dates, unless one of them changed after the commit ``seen``."""
+def _commit(spark: SparkSession, target: str, touched: list, part_type, version: str, seen: int | None) -> bool:
+    """Make a version current for its dates, unless one of them changed after the commit ``seen``, if given."""
     entry = f"{target}/{LOG}/_{version}"  # readers of the log don't see names with an underscore
     log_schema = StructType([StructField("part", part_type), StructField("version", StringType())])
     # A table that begins without rows still gets its first commit.
     spark.createDataFrame([(d, version) for d in touched or [None]], log_schema).coalesce(1).write.parquet(entry)
-    number = seen
+    number = last_commit(spark, target) if seen is None else seen
     while not _rename(spark, entry, f"{target}/{LOG}/commit={number + 1}"):
         number = last_commit(spark, target)
-        since = spark.read.parquet(f"{target}/{LOG}").where(F.col("commit") > seen)
-        if since.where(_among("part", touched)).limit(1).count():
-            return False
+        if seen is not None:
+            since = spark.read.parquet(f"{target}/{LOG}").where(F.col("commit") > seen)
+            if since.where(_among("part", touched)).limit(1).count():
+                return False
     return True
 
 

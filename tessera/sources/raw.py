@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Raw tables of the business, as landed by the loaders.
 RAW_TABLES = (
@@ -61,3 +65,25 @@ class RawTables:
         if name in RAW_TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def shard_dates(spark: SparkSession, folder: str) -> dict[dt.date, str]:
+    """Path of every daily shard in a folder, by the date at the end of its name (``events_20251231``, ``day=20251231``)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = {}
+    for status in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path):
+        name = status.getPath().getName()
+        digits = re.search(r"(?<!\d)\d{8}$", name)
+        if digits and status.isDirectory():
+            found[dt.datetime.strptime(digits[0], "%Y%m%d").date()] = f"{folder}/{name}"
+    return found
+
+
+def read_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The given shards as one table, with each row's ``shard_date``.
+
+    No other shard is opened. Shards may gain columns over time; a column that
+    older ones lack reads as NULL.
+    """
+    day = F.regexp_extract("_metadata.file_path", r"(\d{8})/[^/]*$", 1)
+    return spark.read.option("mergeSchema", "true").parquet(*paths).withColumn("shard_date", F.to_date(day, "yyyyMMdd"))
