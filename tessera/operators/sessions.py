@@ -3,7 +3,7 @@
 A plain ``lag`` over ``Window.partitionBy(key)`` sorts every row of a key in
 one task; a crawler or a shared mailbox can hold a large share of all rows.
 Here rows are windowed per ``(key, bucket)`` where the bucket is a coarse
-function of time (a day, say). Each bucket reports its first and last time
+function of time (a day, say), or a range of about equally many rows. Each bucket reports its first and last time
 and how many sessions start inside it; a small window over the buckets of a
 key carries the previous bucket's last time and the running session count;
 a join back on ``(key, bucket)`` gives every row its session number. The
@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ranges import in_even_ranges
 from tessera.session import materialize
 
 ContinueRule = Callable[[Column, Column], Column]
@@ -28,7 +29,7 @@ def sessionize(
     keys: Sequence[str],
     ts: str,
     continues: ContinueRule,
-    bucket: Callable[[Column], Column] = F.to_date,
+    bucket: Callable[[Column], Column] | None = F.to_date,
     tiebreak: Sequence[str] = (),
     out: str = "session_number",
     total: str | None = None,
@@ -38,7 +39,9 @@ def sessionize(
 
     ``continues(prev_ts, ts)`` is true when a row joins the session of the
     row before it in ``(ts, *tiebreak)`` order. ``bucket`` maps a time to a
-    value that never decreases as time grows. Keys and times must be
+    value that never decreases as time grows. Without one, rows are cut into ranges
+    of about equal size, for keys that may hold any number of rows in a short time;
+    that takes one more shuffle. Keys and times must be
     non-NULL. With ``total``, each row also gets the key's session count.
     With ``distinct_rows``, exact repeated rows count once; they are removed
     after one shuffle by ``(key, bucket)``, which the windows then reuse.
@@ -46,7 +49,7 @@ def sessionize(
     keys = list(keys)
     b, prev, inner, run = "_ss_bucket", "_ss_prev", "_ss_inner", "_ss_run"
     part = keys + [b]
-    rows = df.withColumn(b, bucket(F.col(ts)))
+    rows = df.withColumn(b, bucket(F.col(ts))) if bucket else in_even_ranges(df, [*keys, ts, *tiebreak], b)
     if distinct_rows:
         rows = rows.repartition(*part).dropDuplicates()
     w = Window.partitionBy(*part).orderBy(F.col(ts), *[F.col(c) for c in tiebreak])

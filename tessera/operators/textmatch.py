@@ -5,8 +5,9 @@ theta join. For slugs that are plain text without ``/`` it is the same as:
 some piece that follows a ``/`` starts with the slug. Each distinct path
 (and the rare query part holding a ``/``) is cut into its pieces, and the
 piece prefixes of the slug lengths become candidate keys that meet the slugs
-in an ordinary equi-join. Only slugs that hold regular-expression characters
-or ``/`` fall back to a regex join, which sees distinct URLs only.
+in an ordinary equi-join. A slug that holds regular-expression characters
+or ``/`` is looked up by the fixed text it begins with in the same way, and only
+URLs that have this text are tested against the pattern.
 """
 
 from __future__ import annotations
@@ -22,11 +23,29 @@ def _plain(slug):
     return ~F.coalesce(slug.rlike(REGEX_SPECIAL), F.lit(False))
 
 
+def fixed_start(slug: str) -> F.Column:
+    """Text that must follow a ``/`` wherever ``'/' + slug`` matches as a pattern; ``''`` if nothing must.
+
+    It ends before the first special character, and a ``?``, ``*`` or ``{`` also takes the
+    character before it. A pattern with alternatives has no text that all of them need.
+    """
+    s = F.col(slug)
+    start = F.regexp_extract(s, r"^[^\\^$.|?*+()\[\]{}/]*", 0)
+    optional = F.substr(s, F.length(start) + 1, F.lit(1)).isin("?", "*", "{")
+    return F.when(s.contains("|"), "").when(optional, F.substr(start, F.lit(1), F.greatest(F.length(start) - 1, F.lit(0)))).otherwise(start)
+
+
 def has_patterns(posts: DataFrame, slug: str) -> bool:
     """Whether some slug is more than plain text."""
     return posts.where(F.col(slug).isNotNull() & ~_plain(F.col(slug))).limit(1).count() > 0
 
 
+def split_patterns(posts: DataFrame, slug: str) -> tuple[DataFrame, DataFrame]:
+    """(posts whose slug is plain text, posts whose slug is a pattern)."""
+    known = posts.where(F.col(slug).isNotNull())
+    return known.where(_plain(F.col(slug))), known.where(~_plain(F.col(slug)))
+
+
 def without_query(url: str) -> F.Column:
     """The URL up to its first ``?``, or all of it if a ``/`` follows: as much as a plain slug can match."""
     u, q = F.col(url), F.instr(url, "?")
@@ -34,10 +53,19 @@ def without_query(url: str) -> F.Column:
     return F.when((q > 0) & ~rest.contains("/"), F.substr(u, F.lit(1), q - 1)).otherwise(u)
 
 
-def _prefix_pairs(texts: DataFrame, col: str, plain_posts: DataFrame, slug: str, lengths: list[int]) -> DataFrame:
-    """(text, post) pairs where a piece after a ``/`` in the text starts with the slug."""
+def _lengths(posts: DataFrame, slug: str) -> list[int]:
+    """Prefix lengths worth trying: at most as many as the longest slug has characters, however many posts there are."""
+    return sorted(r[0] for r in posts.select(F.length(slug).alias("n")).distinct().collect() if r[0] is not None)
+
+
+def _prefix_pairs(texts: DataFrame, col: str, plain_posts: DataFrame, slug: str, lengths: list[int], all_texts: bool = False) -> DataFrame:
+    """(text, post) pairs where a piece after a ``/`` in the text starts with the slug.
+
+    With ``all_texts``, an empty slug also meets texts that have no ``/``.
+    """
     distinct = texts.select(F.col(col).alias("_s")).where(F.col("_s").isNotNull()).distinct()
-    pieces = distinct.select("_s", F.explode(F.slice(F.split("_s", "/"), 2, 1 << 30)).alias("_piece"))
+    cut = F.slice(F.split("_s", "/"), 2, 1 << 30)
+    pieces = distinct.select("_s", F.explode(F.concat(cut, F.array(F.lit(""))) if all_texts else cut).alias("_piece"))
     wanted = F.array(*[F.lit(n) for n in lengths]) if lengths else F.array().cast("array<int>")
     prefixes = pieces.select(
         "_s",
@@ -60,13 +88,8 @@ def match_slug_contains(urls: DataFrame, url: str, posts: DataFrame, slug: str)
     paths, not distinct URLs with their tracking parameters) and from the
     rare query parts that contain a ``/``.
     """
-    plain_posts = posts.where(F.col(slug).isNotNull() & _plain(F.col(slug)))
-    regex_posts = posts.where(F.col(slug).isNotNull() & ~_plain(F.col(slug)))
-    # Prefix lengths worth trying: the distinct lengths of plain slugs. The
-    # set is bounded by the longest slug, not by the number of posts.
-    lengths = sorted(
-        r[0] for r in plain_posts.select(F.length(slug).alias("n")).distinct().collect() if r[0] is not None
-    )
+    plain_posts, regex_posts = split_patterns(posts, slug)
+    lengths = _lengths(plain_posts, slug)
     u = F.col(url)
     q = F.instr(u, "?")
     keyed = urls.withColumn("_head", F.when(q > 0, F.substr(u, F.lit(1), q - 1)).otherwise(u)).withColumn(
@@ -77,12 +100,13 @@ def match_slug_contains(urls: DataFrame, url: str, posts: DataFrame, slug: str)
     by_head = keyed.join(head_pairs, keyed["_head"] == head_pairs["_s"], "inner").drop("_s")
     by_tail = keyed.join(tail_pairs, keyed["_tail"] == tail_pairs["_s"], "inner").drop("_s")
     matched = by_head.unionByName(by_tail)
-    # The regex join runs only when some slug really is a pattern; posts are
-    # a dimension, so asking whether one exists reads one row at most.
+    # Patterns cost a lookup in whole URLs; posts are a dimension, so asking
+    # whether there is one reads one row at most.
     if has_patterns(posts, slug):
-        distinct_urls = urls.select(F.col(url).alias("_u")).where(F.col("_u").isNotNull()).distinct()
-        regex_pairs = distinct_urls.join(regex_posts, F.expr(f"_u RLIKE concat('/', `{slug}`)"), "inner")
-        by_regex = keyed.join(regex_pairs, keyed[url] == regex_pairs["_u"], "inner").drop("_u")
+        regex_posts = regex_posts.withColumn("_fixed", fixed_start(slug))
+        regex_pairs = _prefix_pairs(urls, url, regex_posts, "_fixed", _lengths(regex_posts, "_fixed"), all_texts=True)
+        regex_pairs = regex_pairs.where(F.expr(f"_s RLIKE concat('/', `{slug}`)")).drop("_fixed")
+        by_regex = keyed.join(regex_pairs, keyed[url] == regex_pairs["_s"], "inner").drop("_s")
         matched = matched.unionByName(by_regex)
     # A post can match a row through its path and its query part: keep one.
     return matched.dropDuplicates().drop("_head", "_tail")

@@ -105,7 +105,7 @@ def submission_clusters(submissions: DataFrame, rules: Rules = DEFAULT_RULES) ->
         ["email"],
         "submitted_at",
         _continues_cluster,
-        bucket=lambda t: F.date_trunc("month", t),
+        bucket=None,  # a shared mailbox can hold any share of a month's submissions
         tiebreak=["submission_id"],
         out="cluster_number",
         total="_clusters",

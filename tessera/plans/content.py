@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import joined_pair, year_month
 from tessera.operators import match_slug_contains, match_slug_segment
-from tessera.operators.textmatch import has_patterns, without_query
+from tessera.operators.textmatch import has_patterns, split_patterns, without_query
 from tessera.session import materialize
 from tessera.plans.video import VIDEO_DIM_CTES
 from tessera.plans.staging import STAGE_BLOG_POSTS_CTE, STAGE_PAGE_VIEWS_CTE, STAGE_PODCAST_EPISODES_CTE, with_ctes
@@ -18,23 +18,36 @@ def blog_post_dim(posts: DataFrame) -> DataFrame:
     return posts.select("post_id", "slug", "title", "published_at", "modified_at", "url")
 
 
-def _matched_url(dim: DataFrame, whole_segments: bool = False):
-    # Tracking parameters make URLs unique. Only a slug that is a pattern can match them.
-    url = F.col("page_location") if not whole_segments and has_patterns(dim, "slug") else without_query("page_location")
-    return url.alias("page_location")
+def _matches(groups: DataFrame, dim: DataFrame, coarsen) -> DataFrame:
+    """Groups of whole URLs with the posts whose slug they contain.
+
+    Tracking parameters make URLs unique, and only a slug that is a pattern can match them. All others
+    are matched after ``coarsen`` has joined the groups that differ in such parameters alone.
+    """
+    posts = dim.select("post_id", "slug")
+    plain, patterns = split_patterns(posts, "slug")
+    coarse = coarsen(groups.withColumn("page_location", without_query("page_location")))
+    matched = match_slug_contains(coarse, "page_location", plain, "slug")
+    return matched.unionByName(match_slug_contains(groups, "page_location", patterns, "slug"))
 
 
-def _traffic(page_views: DataFrame, dim: DataFrame, matcher) -> DataFrame:
+def _traffic(page_views: DataFrame, dim: DataFrame, whole_segments: bool) -> DataFrame:
     # Count views per (date, URL, source/medium) first: URLs repeat heavily,
     # so the match runs on far fewer rows, and a hot post arrives as a few
     # pre-counted groups rather than as every single view.
+    whole = not whole_segments and has_patterns(dim, "slug")
+    url = F.col("page_location") if whole else without_query("page_location")
     grouped = page_views.where(F.col("page_location").isNotNull()).groupBy(
-        "date", _matched_url(dim, matcher is match_slug_segment), joined_pair("source", "medium").alias("source_medium")
+        "date", url.alias("page_location"), joined_pair("source", "medium").alias("source_medium")
     ).agg(F.count(F.lit(1)).alias("_views"))
     # The URL groups feed both the match and the join back to their counts:
     # compute them once, so the event table is scanned once.
     grouped = materialize(grouped)
-    matched = matcher(grouped, "page_location", dim.select("post_id", "slug"), "slug")
+    if whole:
+        matched = _matches(grouped, dim, lambda g: g.groupBy("date", "page_location", "source_medium").agg(F.sum("_views").alias("_views")))
+    else:
+        matcher = match_slug_segment if whole_segments else match_slug_contains
+        matched = matcher(grouped, "page_location", dim.select("post_id", "slug"), "slug")
     return matched.groupBy("date", "post_id", "slug", "source_medium").agg(F.sum("_views").alias("sessions"))
 
 
@@ -44,12 +57,12 @@ def blog_post_traffic(page_views: DataFrame, dim: DataFrame) -> DataFrame:
     The slug is read as a regular expression, so slug ``a`` also matches
     ``/a-b`` and one view may count for several posts.
     """
-    return _traffic(page_views, dim, match_slug_contains)
+    return _traffic(page_views, dim, whole_segments=False)
 
 
 def blog_post_traffic_exact_slug(page_views: DataFrame, dim: DataFrame) -> DataFrame:
     """As :func:`blog_post_traffic`, but a URL path segment must equal the slug."""
-    return _traffic(page_views, dim, match_slug_segment)
+    return _traffic(page_views, dim, whole_segments=True)
 
 
 def blog_post_sessions(visits: DataFrame, dim: DataFrame) -> DataFrame:
@@ -59,17 +72,22 @@ def blog_post_sessions(visits: DataFrame, dim: DataFrame) -> DataFrame:
     visitor or session id are not counted. Views are first reduced to one
     row per (date, URL, source/medium, visit), then matched.
     """
+    whole = has_patterns(dim, "slug")
+    url = F.col("page_location") if whole else without_query("page_location")
     keyed = visits.where(
         F.col("page_location").isNotNull() & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
     ).select(
         "date",
-        _matched_url(dim),
+        url.alias("page_location"),
         joined_pair("source", "medium").alias("source_medium"),
         "user_pseudo_id",
         "ga_session_id",
     ).distinct()
     keyed = materialize(keyed)
-    matched = match_slug_contains(keyed, "page_location", dim.select("post_id", "slug"), "slug")
+    if whole:
+        matched = _matches(keyed, dim, DataFrame.distinct)
+    else:
+        matched = match_slug_contains(keyed, "page_location", dim.select("post_id", "slug"), "slug")
     return matched.groupBy("date", "post_id", "slug", "source_medium").agg(
         F.count_distinct("user_pseudo_id", "ga_session_id").alias("visits")
     )

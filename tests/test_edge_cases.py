@@ -2,7 +2,9 @@
 
 import datetime as dt
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import (
@@ -22,9 +24,11 @@ from tessera.operators import (
     match_slug_segment,
     percentile_bands,
     sessionize,
+    sessions,
     upsert,
 )
-from tessera.plans import assessment, revenue
+from tessera.plans import assessment, content, revenue
+from tessera.session import materialize
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -45,7 +49,12 @@ def test_cluster_gap_boundary(spark):
     assert got == {"1": (1, 2), "2": (1, 2), "3": (2, 2)}
 
 
-def test_sessionize_matches_brute_force_across_buckets(spark):
+@pytest.mark.parametrize("bucket", [lambda c: F.date_trunc("hour", c), None])
+def test_sessionize_matches_brute_force_across_buckets(spark, bucket, monkeypatch):
+    # Ranges aren't joined up again, so the hot user's rows lie in several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", str(bucket is not None).lower())
+    monkeypatch.setattr(sessions, "materialize", lambda df: spread.append(materialize(df)) or spread[-1])
+    spread = []
     rng = random.Random(7)
     rows = []
     for user in ("hot", "u1", "u2"):
@@ -58,7 +67,10 @@ def test_sessionize_matches_brute_force_across_buckets(spark):
     def gap30(prev, cur):
         return elapsed_micros(prev, cur) <= F.lit(30 * 60 * 1_000_000)
 
-    got = {r["id"]: r["s"] for r in sessionize(df, ["u"], "t", gap30, bucket=lambda c: F.date_trunc("hour", c), tiebreak=["id"], out="s").collect()}
+    got = {r["id"]: r["s"] for r in sessionize(df, ["u"], "t", gap30, bucket=bucket, tiebreak=["id"], out="s").collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    largest = max(r["count"] for r in spread[0].groupBy("u", "_ss_bucket").count().collect())
+    assert largest < 150
     expected = {}
     for user in ("hot", "u1", "u2"):
         mine = sorted((t, i) for u, i, t in rows if u == user)
@@ -221,6 +233,40 @@ def test_percentile_bands(spark):
     assert percentile_bands(ten.where("x < 10"), ["q"], "x", [0.5], ["p50"], min_n=10).count() == 0
 
 
+def test_percentiles_equal_those_of_one_task(spark):
+    rng = random.Random(5)
+    values = [None, float("inf"), *(rng.gauss(0, 5) for _ in range(40))]
+    rows = [(q, rng.choice(values[: rng.choice([3, 42])])) for q in (1, 2, 2, None) for _ in range(rng.choice([1, 2, 400]))] + [(9, None)]
+    df = spark.createDataFrame(rows, "q int, x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    names = [f"p{p}" for p in probs]
+    got = {r["q"]: [r[n] for n in names] for r in percentile_bands(df, ["q"], "x", probs, names).collect()}
+    expected = {r["q"]: r["p"] or [None] * len(probs) for r in df.groupBy("q").agg(F.percentile("x", probs).alias("p")).collect()}
+    assert set(got) == set(expected)
+    for q, values in expected.items():
+        assert got[q] == pytest.approx(values, nan_ok=True) if values[0] is not None else got[q] == values
+
+
+def test_slug_patterns_are_looked_up_by_their_fixed_text(spark):
+    slugs = ["a.b", "ab?c", "ab*", "x|yz", "2024/post", "(?i:AB)", "ab+c", "?x", "a[bc]d", "", "ab", ".*", "ab{0,1}c", "c$", r"a\\.b"]
+    urls = ["h/a.b", "h/aXb", "h/ac", "h/abbc", "h/a", "yz", "h/x", "x", "h/2024/post-1", "h/aB", "h/q?r=/abc", "h/acd?x", "h/c", "h/c/d", "", None]
+    posts = spark.createDataFrame(list(enumerate(slugs)), "post_id int, slug string")
+    matched = match_slug_contains(spark.createDataFrame([(u,) for u in urls], "u string"), "u", posts, "slug")
+    got = sorted((r["u"], r["post_id"]) for r in matched.collect())
+    assert got == sorted((u, i) for u in urls if u is not None for i, s in enumerate(slugs) if re.search(f"/{s}", u))
+    plan = matched._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_traffic_of_plain_slugs_and_patterns(spark):
+    day = dt.date(2024, 1, 1)
+    views = [(day, f"h/{page}?utm={i % 3}", "s", "m", "u", i % 2) for i, page in enumerate(["post", "post", "p.st", "pXst", "other"] * 2)] + [(day, "h/other?next=/post", "s", "m", "u", 7)]
+    views = spark.createDataFrame(views, "date date, page_location string, source string, medium string, user_pseudo_id string, ga_session_id long")
+    posts = spark.createDataFrame([(1, "post"), (2, "p.st"), (3, "utm=1$"), (4, "other.*=1$")], "post_id int, slug string")
+    assert {r.post_id: r.sessions for r in content.blog_post_traffic(views, posts).collect()} == {1: 5, 2: 9, 4: 1}
+    assert {r.post_id: r.visits for r in content.blog_post_sessions(views, posts).collect()} == {1: 3, 2: 3, 4: 1}
+
+
 def test_slug_matching(spark):
     posts = spark.createDataFrame([(1, "post-1"), (10, "post-10"), (3, "a.b")], "post_id long, slug string")
     urls = spark.createDataFrame(
