@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.sources.landed import (
     CHANNEL_REPORT_LAYOUT,
     VIDEO_REPORT_LAYOUT,
     decode_report_rows,
+    fit_records,
     read_pages,
     read_report_rows,
     stamp_load,
@@ -29,11 +31,13 @@ def ingest_feed(
     ``constants`` adds fixed columns, such as the show id of a podcast feed
     whose pages do not carry it. ``created_since`` keeps payment records
     created at or after that epoch second, as the payments loader asks the
-    API for.
+    API for. Values of another type than declared are kept in columns beside theirs.
     """
     list_field, key_cols = FEED_LAYOUT[feed]
     status = "responseCode" if feed == "form_submissions" else None
-    records = read_pages(spark, path, feed_schema(feed), list_field, status_field=status)
+    schema = feed_schema(feed)
+    as_read = StructType([StructField(name, StringType()) for name in schema.names])
+    records = fit_records(read_pages(spark, path, as_read, list_field, status_field=status), schema)
     for name, value in (constants or {}).items():
         records = records.withColumn(name, F.lit(value))
     if created_since is not None:

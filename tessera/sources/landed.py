@@ -9,9 +9,11 @@ stable from day to day, and lets Spark split the files across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 # Field of each feed's response page that holds the records; None when the
 # page is a bare list of records.
@@ -166,9 +168,46 @@ def conform_types(df: DataFrame, declared: dict[str, str], sibling_suffix: str =
             typed = F.coalesce(typed, F.when(number == F.rint(number), number.try_cast(kind)))
         misfit = text.isNotNull() & typed.isNull()
         as_double = text.try_cast("double")
+        drifted, sibling = F.when(misfit & as_double.isNotNull(), as_double), f"{name}{sibling_suffix}double"
         out = (
-            out.withColumn(f"{name}{sibling_suffix}double", F.when(misfit & as_double.isNotNull(), as_double))
+            out.withColumn(sibling, F.coalesce(drifted, F.col(sibling)) if sibling in out.columns else drifted)
             .withColumn(f"{name}{sibling_suffix}text", F.when(misfit & as_double.isNull(), text))
             .withColumn(name, typed)
         )
     return out
+
+
+def as_text(kind: DataType) -> DataType:
+    """The same nesting with every value as text."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, as_text(f.dataType)) for f in kind.fields])
+    return ArrayType(as_text(kind.elementType)) if isinstance(kind, ArrayType) else StringType()
+
+
+def _lost(text: Column, typed: Column, kind: DataType) -> Column:
+    """Whether a nested value lost something when it took its declared type."""
+    if isinstance(kind, StructType):
+        return reduce(Column.__or__, [_lost(text[f.name], typed[f.name], f.dataType) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.exists(F.zip_with(text, typed, lambda t, v: _lost(t, v, kind.elementType)), lambda x: x), F.lit(False))
+    return text.isNotNull() & typed.isNull()
+
+
+def fit_records(records: DataFrame, schema: StructType) -> DataFrame:
+    """Records read as text, in their declared types; a value of another type doesn't stop the load.
+
+    It is kept in a sibling column, as in ``conform_types``; of a nested value, the whole text is kept in
+    ``<column>__v_text``. Siblings appear only where a load needs them, which takes a pass over the pages.
+    """
+    plain = {f.name: f.dataType.simpleString() for f in schema.fields if not isinstance(f.dataType, (StructType, ArrayType, StringType))}
+    # A source may deliver such a sibling itself; that takes its type first.
+    out = conform_types(records, dict(sorted(plain.items(), reverse=True)))
+    for f in schema.fields:
+        if isinstance(f.dataType, (StructType, ArrayType)):
+            text = F.col(f.name)
+            typed, whole = F.from_json(text, f.dataType), F.from_json(text, as_text(f.dataType))
+            other = ~text.startswith("[" if isinstance(f.dataType, ArrayType) else "{")
+            out = out.withColumns({f.name: F.when(~other, typed), f"{f.name}__v_text": F.when(other | _lost(whole, typed, f.dataType), text)})
+    siblings = [c for c in out.columns if c not in schema.names]
+    used = out.agg(*[F.count(c).alias(c) for c in siblings]).first() if siblings else {}
+    return out.select(*schema.names, *[c for c in siblings if used[c]])

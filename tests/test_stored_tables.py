@@ -1,12 +1,14 @@
 """Tables that outlive a run, and loads that stop rather than lose rows. All rows are made up for the tests."""
 
 import datetime as dt
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import jobs, loads, quality
+from tessera.plans.ingest import ingest_feed
 from tessera.session import STORE_CONF
 from tessera.sources import TableStore, dated
 from tessera.sources.dated import merge_batch, read_target
@@ -109,6 +111,24 @@ def test_truncated_page_stops_the_load(spark, tmp_path):
         read_pages(spark, str(tmp_path / "pages.json"), schema, "data").collect()
 
 
+def test_values_of_another_type_are_kept_beside_their_column(spark, tmp_path):
+    # Made-up charges: an amount with a fraction, a flag as text, a customer given by id only, an order id as a number.
+    charges = [
+        {"id": "ch_1", "amount": 5, "paid": True, "customer": {"id": "c", "email": None}, "metadata": {"order_id": 7}},
+        {"id": "ch_2", "amount": 5.5, "paid": "soon", "customer": "cus_9"},
+    ]
+    orders = [{"id": 1, "line_items": [{"id": 1, "quantity": "2"}, {"id": "x", "quantity": 3}]}, {"id": 2, "line_items": []}]
+    (tmp_path / "pay.json").write_text(json.dumps({"data": charges}))
+    (tmp_path / "shop.json").write_text(json.dumps(orders))
+    one, two = ingest_feed(spark, f"{tmp_path}/pay.json", "payment_charges", "1.0").orderBy("id").collect()
+    assert (one.amount, one.paid, one.customer.id, one.metadata.order_id, one.amount__v_double) == (5, True, "c", "7", None)
+    assert (two.amount, two.paid, two.customer, two.amount__v_double, two.paid__v_text, two.customer__v_text) == (None, None, None, 5.5, "soon", "cus_9")
+    assert "currency__v_text" not in two.asDict() and "metadata__v_text" not in two.asDict()
+    first, second = ingest_feed(spark, f"{tmp_path}/shop.json", "shop_orders", "1.0").orderBy("id").collect()
+    assert [i.id for i in first.line_items] == [1, None] and '"x"' in first.line_items__v_text
+    assert second.line_items == [] and second.line_items__v_text is None
+
+
 def test_repeated_records_get_ids_of_their_own(spark):
     ids = [r["_dlt_id"] for r in stamp_load(spark.createDataFrame([("a",), ("a",), (None,)], "id string"), "1", ["id"]).collect()]
     assert len(set(ids)) == 3 and all(len(i) == 32 for i in ids)
