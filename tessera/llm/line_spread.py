@@ -17,29 +17,34 @@ from tessera.session import materialize
 SKETCH_BITS, MARGIN = 12, 0.1
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _texts(docs: DataFrame) -> DataFrame:
+    """Every row whole, with what identifies its text: rows that share a doc_id may differ."""
+    text = F.col("text").cast("string")
+    return docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"), "source")
+
+
+def _lines(texts: DataFrame) -> DataFrame:
     """Every line that has a word: 128-bit hash of the line without outer spaces, its site, document and place."""
-    lines = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    known = texts.where("doc_id is not null and text is not null")
+    place = F.struct("doc_id", "line_no", "text_hash").alias("place")
+    lines = known.select("doc_id", "text_hash", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line = F.trim(F.translate("line", "\t\r\f\x0b", "    "))
-    return lines.select("doc_id", "site", "line_no", line.alias("line")).where("line <> ''").select(
-        "doc_id", "site", "line_no", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
+    return lines.select("site", place, line.alias("line")).where("line <> ''").select(
+        "site", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")
     )
 
 
-def spread_lines(docs: DataFrame, sites: int = 10) -> DataFrame:
-    """Lines found on at least ``sites`` distinct sites, as ``h1``, ``h2`` and their first ``doc_id`` and ``line_no``."""
-    lines = _lines(docs)
+def spread_lines(lines: DataFrame, sites: int = 10) -> DataFrame:
+    """Lines found on at least ``sites`` distinct sites, as ``h1``, ``h2`` and the ``first`` of their places."""
     sketches = lines.groupBy("h1", "h2").agg(
-        F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")
+        F.hll_sketch_agg("site", SKETCH_BITS).alias("sketch"), F.min("place").alias("first"), F.count("*").alias("n")
     )
     # A line with fewer occurrences than `sites` can't reach them.
     spread = materialize(sketches.where(F.col("n") >= sites).select("h1", "h2", "first", F.hll_sketch_estimate("sketch").alias("n_sites")).where(F.col("n_sites") >= sites * (1 - MARGIN)))
     near = spread.where(F.col("n_sites") <= sites * (1 + MARGIN))
     exact = lines.join(near.select("h1", "h2"), ["h1", "h2"], "left_semi").select("h1", "h2", "site").distinct().groupBy("h1", "h2").count()
     sure = spread.where(F.col("n_sites") > sites * (1 + MARGIN))
-    return sure.unionByName(near.join(exact.where(F.col("count") >= sites).select("h1", "h2"), ["h1", "h2"], "left_semi")).select(
-        "h1", "h2", "first.doc_id", "first.line_no"
-    )
+    return sure.unionByName(near.join(exact.where(F.col("count") >= sites).select("h1", "h2"), ["h1", "h2"], "left_semi")).select("h1", "h2", "first")
 
 
 def remove_spread_lines(docs: DataFrame, sites: int = 10) -> DataFrame:
@@ -50,16 +55,16 @@ def remove_spread_lines(docs: DataFrame, sites: int = 10) -> DataFrame:
     without outer white space, and lines without a word are never removed.
 
     A null text stays null, a null source is a site of its own, rows with a null
-    doc_id stay as they are. Of repeated rows, all are treated alike. Columns that are named like
-    the helper columns here are kept.
+    doc_id stay as they are. Rows that share a doc_id are judged by their own texts, and equal
+    ones alike. A column named ``n_removed_lines`` is replaced, all others are kept.
     """
-    known = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text", "source").where("doc_id is not null and text is not null")
-    spread = materialize(spread_lines(known, sites)).select("h1", "h2", F.struct("doc_id", "line_no").alias("first"))
-    places = _lines(known).join(spread, ["h1", "h2"]).where(F.struct("doc_id", "line_no") != F.col("first"))
-    drops = places.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set("line_no").alias("__drop"))
-    joined = docs.join(drops, F.col("doc_id").cast("long") == F.col("__doc"), "left")
-    kept = F.array_join(F.filter(F.split(F.col("text").cast("string"), "\n"), lambda line, i: ~F.array_contains("__drop", i)), "\n")
-    text = F.when(F.col("__drop").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(
-        *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.coalesce(F.size("__drop"), F.lit(0)).alias("n_removed_lines")
-    )
+    texts = _texts(docs)
+    lines = _lines(texts)
+    spread = materialize(spread_lines(lines, sites))
+    places = lines.join(spread, ["h1", "h2"]).where(F.col("place") != F.col("first")).select("place.*")
+    drops = places.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("drop"))
+    joined = texts.join(drops, ["doc_id", "text_hash"], "left")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("drop", i)), "\n")
+    freed = F.when(F.col("drop").isNull(), F.col("text")).otherwise(kept).alias("text")
+    columns = [freed if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed_lines"]
+    return joined.select(*columns, F.coalesce(F.size("drop"), F.lit(0)).alias("n_removed_lines"))

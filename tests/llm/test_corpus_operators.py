@@ -191,6 +191,44 @@ def test_spread_lines_stay_once(spark):
     assert got[25] == ("Only here\n", 0) and got[90] == (None, 0) and got[None] == ("Follow us everywhere", 0)
 
 
+def test_spread_lines_match_brute_force(spark):
+    draw = random.Random(12)
+    common = [f"common line {i}" for i in range(12)]
+    often = lambda: draw.choice(common[: draw.choice([3, 12])])
+    line = lambda: draw.choice([often(), f"  {often()}\t", f"own {draw.random()}", "", " "])
+    rows = [(draw.randrange(90), "\n".join(line() for _ in range(draw.randint(0, 6))), draw.choice([None, *(f"s{k}" for k in range(draw.choice([4, 14])))]), 1, 2, 3) for _ in range(130)]
+    rows += [rows[5], rows[5], (None, common[0], "s1", 1, 2, 3), (7, None, "s1", 1, 2, 3)]
+    places, sites = {}, {}
+    for doc_id, text, site, *_ in rows:
+        for n, words in enumerate((text or "").split("\n") if doc_id is not None else []):
+            if words.strip():
+                places.setdefault(words.strip(), set()).add((doc_id, n))
+                sites.setdefault(words.strip(), set()).add(site or "")
+    spread = {x for x in sites if len(sites[x]) >= 10}
+    assert 0 < len(spread) < len(sites)
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, `__doc` long, `drop` long, n_removed_lines long")
+    got = remove_spread_lines(frame).collect()
+    assert len(got) == len(rows) and got[0].asDict().keys() == set(frame.columns)
+    kept = {x: [] for x in spread}
+    for r in got:
+        source = [t for i, t, s, *_ in rows if (i, s) == (r.doc_id, r.source)]
+        left = (r.text or "").split("\n")
+        for x in spread if r.doc_id is not None else []:
+            kept[x] += [(r.doc_id, r.text)] * sum(w.strip() == x for w in left)
+        others = [w for w in left if w.strip() not in spread]
+        was = [(t or "").split("\n") for t in source]
+        assert any(others == [w for w in t if w.strip() not in spread] and len(t) - r.n_removed_lines == len(left) for t in was) or not r.text or r.doc_id is None
+        assert (r["__doc"], r["drop"]) == (1, 2)
+    for x, where in kept.items():  # each line stays once, in a row of its first document
+        assert len(set(where)) == 1 and where[0][0] == min(places[x])[0]
+
+
+def test_texts_of_one_id_lose_only_their_own_lines(spark):
+    rows = [(i, f"Subscribe now\nown {i}", f"s{i}") for i in range(12)] + [(5, "keep me 1\nkeep me 2", "s1")]
+    got = {r.text for r in remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("doc_id = 5").collect()}
+    assert got == {"own 5", "keep me 1\nkeep me 2"}
+
+
 def test_quality_rules_reject_outliers(spark):
     draw = random.Random(1)
     plain = lambda: " ".join("".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(draw.randint(80, 200)))
