@@ -141,10 +141,12 @@ class RecurrentModel:
         fresh = np.tanh(given[:, 2 * h :] + reset * own[:, 2 * h :])
         return fresh + update * (state - fresh), update, reset, fresh, own[:, 2 * h :]
 
-    def log_classes(self, state: np.ndarray) -> np.ndarray:
-        scores = state @ self.parts["out"] + self.parts["bias"]
+    def scores(self, state: np.ndarray) -> np.ndarray:
+        """Score of every class, at most 0; its exponential is in proportion to the probability."""
+        scores = state @ self.parts["out"]
+        scores += self.parts["bias"]
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        return scores
 
     def learn(self, words: np.ndarray, targets: np.ndarray, begins: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
         """One window (steps x streams) of truncated backpropagation; returns the state to carry on."""
@@ -155,7 +157,8 @@ class RecurrentModel:
             past.append((state, after, *rest))
             state = after
         states = np.concatenate([after for _, after, *_ in past])
-        wrong = np.exp(self.log_classes(states))
+        wrong = np.exp(self.scores(states))
+        wrong /= wrong.sum(axis=1, keepdims=True)
         wrong[np.arange(len(wrong)), targets.ravel()] -= 1
         slopes["out"], slopes["bias"] = states.T @ wrong, wrong.sum(axis=0)
         from_classes = (wrong @ self.parts["out"].T).reshape(len(words), *state.shape)
@@ -218,10 +221,10 @@ def _flat(parts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def train(numbers: DataFrame, tokens: int, end: int, classes: np.ndarray, share: int = 1_000_000, rounds: int = 4) -> RecurrentModel:
-    """Fit the model to all texts in up to ``rounds`` rounds of at least ``share`` tokens; a small corpus is read twice."""
+    """Fit the model to all texts once, in up to ``rounds`` rounds of at least ``share`` tokens."""
     model = RecurrentModel(len(classes), int(classes.max()) + 1)
     parts = min(rounds, -(-tokens // share))
-    for part in [*range(parts)] * (2 if tokens < 3 * share else 1):
+    for part in range(parts):
         size = _flat(model.parts).size
         weights, squares, times = _sum(numbers.mapInArrow(_learn(model, classes, end, part, parts), SLICE), 3 * size).reshape(3, size)
         for kept, sums in ((model.parts, weights), (model.squares, squares)):
@@ -243,7 +246,8 @@ def log_likelihood(model: RecurrentModel, classes: np.ndarray, end: int, tokens:
         active = int(np.searchsorted(-lengths, -t, "left"))
         state = model.step(word[:active], state[:active])[0]
         word = tokens[begins[:active] + t]
-        total[:active] += model.log_classes(state)[np.arange(active), classes[word]]
+        scores = model.scores(state)
+        total[:active] += scores[np.arange(active), classes[word]] - np.log(np.exp(scores).sum(axis=1))
     found = np.empty(len(order))
     found[order] = total
     return found
@@ -267,7 +271,7 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield np.frombuffer(words.as_buffer(), np.int32)
 
 
-def _score(vocabulary: Vocabulary, classes: np.ndarray, model: RecurrentModel, gather: int = 3_000_000):
+def _score(vocabulary: Vocabulary, classes: np.ndarray, model: RecurrentModel, gather: int = 6_000_000):
     size = np.bincount(classes[: vocabulary.modelled], vocabulary.by_number[: vocabulary.modelled], int(classes.max()) + 1)
     within = np.zeros(len(classes))  # the class of all other words is settled by their counts
     within[: vocabulary.modelled] = np.log10(vocabulary.by_number[: vocabulary.modelled] / size[classes[: vocabulary.modelled]])
@@ -297,7 +301,7 @@ def _score(vocabulary: Vocabulary, classes: np.ndarray, model: RecurrentModel, g
             offsets = np.concatenate([[0], np.cumsum(np.bincount(row[unknown], minlength=rows))]).astype(np.int32)
             held.append(
                 {
-                    "doc_id": block["doc_id"], "held_out": block["held_out"], "tokens": number, "n_tokens": np.diff(first),
+                    "doc_id": block["doc_id"], "held_out": block["held_out"], "tokens": number.astype(np.int32), "n_tokens": np.diff(first),
                     "n_known": np.bincount(row[~unknown], minlength=rows), "counts": np.bincount(row, logs, rows),
                     "rare_counts": np.bincount(row[other], logs[other], rows), "n_rare": np.bincount(row[other], minlength=rows),
                     "rare": pa.ListArray.from_arrays(offsets, pa.array(tokens[unknown])),
@@ -330,13 +334,14 @@ def score_documents(
     training = docs.where("not held_out").select("doc_id", "text")
     counts = materialize(training.select("text").mapInArrow(_counts, COUNTED).groupBy("code").agg(F.sum("n").alias("n")))
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The smallest count that at most `frequent` words reach, from a table of at most 10,000 rows.
-    reach, least = 0, 10_001
-    steps = {r["c"]: r["count"] for r in counts.groupBy(F.least("n", F.lit(10_000)).alias("c")).count().collect()}
-    for c in sorted(steps, reverse=True):
-        if (reach := reach + steps[c]) > frequent:
+    # The smallest count that at most `frequent` words reach, from counts in steps of about 1 %: some thousand rows at most.
+    steps = counts.groupBy(F.floor(F.log2("n") * 64).alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least"), F.max("n").alias("most"))
+    reach, least = 0, 0
+    for step in sorted(steps.collect(), reverse=True):
+        if (reach := reach + step.words) > frequent:
+            least = step.most + 1
             break
-        least = c
+        least = step.least
     known = counts.where(F.col("n") >= least).toPandas()
     vocabulary = Vocabulary(known["code"].to_numpy(np.int64), known["n"].to_numpy(np.int64), modelled)
     # A small corpus is learned in few tasks, as each needs a fair share to learn from.

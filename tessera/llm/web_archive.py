@@ -30,7 +30,7 @@ def _headers(date: str) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", _record_id(F.col("page_id"))),
+        line("WARC-Record-ID", F.coalesce(_record_id(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.expr("uuid()"), F.lit(">")))),
         line("WARC-Date", F.lit(date)),
         F.when(F.col("url").isNotNull(), line("WARC-Target-URI", F.regexp_replace("url", "[\r\n]", ""))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
@@ -48,7 +48,7 @@ def write_archive(pages: DataFrame, folder: str | None = None, date: str = "1970
     is written as the capture date of all records.
 
     A null html is an empty payload, a null url leaves the header out. A null page_id can't be
-    referred to, so such a row is always a response. Repeated rows are archived once each, and rows of
+    referred to, so such a row is always a response, under a random record id. Repeated rows are archived once each, and rows of
     one page_id may differ. Other columns are ignored.
     """
     spark = pages.sparkSession

@@ -266,6 +266,7 @@ def test_archive_gives_back_every_payload(spark):
     got = {r.page_id: r for r in read_archive(spark, folder).collect()}
     assert {i: bytes(r.payload).decode() for i, r in got.items()} == {i: h or "" for i, _, h in pages}
     assert (got[5].record_type, got[5].refers_to) == ("revisit", 3) and got[6].record_type == got[3].record_type == "response"
+    assert got[None].record_type == "response" and "WARC-Target-URI: http://e/\r\n" in got[None].headers
     assert all(r.payload_digest == hashlib.sha256(bytes(r.payload)).hexdigest() for r in got.values())
     assert spark.read.parquet(f"{folder}/payloads").count() == 4
 
@@ -306,6 +307,25 @@ def test_pipeline_keeps_clean_documents_once(spark, tmp_path, empty):
     assert {p.doc_id for p in pieces} == (set() if empty else set(clean))
 
 
+def test_pipeline_stages_with_odd_rows(spark, tmp_path):
+    draw = random.Random(4)
+    plain = lambda: " ".join("".join(draw.choices("abcdefgh", k=draw.randint(3, 8))) for _ in range(draw.randint(80, 200)))
+    nameless, twice, other = plain(), plain(), plain()
+    item = "A train leaves Boston at 40 miles per hour and Anna boards it after 3 hours of waiting near Boston harbour"
+    leak = f"{plain()} {item} {plain()}"
+    texts = [(i, plain()) for i in range(120)] + [(7, other), (None, nameless), (None, "too short"), (None, nameless + " end"), (None, leak), (500, twice), (500, twice)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), 0) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long, __text long")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = {name: stage(spark, docs, str(tmp_path)).select("doc_id", "text", "__text").collect() for name, stage in corpus_pipeline.STAGES[:-1]}
+    assert all(r.doc_id is not None and r["__text"] == 0 for rows in left.values() for r in rows)
+    kept = {name: [r.text for r in rows] for name, rows in left.items()}
+    assert "too short" not in kept["quality rules"] and nameless in kept["quality rules"]
+    assert len(kept["line dedup"]) == len(texts)
+    once = kept["near duplicates"]
+    assert once.count(twice) == 1 and (nameless in once) != (nameless + " end" in once) and other in once
+    assert leak not in kept["benchmark decontamination"] and len(kept["benchmark decontamination"]) == len(texts) - 1
+
+
 def test_model_beats_counts_on_held_out_texts(spark):
     draw = random.Random(5)
     tongues = [[f"{a}{i}" for i in range(40)] for a in "abcd"]
