@@ -119,64 +119,97 @@ def word_classes(numbers: DataFrame, seen: np.ndarray, classes: int, seed: int =
     return found
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _squash(x: np.ndarray) -> np.ndarray:
+    """Softsign, in place: between -1 and 1 like the hyperbolic tangent, without its exponentials."""
+    size = np.abs(x)
+    size += 1
+    x /= size
+    return x
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    """Derivative of the softsign, from its result."""
+    rest = np.abs(squashed)
+    np.subtract(1, rest, out=rest)
+    rest *= rest
+    return rest
 
 
 class RecurrentModel:
-    """A gated recurrent unit over words with a softmax over classes."""
+    """A gated recurrent unit over words with a softmax over classes. Its gates and states are softsigns."""
 
     def __init__(self, words: int, classes: int, hidden: int = 24, seed: int = 2):
         random = np.random.default_rng(seed)
         normal = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
         self.hidden = hidden
-        self.parts = {"words": normal(words, 3 * hidden), "state": normal(hidden, 3 * hidden), "out": normal(hidden, classes), "bias": np.zeros(classes, np.float32)}
+        self.parts = {"words": normal(words, hidden), "given": normal(hidden, 3 * hidden), "state": normal(hidden, 3 * hidden), "out": normal(hidden, classes), "bias": np.zeros(classes, np.float32)}
         self.squares = {k: np.full_like(v, 1e-6) for k, v in self.parts.items()}
 
     def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """State after the words, the squashed gates (update and reset, from -1 to 1), the fresh state and what the old one gave to it."""
         h = self.hidden
-        given, own = self.parts["words"][word], state @ self.parts["state"]
-        gates = _sigmoid(given[:, : 2 * h] + own[:, : 2 * h])
-        update, reset = gates[:, :h], gates[:, h:]
-        fresh = np.tanh(given[:, 2 * h :] + reset * own[:, 2 * h :])
-        return fresh + update * (state - fresh), update, reset, fresh, own[:, 2 * h :]
-
-    def scores(self, state: np.ndarray) -> np.ndarray:
-        """Score of every class, at most 0; its exponential is in proportion to the probability."""
+        given, own = self.parts["words"].take(word, axis=0) @ self.parts["given"], state @ self.parts["state"]
+        gates = _squash(given[:, : 2 * h] + own[:, : 2 * h])
+        own = own[:, 2 * h :].copy()
+        fresh = gates[:, h:] * own
+        fresh += own
+        fresh *= 0.5
+        fresh += given[:, 2 * h :]
+        _squash(fresh)
+        after = state - fresh
+        after *= 0.5
+        after += after * gates[:, :h]
+        after += fresh
+        return after, gates, fresh, own
+
+    def likelihoods(self, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A number for every class in proportion to its probability, and their sums. Scores stay within 40, so that none overflows."""
         scores = state @ self.parts["out"]
         scores += self.parts["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores
+        np.clip(scores, -40, 40, out=scores)
+        np.exp(scores, out=scores)
+        return scores, scores @ np.ones(scores.shape[1], np.float32)
 
     def learn(self, words: np.ndarray, targets: np.ndarray, begins: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
         """One window (steps x streams) of truncated backpropagation; returns the state to carry on."""
-        h, past, slopes = self.hidden, [], {k: np.zeros_like(v) for k, v in self.parts.items() if k != "words"}
-        for word, begin in zip(words, begins, strict=True):
-            state = np.where(begin[:, None], np.float32(0), state)
+        h, past = self.hidden, []
+        slopes = {k: np.zeros_like(v) for k, v in self.parts.items() if k != "words"}
+        streams = np.arange(words.shape[1])
+        for word, target, begin in zip(words, targets, begins, strict=True):
+            if begin.any():
+                state = np.where(begin[:, None], np.float32(0), state)
             after, *rest = self.step(word, state)
-            past.append((state, after, *rest))
+            # What each class was expected too much, while the numbers are still in the processor's cache.
+            wrong, sums = self.likelihoods(after)
+            wrong /= sums[:, None]
+            wrong[streams, target] -= 1
+            slopes["out"] += after.T @ wrong
+            slopes["bias"] += np.ones(len(wrong), np.float32) @ wrong
+            past.append((state, *rest, wrong @ self.parts["out"].T))
             state = after
-        states = np.concatenate([after for _, after, *_ in past])
-        wrong = np.exp(self.scores(states))
-        wrong /= wrong.sum(axis=1, keepdims=True)
-        wrong[np.arange(len(wrong)), targets.ravel()] -= 1
-        slopes["out"], slopes["bias"] = states.T @ wrong, wrong.sum(axis=0)
-        from_classes = (wrong @ self.parts["out"].T).reshape(len(words), *state.shape)
         back = np.zeros_like(state)
-        inputs = np.zeros((*words.shape, 3 * h), np.float32)
+        inputs = np.empty((*words.shape, h), np.float32)
+        through = np.empty((len(streams), 3 * h), np.float32)
         for t in range(len(words) - 1, -1, -1):
-            before, _, update, reset, fresh, own = past[t]
-            back = back + from_classes[t]
-            d_fresh = back * (1 - update) * (1 - fresh**2)
-            d_update = back * (before - fresh) * update * (1 - update)
-            d_reset = d_fresh * own * reset * (1 - reset)
-            inputs[t] = np.concatenate([d_update, d_reset, d_fresh], 1)
-            through = np.concatenate([d_update, d_reset, d_fresh * reset], 1)
+            before, gates, fresh, own, from_classes = past[t]
+            back += from_classes
+            opened = 0.5 + 0.5 * gates
+            d_fresh = back * (1 - opened[:, :h])
+            d_fresh *= _slope(fresh)
+            d_gates = np.concatenate([back * (before - fresh), d_fresh * own], 1)
+            d_gates *= _slope(gates)
+            through[:, : 2 * h], through[:, 2 * h :] = d_gates * 0.5, d_fresh
+            slopes["given"] += self.parts["words"].take(words[t], axis=0).T @ through
+            inputs[t] = through @ self.parts["given"].T
+            through[:, 2 * h :] *= opened[:, h:]
             slopes["state"] += before.T @ through
-            back = np.where(begins[t][:, None], np.float32(0), back * update + through @ self.parts["state"].T)
+            back *= opened[:, :h]
+            back += through @ self.parts["state"].T
+            if begins[t].any():
+                back[begins[t]] = 0
         order = np.argsort(words, axis=None, kind="stable")
         used, first = np.unique(words.ravel()[order], return_index=True)
-        by_word = np.add.reduceat(inputs.reshape(-1, 3 * h)[order], first)
+        by_word = np.add.reduceat(inputs.reshape(-1, h).take(order, axis=0), first)
         for name, slope, rows in [("words", by_word, used), *((k, v, slice(None)) for k, v in slopes.items())]:
             slope = slope / words.shape[1]
             self.squares[name][rows] += slope**2
@@ -184,9 +217,9 @@ class RecurrentModel:
         return state
 
 
-def fit(model: RecurrentModel, tokens: np.ndarray, end: int, classes: np.ndarray, window: int = 32, rate: float = 0.1) -> None:
+def fit(model: RecurrentModel, tokens: np.ndarray, end: int, classes: np.ndarray, window: int = 32, rate: float = 0.2) -> None:
     """Train the model on texts given as word numbers, each closed by ``end``, read in many streams side by side."""
-    streams = min(max(len(tokens) // 4096, 64), 512, len(tokens))
+    streams = min(max(len(tokens) // 2048, 64), 512, len(tokens))
     tokens = np.concatenate([np.full(1, end), tokens, np.full(-len(tokens) % streams, end)])
     word = tokens[:-1].reshape(streams, -1).T
     target = classes[tokens[1:]].reshape(streams, -1).T
@@ -210,7 +243,7 @@ def _learn(model: RecurrentModel, classes: np.ndarray, end: int, part: int, part
         if sum(map(len, held)):
             fit(model, np.concatenate(held), end, classes)
         if seen.any():
-            times = np.concatenate([np.repeat(seen, 3 * model.hidden), np.full(sum(v.size for k, v in model.parts.items() if k != "words"), seen.sum())])
+            times = np.concatenate([np.repeat(seen, model.hidden), np.full(sum(v.size for k, v in model.parts.items() if k != "words"), seen.sum())])
             yield _slices(np.concatenate([times * _flat(model.parts), times * _flat(model.squares), times]))
 
     return learn
@@ -234,22 +267,23 @@ def train(numbers: DataFrame, tokens: int, end: int, classes: np.ndarray, share:
     return model
 
 
-def log_likelihood(model: RecurrentModel, classes: np.ndarray, end: int, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Natural log-probability of the classes of every text, all texts read side by side from start to end."""
-    lengths = np.diff(first)
-    order = np.argsort(-lengths, kind="stable")
-    begins, lengths = first[:-1][order], lengths[order]
-    total = np.zeros(len(order))
-    state = np.zeros((len(order), model.hidden), np.float32)
-    word = np.full(len(order), end)
-    for t in range(int(lengths[0]) if len(lengths) else 0):
-        active = int(np.searchsorted(-lengths, -t, "left"))
-        state = model.step(word[:active], state[:active])[0]
-        word = tokens[begins[:active] + t]
-        scores = model.scores(state)
-        total[:active] += scores[np.arange(active), classes[word]] - np.log(np.exp(scores).sum(axis=1))
-    found = np.empty(len(order))
-    found[order] = total
+def log_likelihood(model: RecurrentModel, classes: np.ndarray, end: int, tokens: np.ndarray, first: np.ndarray, together: int = 1024) -> np.ndarray:
+    """Natural log-probability of the classes of every text. Texts of like length are read side by side, each from start to end."""
+    found = np.zeros(len(first) - 1)
+    order = np.argsort(first[:-1] - first[1:], kind="stable")
+    for some in np.split(order, range(together, len(order), together)):
+        begins, lengths = first[some], first[some + 1] - first[some]
+        total = np.zeros(len(some))
+        state = np.zeros((len(some), model.hidden), np.float32)
+        word = np.full(len(some), end)
+        # How many texts have a word at each step.
+        active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), "left").tolist()
+        for t, n in enumerate(active):
+            state = model.step(word[:n], state[:n])[0]
+            word = tokens[begins[:n] + t]
+            likelihoods, sums = model.likelihoods(state)
+            total[:n] += np.log(likelihoods[np.arange(n), classes[word]] / sums)
+        found[some] = total
     return found
 
 
@@ -345,7 +379,7 @@ def score_documents(
     known = counts.where(F.col("n") >= least).toPandas()
     vocabulary = Vocabulary(known["code"].to_numpy(np.int64), known["n"].to_numpy(np.int64), modelled)
     # A small corpus is learned in few tasks, as each needs a fair share to learn from.
-    numbers = materialize(training.select("text").coalesce(max(1, tokens // 1_000_000)).mapInArrow(_numbers(vocabulary), "words binary"))
+    numbers = materialize(training.select("text").coalesce(max(1, tokens // 2_000_000)).mapInArrow(_numbers(vocabulary), "words binary"))
     seen = vocabulary.by_number[: vocabulary.modelled]
     classes = np.append(word_classes(numbers, np.append(seen, tokens - seen.sum()), n_classes)[: vocabulary.modelled], 0)
     classes[-1] = classes.max() + 1
