@@ -17,10 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Units of measurement and money, as words and abbreviations.
 UNITS = (
-    "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles",
-    "mg", "g", "kg", "gram", "grams", "ton", "tons", "ounce", "ounces", "pound", "pounds",
-    "ml", "l", "litre", "litres", "liter", "liters", "gallon", "gallons",
+    "mm", "cm", "m", "km", "millimetre", "millimetres", "millimeter", "millimeters", "centimetre", "centimetres", "centimeter", "centimeters",
+    "metre", "metres", "meter", "meters", "kilometre", "kilometres", "kilometer", "kilometers",
+    "inch", "inches", "foot", "feet", "ft", "yard", "yards", "yd", "mile", "miles", "mph", "km/h", "kph",
+    "mg", "g", "kg", "milligram", "milligrams", "gram", "grams", "kilogram", "kilograms", "kilo", "kilos",
+    "ton", "tons", "tonne", "tonnes", "ounce", "ounces", "oz", "pound", "pounds", "lb", "lbs",
+    "ml", "l", "millilitre", "millilitres", "milliliter", "milliliters", "litre", "litres", "liter", "liters", "pint", "pints", "gallon", "gallons",
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years",
     "cent", "cents", "dollar", "dollars", "euro", "euros", "percent", "degree", "degrees",
 )

@@ -166,6 +166,14 @@ def test_reworded_benchmark_item_is_found(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in leaks.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def test_benchmark_item_is_found_in_other_units(spark):
+    item = "The parcel of 3 pounds travels 40 miles along the river before the driver rests beside an empty barn"
+    others = [("kilograms", "kilometers"), ("kg", "km"), ("kilos", "metres"), ("lbs", "kilometres")]
+    rows = [(i, item.replace("pounds", weight).replace("miles", length)) for i, (weight, length) in enumerate(others)]
+    leaks = benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.reworded) for r in leaks.collect()} == {(i, True) for i in range(len(others))}
+
+
 def test_benchmark_item_is_found_with_words_more_or_less(spark):
     item = "A farmer in Leeds sells apples at the weekly market and then walks home along the old canal with Anna before the evening train to London brings their cousins for a long summer visit"
     longer, shorter = item.replace("old canal", "old and muddy canal"), item.replace("old canal", "canal")
