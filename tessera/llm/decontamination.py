@@ -119,10 +119,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 8, shar
     # Words around a window tell where a name at its edge begins and ends.
     lead = F.least(start, F.lit(window))
     around = F.slice("words", start - lead + 1, lead + F.col("size") + window)
-    windows = F.struct("item_start", "code", "item_slots", around.alias("around"), lead.alias("lead"))
-    along = found.groupBy("doc_id", "item_id", (start - F.col("item_start")).alias("first_word")).agg(
-        F.collect_set(windows).alias("windows"), F.max("item_windows").alias("item_windows")
-    )
+    near = F.struct("item_start", "code", "item_slots", around.alias("around"), lead.alias("lead"))
+    # Cut out before grouping, or every row to be grouped would hold all words of its document.
+    found = found.select("doc_id", "item_id", (start - F.col("item_start")).alias("first_word"), "item_windows", near.alias("near"))
+    along = found.groupBy("doc_id", "item_id", "first_word").agg(F.collect_set("near").alias("windows"), F.max("item_windows").alias("item_windows"))
     piece = lambda w, x: F.slice(x, w["lead"] + 1, F.size(w["item_slots"]))
     same = F.filter("windows", lambda w: F.xxhash64(F.transform(piece(w, w["around"]), template)) == w["code"])
     along = along.withColumn("windows", same).withColumn("n_windows", F.size(F.array_distinct("windows.item_start")))

@@ -190,6 +190,14 @@ def test_different_values_of_a_benchmark_item_may_coincide(spark):
     assert [(r.doc_id, r.reworded) for r in leaks.collect()] == [(1, True)]
 
 
+def test_leaks_are_grouped_without_whole_documents(spark):
+    docs = spark.createDataFrame([(1, "one two three")], "doc_id long, text string")
+    leaks = benchmark_leaks(docs, spark.createDataFrame([(7, "one two three")], "item_id long, text string"))
+    plan = leaks._jdf.queryExecution().executedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate(" in line and "collect_set(" in line]
+    assert grouped and not any("words#" in line for line in grouped)
+
+
 def test_spread_lines_stay_once(spark):
     rows = [(i, f"Follow us everywhere\nown line {i}\n", f"site{i}") for i in range(12)] + [(20 + i, "Only here\n", "site1") for i in range(30)]
     rows += [(90, None, None), (None, "Follow us everywhere", "z")]
