@@ -34,6 +34,7 @@ def sessionize(
     out: str = "session_number",
     total: str | None = None,
     distinct_rows: bool = False,
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """Number gap-separated sessions from 1 within each key.
 
@@ -45,25 +46,38 @@ def sessionize(
     non-NULL. With ``total``, each row also gets the key's session count.
     With ``distinct_rows``, exact repeated rows count once; they are removed
     after one shuffle by ``(key, bucket)``, which the windows then reuse.
+    With ``totals``, aggregates with names, the result has one row for each session and
+    bucket it touches: keys, first ``ts``, these totals and the number. So whoever only
+    wants totals of sessions has few rows stored and joined.
     """
     keys = list(keys)
-    b, prev, inner, run = "_ss_bucket", "_ss_prev", "_ss_inner", "_ss_run"
+    b, prev, inner, run, again = "_ss_bucket", "_ss_prev", "_ss_inner", "_ss_run", "_ss_again"
     part = keys + [b]
     rows = df.withColumn(b, bucket(F.col(ts))) if bucket else in_even_ranges(df, [*keys, ts, *tiebreak], b)
     if distinct_rows:
-        rows = rows.repartition(*part).dropDuplicates()
+        # Repeats follow each other in the order that the windows below need anyway. Grouping
+        # would hold all rows of a task in hash tables besides.
+        others = [c for c in rows.columns if c not in (*part, ts, *tiebreak)]
+        in_order = [ts, *tiebreak, *others]
+        row = F.struct(*in_order)
+        before_it = F.lag(row).over(Window.partitionBy(*part).orderBy(*in_order))
+        rows = rows.repartition(*part).withColumn(again, row.eqNullSafe(before_it)).where(~F.col(again)).drop(again)
     w = Window.partitionBy(*part).orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
     rows = rows.withColumn(prev, F.lag(F.col(ts)).over(w))
     starts_here = F.col(prev).isNotNull() & ~continues(F.col(prev), F.col(ts))
     rows = rows.withColumn(inner, starts_here.cast("int"))
     rows = rows.withColumn(run, F.sum(inner).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    end = ts
+    if totals:
+        end = "_ss_end"
+        rows = rows.groupBy(*part, run).agg(F.min(ts).alias(ts), F.max(ts).alias(end), F.sum(inner).alias(inner), *totals)
     # The windowed rows feed both the bucket summary and the final join;
     # computing them once keeps the input from being read and sorted twice.
     rows = materialize(rows)
 
     stats = rows.groupBy(*part).agg(
         F.min(ts).alias("_ss_first"),
-        F.max(ts).alias("_ss_last"),
+        F.max(end).alias("_ss_last"),
         F.sum(inner).alias("_ss_inner_n"),
     )
     over_buckets = Window.partitionBy(*keys).orderBy(b)
@@ -81,4 +95,4 @@ def sessionize(
         carried.append(total)
     out_rows = rows.join(stats.select(*carried), on=part, how="inner")
     number = F.col("_ss_offset") + F.col("_ss_first_new") + F.col(run)
-    return out_rows.withColumn(out, number.cast("int")).drop(b, prev, inner, run, "_ss_offset", "_ss_first_new")
+    return out_rows.withColumn(out, number.cast("int")).drop(b, prev, inner, run, "_ss_end", "_ss_offset", "_ss_first_new")

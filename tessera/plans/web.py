@@ -15,8 +15,8 @@ def web_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> Dat
 
     Sessionisation is bucketed by hour so a crawler holding a large share of
     events is spread over many tasks; repeats are removed inside the same
-    (visitor, hour) partitioning; the per-session totals are partial
-    aggregates.
+    (visitor, hour) partitioning, and so are the events of a session summed up
+    before the hours are put together.
     """
     def continues(prev, cur):
         # A gap of exactly ``gap_micros`` continues the session.
@@ -42,12 +42,17 @@ def web_sessions(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> Dat
         continues,
         bucket=lambda t: (t / F.lit(3_600_000_000)).cast("long"),
         distinct_rows=True,
+        totals=[
+            F.max("event_timestamp").alias("last_timestamp"),
+            F.count(F.lit(1)).alias("events"),
+            F.count(F.when(F.col("event_name") == "page_view", 1)).alias("page_views"),
+        ],
     )
     return numbered.groupBy("user_pseudo_id", "session_number").agg(
         F.timestamp_micros(F.min("event_timestamp")).alias("session_start"),
-        F.timestamp_micros(F.max("event_timestamp")).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_name") == "page_view", 1)).alias("page_views"),
+        F.timestamp_micros(F.max("last_timestamp")).alias("session_end"),
+        F.sum("events").alias("events"),
+        F.sum("page_views").alias("page_views"),
     )
 
 

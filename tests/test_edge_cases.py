@@ -27,7 +27,7 @@ from tessera.operators import (
     sessions,
     upsert,
 )
-from tessera.plans import assessment, content, revenue
+from tessera.plans import assessment, content, revenue, web
 from tessera.session import materialize
 
 T0 = dt.datetime(2024, 1, 1, 0, 0, 0)
@@ -41,6 +41,25 @@ def under_25h(prev, cur):
     return elapsed_micros(prev, cur) < F.lit(25 * MICROS_PER_HOUR)
 
 
+def test_session_totals_hold_few_rows_in_memory_and_storage(spark, monkeypatch):
+    rows = [(1, "view", minute * 60_000_000, "20240101", None) for minute in (0, 10, 10, 50, 70, 95, 200)] + [(1, "click", 600_000_000, "20240101", None)]
+    params = "array<struct<key: string, value: struct<string_value: string, int_value: bigint, double_value: double>>>"
+    events = spark.createDataFrame(rows, f"user_pseudo_id long, event_name string, event_timestamp long, event_date string, event_params {params}")
+    plans, stored = [], []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        stored.append(materialize(df))
+        return stored[-1]
+
+    monkeypatch.setattr(sessions, "materialize", keep)
+    got = sorted((r.session_number, r.events) for r in web.web_sessions(events).collect())
+    assert got == [(1, 3), (2, 3), (3, 1)]
+    # One row for each session and hour, of eight events; repeats aren't sought by grouping whole rows.
+    assert stored[0].count() == 4
+    assert plans[0].count("Aggregate [") == 1
+
+
 def test_cluster_gap_boundary(spark):
     rows = [("a", "1", ts()), ("a", "2", ts(hours=24, minutes=59, seconds=59)), ("a", "3", ts(hours=49, minutes=59, seconds=59))]
     df = spark.createDataFrame(rows, "email string, id string, t timestamp")
